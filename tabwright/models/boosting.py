@@ -1,0 +1,310 @@
+"""Gradient-boosted trees for many targets and folds at once.
+
+MLlib's ``GBTClassifier`` fits one binary target and scans the data once per tree level, so twelve
+targets of 100 rounds and depth 6 cost 7,200 scans. Here one Spark aggregation sums the gradient
+histograms of every target and fold, and consecutive trees overlap: while one tree gets its last
+level, the next gets its second last, and so on. The same job then takes 105 scans.
+
+Overlapping means that upper splits are chosen from gradients a few rounds old. A tree's last
+level and its leaf values always see all earlier trees.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tabwright.models.base import (
+    NO_FOLD,
+    CompactModel,
+    Link,
+    Target,
+    apply_link,
+    included,
+    sigmoid,
+    softmax,
+)
+from tabwright.models.binning import MAX_BINS, bin_features
+from tabwright.models.blocks import Blocks, hashed_uniform
+from tabwright.operators.matrices import Batch
+
+# Finished trees are replayed in each pass until this many are folded into a new checkpoint.
+CHECKPOINT_INTERVAL = 10
+_MIN_GAIN = 1e-9
+
+
+def _descend(values: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The node that each row reaches in each of several complete trees, stored level by level.
+
+    Nodes are numbered across the trees, so the result indexes a flat array of their leaves.
+    """
+    flat, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
+    node = np.repeat(np.arange(len(feature))[:, None], len(values), axis=1)
+    for level in range(feature.shape[1].bit_length()):
+        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+        right = flat.take(feature[:, nodes].take(node) + row_starts) > cut[:, nodes].take(node)
+        node *= 2
+        node += right
+    return node
+
+
+@dataclass(frozen=True)
+class BoostedTrees(CompactModel):
+    """Starting margins ``[variant, output]`` and trees ``[variant, output, round, node]``."""
+
+    start: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaves: np.ndarray
+    link: Link
+
+    def staged_margins(self, features: np.ndarray, variant: int = 0) -> Iterator[np.ndarray]:
+        """The rows-by-outputs margins after each round."""
+        values, margins = features.astype(np.float32), self.start[variant][:, None]
+        for i in range(self.leaves.shape[2]):
+            reached = _descend(values, self.feature[variant, :, i], self.threshold[variant, :, i])
+            margins = margins + self.leaves[variant, :, i].take(reached)
+            yield margins.T
+
+    def scores(self, features: np.ndarray, variant: int) -> np.ndarray:
+        for margins in self.staged_margins(features, variant):
+            final = margins
+        return apply_link(self.link, final)
+
+
+@dataclass(frozen=True)
+class _Round:
+    """One round's trees, one per variant and output, as far as they have grown."""
+
+    number: int
+    feature: np.ndarray
+    cut: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def roots(cls, number: int, trees: int) -> _Round:
+        no_splits = np.zeros((trees, 0), np.int32)
+        return cls(number, no_splits, no_splits.astype(np.uint8), np.zeros((trees, 1), np.float32))
+
+
+@dataclass(frozen=True)
+class _Candidates:
+    """All possible splits, one per histogram column. Column 0 stands for not splitting.
+
+    A split's column sums the rows in the bin just above its cut. Rows in a feature's lowest bin
+    are in no column, which makes sparse features cheap.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, cuts: list[np.ndarray]) -> _Candidates:
+        counts = [len(feature) for feature in cuts]
+        return cls(
+            np.concatenate([[0], np.repeat(np.arange(len(cuts)), counts)]).astype(np.int32),
+            np.concatenate([[MAX_BINS], *map(np.arange, counts)]).astype(np.uint8),
+            np.concatenate([[0], np.cumsum(counts)]),
+        )
+
+    def right_sums(self, histogram: np.ndarray) -> np.ndarray:
+        """For each split, the sum over the rows that it sends right."""
+        last_column = np.concatenate([[0], self.offsets[self.feature[1:] + 1]])
+        running = histogram.cumsum(axis=-1, dtype=float)
+        return running.take(last_column, axis=-1) - running
+
+
+def _add_margins(block: Batch, rounds: Sequence[_Round]) -> Batch:
+    bins = block["features"]
+    steps = (r.leaves.take(_descend(bins, r.feature, r.cut)) for r in rounds)
+    return {**block, "margins": sum(steps, block.get("margins", np.zeros(len(bins), np.float32)))}
+
+
+@dataclass(frozen=True)
+class GradientBoosting:
+    """Newton boosting of squared error, log loss per flag, or log loss over classes.
+
+    Each output starts from its training mean, so a flag that is never set scores exactly 0.
+    ``row_share`` and ``column_share`` are sampled anew for each round. A split must gain more
+    than ``min_gain`` and leave ``min_child_weight`` of curvature on both sides; ``l2`` shrinks
+    the leaves. Without ``overlap``, trees are grown strictly one after another.
+    """
+
+    target: Target
+    rounds: int = 100
+    depth: int = 3
+    rate: float = 0.1
+    row_share: float = 1.0
+    column_share: float = 1.0
+    min_gain: float = 0.0
+    min_child_weight: float = 1.0
+    l2: float = 1.0
+    bins: int = 32
+    overlap: bool = True
+    seed: int = 0
+
+    @property
+    def _link(self) -> Link:
+        if self.target.kind == "classes":
+            return "binary" if self.target.size == 2 else "softmax"
+        return "sigmoid" if self.target.kind == "flags" else "identity"
+
+    def fit(self, train: DataFrame, leave_out: Sequence[int] = (NO_FOLD,)) -> BoostedTrees:
+        """Fit all variants in ``rounds + depth - 1`` passes. Without rows, every flag scores 0."""
+        outputs = 1 if self._link == "binary" else self.target.size
+        with Blocks(train) as blocks:
+            if not blocks.rows:
+                start = self._start(np.zeros((len(leave_out), outputs + 1)))
+                rounds = [_Round.roots(i, start.size) for i in range(self.rounds)]
+                return self._model(leave_out, start, rounds, [])
+            cuts = bin_features(blocks, self.bins)
+            start = self._start(blocks.aggregate(partial(self._label_sums, leave_out=leave_out)))
+            rounds = self._grow(blocks, _Candidates.of(cuts), start, leave_out)
+        return self._model(leave_out, start, rounds, cuts)
+
+    def _labels(self, block: Batch) -> np.ndarray:
+        indicators = self.target.indicators(block["label"])
+        return indicators[:, 1:] if self._link == "binary" else indicators
+
+    def _label_sums(self, block: Batch, leave_out: Sequence[int]) -> np.ndarray:
+        """Per variant, the sum of each output's labels followed by the number of rows."""
+        labels = self._labels(block)
+        return included(block["fold"], leave_out) @ np.column_stack([labels, np.ones(len(labels))])
+
+    def _start(self, sums: np.ndarray) -> np.ndarray:
+        rows = sums[:, -1:]
+        means = sums[:, :-1] / np.maximum(rows, 1)
+        if self._link == "identity":
+            return means
+        with np.errstate(divide="ignore"):
+            if self._link == "softmax":
+                return np.where(rows > 0, np.log(means), 0.0)
+            return np.log(means) - np.log1p(-means)
+
+    def _grow(
+        self, blocks: Blocks, candidates: _Candidates, start: np.ndarray, leave_out: Sequence[int]
+    ) -> list[_Round]:
+        finished: list[_Round] = []
+        growing: list[_Round] = []
+        stored = 0
+        while len(finished) < self.rounds:
+            if len(finished) - stored == CHECKPOINT_INTERVAL:
+                blocks.update(partial(_add_margins, rounds=finished[stored:]))
+                stored = len(finished)
+            started = len(finished) + len(growing)
+            if started < self.rounds and (self.overlap or not growing):
+                growing.append(_Round.roots(started, start.size))
+            histograms = blocks.aggregate(
+                partial(self._histograms, candidates, start, leave_out, finished[stored:], growing),
+                lambda left, right: list(map(np.add, left, right)),
+            )
+            growing = [self._deepen(candidates, *pair) for pair in zip(growing, histograms)]
+            if growing[0].leaves.shape[1] == 2**self.depth:
+                finished.append(growing.pop(0))
+        return finished
+
+    def _derivatives(self, block: Batch, start: np.ndarray, leave_out: Sequence[int]) -> np.ndarray:
+        """Slope and curvature of the loss, as ``[tree, derivative, row]``."""
+        margins = (block["margins"] + start.reshape(-1, 1)).reshape(*start.shape, -1)
+        if self._link == "identity":
+            fitted, curvature = margins, np.ones_like(margins)
+        elif self._link == "softmax":
+            # All classes move at once; doubling the curvature keeps the joint step safe.
+            fitted = softmax(margins, axis=1)
+            curvature = 2 * fitted * (1 - fitted)
+        else:
+            fitted = sigmoid(margins)
+            curvature = fitted * (1 - fitted)
+        both = np.stack([fitted - self._labels(block).T, curvature], axis=2)
+        return (both * included(block["fold"], leave_out)[:, None, None]).reshape(start.size, 2, -1)
+
+    def _histograms(
+        self,
+        candidates: _Candidates,
+        start: np.ndarray,
+        leave_out: Sequence[int],
+        recent: Sequence[_Round],
+        growing: Sequence[_Round],
+        block: Batch,
+    ) -> list[np.ndarray]:
+        """Per growing round, a block's sums as ``[tree, derivative, node, column]``."""
+        bins, width = block["features"], len(candidates.cut)
+        derivatives = self._derivatives(_add_margins(block, recent), start, leave_out)
+        columns = np.column_stack([np.zeros(len(bins), int), candidates.offsets[:-1] + bins])
+        occupied = np.column_stack([np.ones(len(bins), bool), bins > 0])
+        all_rows, all_columns = np.nonzero(occupied)[0], columns[occupied]
+        histograms = []
+        for trees in growing:
+            rows, cells, nodes = all_rows, all_columns, trees.leaves.shape[1]
+            if self.row_share < 1:
+                drawn = hashed_uniform(block["id"], trees.number, self.seed) < self.row_share
+                kept = drawn.take(rows)
+                rows, cells = rows[kept], cells[kept]
+            sums = np.empty((start.size, 2, nodes * width), np.float32)
+            for i, node in enumerate(_descend(bins, trees.feature, trees.cut)):
+                slots = ((node - i * nodes) * width).take(rows) + cells
+                for j, derivative in enumerate(derivatives[i]):
+                    sums[i, j] = np.bincount(slots, derivative.take(rows), nodes * width)
+            histograms.append(sums.reshape(start.size, 2, nodes, width))
+        return histograms
+
+    def _deepen(self, candidates: _Candidates, trees: _Round, histogram: np.ndarray) -> _Round:
+        """Give every leaf of a round's trees its best split."""
+        total = histogram[..., :1].astype(float)
+        right = candidates.right_sums(histogram)
+        left = total - right
+
+        def merit(sums: np.ndarray) -> np.ndarray:
+            return sums[:, 0] ** 2 / (sums[:, 1] + self.l2)
+
+        features = len(candidates.offsets) - 1
+        random = np.random.default_rng([self.seed, trees.number])
+        places = random.random((len(histogram), 1, features)).argsort()
+        allowed = (places < max(1, round(self.column_share * features)))[..., candidates.feature]
+        allowed = allowed & (np.minimum(left[:, 1], right[:, 1]) >= self.min_child_weight)
+        gains = np.where(allowed, merit(left) + merit(right) - merit(total), 0)
+        gains[..., 0] = max(self.min_gain, _MIN_GAIN)
+        best = gains.argmax(axis=-1)
+        chosen = [np.take_along_axis(side, best[:, None, :, None], -1) for side in (left, right)]
+        children = np.concatenate(chosen, axis=-1).reshape(len(best), 2, -1)
+        return _Round(
+            trees.number,
+            np.hstack([trees.feature, candidates.feature[best]]),
+            np.hstack([trees.cut, candidates.cut[best]]),
+            (-self.rate * children[:, 0] / (children[:, 1] + self.l2)).astype(np.float32),
+        )
+
+    def _model(
+        self,
+        leave_out: Sequence[int],
+        start: np.ndarray,
+        rounds: Sequence[_Round],
+        cuts: list[np.ndarray],
+    ) -> BoostedTrees:
+        def stacked(arrays: list[np.ndarray]) -> np.ndarray:
+            return np.stack(arrays, axis=1).reshape(*start.shape, len(rounds), arrays[0].shape[1])
+
+        thresholds = np.full((len(cuts), MAX_BINS + 1), np.inf, np.float32)
+        for row, values in zip(thresholds, cuts):
+            row[: len(values)] = values
+        feature, cut = stacked([r.feature for r in rounds]), stacked([r.cut for r in rounds])
+        leaves = stacked([r.leaves for r in rounds])
+        return BoostedTrees(
+            tuple(leave_out), start, feature, thresholds[feature, cut], leaves, self._link
+        )
+
+
+def best_round(losses: Sequence[float], patience: int) -> int:
+    """The position of the first lowest loss, giving up after ``patience`` rounds without one."""
+    best = 0
+    for position, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = position
+        elif position - best >= patience:
+            break
+    return best

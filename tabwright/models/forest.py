@@ -1,0 +1,374 @@
+"""Deep random forests that are stored as a table, with out-of-bag scoring.
+
+MLlib's forests, which ``models.mllib`` offers for shallow trees, keep every node in one process
+and do not reveal their bootstrap samples. Here a forest is grown in two kinds of Spark job:
+
+1. While a node holds more than ``subtree_rows`` samples, its histogram is a grouped sum over the
+   whole table. These few upper nodes form the *trunk*, which is broadcast.
+2. The samples of all lighter nodes are shuffled into *groves* of bounded size, where their
+   subtrees are finished. Groves stay in a table; scoring sends rows to them and sums the votes.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.functions.arrays import normalize
+from tabwright.functions.vectors import to_arrow, to_numpy
+from tabwright.models.base import NO_FOLD, Target, left_out
+from tabwright.models.binning import bin_features, to_bins
+from tabwright.models.blocks import Blocks, hashed_uniform
+from tabwright.models.splitting import (
+    LEAF,
+    MAX_DEPTH,
+    TREE_SHIFT,
+    Router,
+    Samples,
+    Splitter,
+    compact,
+    root_keys,
+    sorted_nodes,
+)
+from tabwright.operators.matrices import Batch, as_batch, pack, tree_reduce, unpack_all
+from tabwright.operators.tables import union_all
+from tabwright.runtime import core_count, materialize, spread
+
+MAX_TRUNK_NODES = 4_000_000
+MAX_GROVE_SAMPLES = 2_000_000
+
+_SAMPLES_PER_STEP = 2_000_000
+_CELLS_PER_STEP = 200_000
+_SLOTS_PER_TASK = 1_000_000
+_FEATURE_SUBSETS = 4_096
+_NO_GROVE = -1
+_VOTES = "ticket long, sums array<double>"
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+
+
+def _element_sums(size: int) -> Column:
+    return F.array(*[F.sum(F.col("sums")[i]) for i in range(size)]).alias("sums")
+
+
+@dataclass(frozen=True)
+class _Bagging:
+    """Which rows each tree learns from. Trees are numbered variant by variant."""
+
+    leave_out: tuple[int, ...]
+    trees: int
+    seed: int
+
+    def _folds(self, trees: np.ndarray) -> np.ndarray:
+        return np.array(self.leave_out)[trees // self.trees, None]
+
+    def draws(self, block: Batch, trees: np.ndarray) -> np.ndarray:
+        """How often each tree draws each row: a Poisson bootstrap, which needs no coordination."""
+        luck = hashed_uniform(block["id"], trees[:, None], self.seed)
+        counts = np.searchsorted(_POISSON_CDF, luck).astype(np.uint8)
+        return counts * (block["fold"] != self._folds(trees))
+
+    def voters(self, block: Batch, trees: np.ndarray, out_of_bag: bool) -> np.ndarray:
+        """Whether each tree scores each row."""
+        wanted = block["left_out"] == self._folds(trees)
+        if out_of_bag and wanted.any():
+            wanted &= hashed_uniform(block["id"], trees[:, None], self.seed) <= _POISSON_CDF[0]
+        return wanted
+
+
+@dataclass(frozen=True)
+class _Trunk:
+    """The upper ``nodes`` of some ``trees``, and the grove in which each of them continues."""
+
+    trees: np.ndarray
+    nodes: np.ndarray
+    grove: np.ndarray
+
+    @cached_property
+    def _router(self) -> Router:
+        return Router(self.nodes)
+
+    def _arrivals(self, block: Batch, weights: Callable) -> Iterator[Samples]:
+        step = max(1, _SAMPLES_PER_STEP // len(block["id"]))
+        for trees in np.split(self.trees, range(step, len(self.trees), step)):
+            weight = weights(block, trees)
+            tree, row = np.nonzero(weight)
+            samples = Samples(row, tree, weight[tree, row])
+            yield self._router.descend(block["features"], root_keys(trees), samples)
+
+    def tallies(self, splitter: Splitter, weights: Callable, block: Batch) -> Iterator:
+        """A block's histogram rows for the nodes that have a ``grove``, numbered by it."""
+        keys = self.nodes["key"][self.grove != _NO_GROVE]
+        for samples in self._arrivals(block, weights):
+            node = self.grove.take(samples.node)
+            samples = samples._replace(node=node).where(node != _NO_GROVE)
+            if len(samples.row):
+                reached, node = compact(samples.node, len(keys))
+                samples = samples._replace(node=node.astype(int))
+                slots, sums = splitter.tally(block["features"], block["label"], keys[reached], samples)
+                node, slot = np.divmod(slots, splitter.slots_per_node)
+                yield pa.record_batch({"node": reached[node], "slot": slot, "sums": to_arrow(sums.T)})
+
+    def parcels(self, carry: str, weights: Callable, block: Batch) -> Iterator:
+        """A block's samples, packed by grove. A row travels once per parcel, not once per tree."""
+        for samples in self._arrivals(block, weights):
+            samples = samples.where(self.grove.take(samples.node) != _NO_GROVE)
+            samples = samples.where(np.argsort(samples.node, kind="stable"))
+            groves = self.grove.take(samples.node)
+            edges = np.flatnonzero(np.diff(groves, prepend=_NO_GROVE, append=_NO_GROVE))
+            for begin, end in zip(edges, edges[1:]):
+                part = samples.where(slice(begin, end))
+                rows, row = compact(part.row, len(block["id"]))
+                firsts = np.flatnonzero(np.diff(part.node, prepend=-1))
+                parcel = {
+                    "bins": block["features"][rows],
+                    carry: block[carry][rows],
+                    "keys": self.nodes["key"][part.node[firsts]],
+                    "counts": np.diff(firsts, append=len(row)),
+                    "row": row.astype(np.min_scalar_type(len(rows))),
+                    "weight": part.weight,
+                }
+                yield pa.record_batch({"grove": [int(groves[begin])], "parcel": [pack(parcel)]})
+
+    def votes(self, weights: Callable, block: Batch) -> Iterator:
+        """The votes of the trees in which a row's leaf is part of the trunk itself."""
+        for samples in self._arrivals(block, weights):
+            final = samples.where(self.grove.take(samples.node) == _NO_GROVE)
+            yield _vote_rows(block["ticket"], self._router, final)
+
+
+def _vote_rows(tickets: np.ndarray, router: Router, samples: Samples) -> pa.RecordBatch:
+    """Per row, the number of trees followed by the sums of their leaf values."""
+    columns = [None, *router.value.take(samples.node, 0).T]
+    sums = np.column_stack([np.bincount(samples.row, c, len(tickets)) for c in columns])
+    voted = sums[:, 0] > 0
+    return pa.record_batch({"ticket": tickets[voted], "sums": to_arrow(sums[voted].astype(float))})
+
+
+def _parcel_samples(parcel: dict, node_numbers: np.ndarray, first_row: int = 0) -> Samples:
+    node = np.repeat(node_numbers, parcel["counts"])
+    return Samples(parcel["row"].astype(int) + first_row, node, parcel["weight"])
+
+
+def _split_tallies(splitter: Splitter, keys: np.ndarray, tallies: pa.Table) -> pa.Table:
+    tallies = tallies.sort_by([("node", "ascending"), ("slot", "ascending")])
+    slots = to_numpy(tallies["node"]) * splitter.slots_per_node + to_numpy(tallies["slot"])
+    return pa.table({"nodes": [pack(splitter.split(keys, slots, to_numpy(tallies["sums"])))]})
+
+
+def _grow_grove(splitter: Splitter, table: pa.Table) -> pa.Table:
+    """Finish a grove's subtrees, a few at a time so that their arrays stay in the CPU cache."""
+    parcels = list(unpack_all(table["parcel"]))
+    bins, labels, keys = (np.concatenate([p[n] for p in parcels]) for n in ("bins", "label", "keys"))
+    keys, first_rows = np.unique(keys), np.cumsum([0, *[len(p["bins"]) for p in parcels]])
+    parts = [
+        _parcel_samples(parcel, np.searchsorted(keys, parcel["keys"]), first_row)
+        for parcel, first_row in zip(parcels, first_rows)
+    ]
+    samples = Samples(*map(np.concatenate, zip(*parts)))
+    samples = samples.where(np.argsort(samples.node, kind="stable"))
+    starts = np.searchsorted(samples.node, np.arange(len(keys) + 1))
+    steps = starts[:-1] * splitter.subsets.shape[1] // _CELLS_PER_STEP
+    edges = np.flatnonzero(np.diff(steps, prepend=-1, append=-1))
+    nodes = []
+    for begin, end in zip(edges, edges[1:]):
+        part = samples.where(slice(starts[begin], starts[end]))
+        nodes += splitter.finish(bins, labels, keys[begin:end], part._replace(node=part.node - begin))
+    return pa.table({"grove": table["grove"][:1], "nodes": [pack(sorted_nodes(nodes))]})
+
+
+def _grove_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score a sorted stream in which each grove's nodes precede the parcels sent to it."""
+    grove = router = None
+    for batch in batches:
+        for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
+            if row["nodes"][0].is_valid:
+                grove, router = row["grove"][0], Router(*unpack_all(row["nodes"]))
+            elif row["grove"][0] == grove:
+                (parcel,) = unpack_all(row["parcel"])
+                samples = _parcel_samples(parcel, np.arange(len(parcel["keys"])))
+                reached = router.descend(parcel["bins"], parcel["keys"], samples)
+                yield _vote_rows(parcel["ticket"], router, reached)
+
+
+def _by_grove(df: DataFrame, trunk: _Trunk) -> DataFrame:
+    """One partition per grove. Spark would merge them by size, but their cost is in computing."""
+    return df.repartitionById(int(trunk.grove.max(initial=0)) + 1, F.col("grove").cast("int"))
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """Batches of trees, each a broadcast trunk and a checkpointed table of groves."""
+
+    target: Target
+    bagging: _Bagging
+    cuts: list[np.ndarray]
+    batches: list[tuple[_Trunk, DataFrame]]
+
+    def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add ``output``, the mean of the trees' leaf values."""
+        return self._score(rows, output, F.lit(0), out_of_bag=False).drop("trees")
+
+    def predict_out_of_bag(self, train: DataFrame, output: str = "prediction") -> DataFrame:
+        """Score training rows by just the ``trees`` that never drew them; null if there is none."""
+        return self._score(train, output, F.col("id"), out_of_bag=True)
+
+    def _score(self, rows: DataFrame, output: str, row_id: Column, out_of_bag: bool) -> DataFrame:
+        rows = materialize(rows.withColumn("ticket", F.monotonically_increasing_id()))
+        inputs = rows.select("ticket", "features", row_id.alias("id"), left_out(rows).alias("left_out"))
+        inputs, cuts = spread(inputs, "ticket"), self.cuts
+        voters = partial(self.bagging.voters, out_of_bag=out_of_bag)
+
+        def expand(derive: Callable, schema: str) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for block in map(as_batch, batches):
+                    yield from derive(voters, {**block, "features": to_bins(block["features"], cuts)})
+
+            return inputs.mapInArrow(run, schema)
+
+        votes = []
+        for trunk, groves in self.batches:
+            parcels = expand(partial(trunk.parcels, "ticket"), "grove long, parcel binary")
+            stream = _by_grove(union_all([groves, parcels]), trunk)
+            stream = stream.sortWithinPartitions("grove", F.col("nodes").isNull())
+            votes.append(stream.mapInArrow(_grove_votes, _VOTES))
+            if ((trunk.nodes["feature"] == LEAF) & (trunk.grove == _NO_GROVE)).any():
+                votes.append(expand(trunk.votes, _VOTES))
+        totals = union_all(votes).groupBy("ticket").agg(_element_sums(1 + self.target.size))
+        trees = F.col("sums")[0]
+        mean = F.transform(F.slice("sums", 2, self.target.size), lambda total: total / trees)
+        columns = {
+            output: normalize(mean) if self.target.kind == "classes" else mean,
+            "trees": F.coalesce(trees, F.lit(0)).cast("int"),
+        }
+        return rows.join(totals, "ticket", "left").withColumns(columns).drop("ticket", "sums")
+
+    def importances(self, variant: int = NO_FOLD) -> np.ndarray:
+        """Each feature's share of the impurity that splits remove, averaged over the trees."""
+        shape = (len(self.bagging.leave_out), self.bagging.trees, len(self.cuts))
+
+        def gains(nodes: np.ndarray) -> np.ndarray:
+            splits = nodes[nodes["feature"] != LEAF]
+            slots = (splits["key"] >> TREE_SHIFT) * shape[2] + splits["feature"]
+            return np.bincount(slots, splits["gain"], math.prod(shape)).reshape(shape)
+
+        total = np.zeros(shape)
+        for trunk, groves in self.batches:
+            total += gains(trunk.nodes)
+            if (count := trunk.grove.max() + 1) > 0:
+                total += tree_reduce(
+                    groves, count, lambda batch: map(gains, unpack_all(batch["nodes"])), np.add
+                )
+        per_tree = total[self.bagging.leave_out.index(variant)]
+        per_tree = per_tree[per_tree.any(axis=1)]
+        return (per_tree / per_tree.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(per_tree), 1)
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Bagged regression or classification trees.
+
+    ``features_per_split`` is a count, or as a float a share. With ``random_cuts`` each candidate
+    feature offers one random cut instead of its best. ``subtree_rows`` bounds the samples of a
+    subtree that one task finishes; it affects speed and memory but not the trees.
+    """
+
+    target: Target
+    trees: int = 100
+    depth: int = MAX_DEPTH
+    features_per_split: int | float = 1.0
+    min_leaf: int = 1
+    random_cuts: bool = False
+    bins: int = 64
+    subtree_rows: int = 65_536
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.target.kind == "flags":
+            raise ValueError("a forest learns a number or a class; use PerTarget for flags")
+        if not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"depth must be between 1 and {MAX_DEPTH}, not {self.depth}")
+
+    def fit(self, train: DataFrame, leave_out: Sequence[int] = (NO_FOLD,)) -> ForestModel:
+        """Grow the trees of all variants together, in batches whose trunk is safe to broadcast."""
+        bagging = _Bagging(tuple(leave_out), self.trees, self.seed)
+        with Blocks(train) as blocks:
+            if not blocks.rows:
+                raise ValueError("a forest needs at least one training row")
+            cuts = bin_features(blocks, self.bins)
+            splitter = self._splitter(len(cuts), 1 + max(map(len, cuts)))
+            widest_level = 2 * math.ceil(blocks.rows / self.subtree_rows)
+            trunk_nodes = sum(min(2**level, widest_level) for level in range(self.depth + 1))
+            step = max(1, MAX_TRUNK_NODES // trunk_nodes)
+            trees = np.arange(len(leave_out) * self.trees)
+            batches = []
+            for batch in np.split(trees, range(step, len(trees), step)):
+                trunk = self._grow_trunk(blocks, splitter, bagging, batch, core_count(train.sparkSession))
+                parcels = blocks.expand(
+                    partial(trunk.parcels, "label", bagging.draws), "grove long, parcel binary"
+                )
+                groves = _by_grove(parcels, trunk).mapInArrow(
+                    partial(_grow_partition, splitter), "grove long, nodes binary"
+                )
+                batches.append((trunk, materialize(groves)))
+        return ForestModel(self.target, bagging, cuts, batches)
+
+    def _splitter(self, features: int, bins: int) -> Splitter:
+        wanted = self.features_per_split
+        count = max(1, int(wanted * features)) if isinstance(wanted, float) else wanted
+        orders = np.random.default_rng(self.seed).random((_FEATURE_SUBSETS, features)).argsort()
+        subsets = np.ascontiguousarray(orders[:, :count], np.int32)
+        return Splitter(
+            self.target, subsets, bins, self.depth, self.min_leaf, self.random_cuts, self.seed + 1
+        )
+
+    def _grow_trunk(
+        self, blocks: Blocks, splitter: Splitter, bagging: _Bagging, trees: np.ndarray, cores: int
+    ) -> _Trunk:
+        """Split heavy nodes level by level, then deal the remaining open nodes into groves."""
+        sums = np.zeros((1 + self.target.size, len(trees)))
+        sums[0] = blocks.rows
+        pending = splitter.leaves(root_keys(trees), sums)
+        settled = [pending[:0]]
+        while (heavy := pending["weight"] > self.subtree_rows).any():
+            keys = pending["key"][heavy]
+            trunk = _assign(trees, [*settled, pending], keys, np.arange(len(keys)))
+            tallies = blocks.expand(
+                partial(trunk.tallies, splitter, bagging.draws),
+                "node long, slot long, sums array<double>",
+            )
+            split = partial(_split_tallies, splitter, keys)
+            decisions = (
+                tallies.groupBy("node", "slot")
+                .agg(_element_sums(1 + self.target.size))
+                .groupBy(F.expr(f"node div {math.ceil(_SLOTS_PER_TASK / splitter.slots_per_node)}"))
+                .applyInArrow(lambda table: split(table), "nodes binary")
+            )
+            nodes, children = map(np.concatenate, zip(*unpack_all(decisions.toArrow()["nodes"])))
+            growing = splitter.may_split(children)
+            settled += [nodes, children[~growing]]
+            pending = sorted_nodes([pending[~heavy], children[growing]])
+        weights = pending["weight"].astype(float)
+        budget = min(MAX_GROVE_SAMPLES, weights.sum() / (2 * cores))
+        _, groves = np.unique((weights.cumsum() - weights) // budget, return_inverse=True)
+        return _assign(trees, [*settled, pending], pending["key"], groves)
+
+
+def _assign(
+    trees: np.ndarray, parts: list[np.ndarray], keys: np.ndarray, groves: np.ndarray
+) -> _Trunk:
+    nodes = sorted_nodes(parts)
+    grove = np.full(len(nodes), _NO_GROVE)
+    grove[np.searchsorted(nodes["key"], keys)] = groves
+    return _Trunk(trees, nodes, grove)
+
+
+def _grow_partition(splitter: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    if parcels := list(batches):
+        yield from _grow_grove(splitter, pa.Table.from_batches(parcels)).to_batches()

@@ -1,0 +1,200 @@
+"""The batch arithmetic of forest jobs: tallying samples per node and choosing splits.
+
+A node's ``key`` holds its tree in the upper 32 bits and its path from the root in the lower:
+the root is 1, and the children of path p are 2p and 2p + 1. All randomness is a hash of that
+key, so a node gets the same split whichever task handles it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from tabwright.models.base import Target
+from tabwright.models.blocks import hashed_uniform
+
+MAX_DEPTH = 30
+LEAF = -1
+TREE_SHIFT = 32
+_PATH_MASK = (1 << TREE_SHIFT) - 1
+_MIN_GAIN = 1e-12
+
+
+class Samples(NamedTuple):
+    """Pairs of a row and a node, as positions in their arrays, and how often the row was drawn."""
+
+    row: np.ndarray
+    node: np.ndarray
+    weight: np.ndarray
+
+    def where(self, chosen: np.ndarray | slice) -> Samples:
+        """The chosen samples."""
+        return Samples(self.row[chosen], self.node[chosen], self.weight[chosen])
+
+
+def root_keys(trees: np.ndarray) -> np.ndarray:
+    """The keys of the roots of ``trees``."""
+    return (trees.astype(np.int64) << TREE_SHIFT) + 1
+
+
+def sorted_nodes(parts: list[np.ndarray]) -> np.ndarray:
+    """Node records joined and ordered by key."""
+    nodes = np.concatenate(parts)
+    return nodes.take(np.argsort(nodes["key"], kind="stable"))
+
+
+def compact(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique(values, return_inverse=True)`` for integers below ``size``, without a sort."""
+    occupied = np.zeros(size, bool)
+    occupied[values] = True
+    used = np.flatnonzero(occupied)
+    positions = np.empty(size, np.int32)
+    positions[used] = np.arange(len(used))
+    return used, positions.take(values)
+
+
+class Router:
+    """Sends rows down node records that are ordered by key."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.keys, self.feature, self.cut, self.value = (
+            np.ascontiguousarray(nodes[field]) for field in ("key", "feature", "cut", "value")
+        )
+        self.left_child = np.searchsorted(self.keys, self.keys + (self.keys & _PATH_MASK))
+
+    def descend(self, bins: np.ndarray, starts: np.ndarray, samples: Samples) -> Samples:
+        """Move samples from the nodes with keys ``starts`` to the records where they stop.
+
+        A tree whose bootstrap sample was empty has no records, and its samples are left out.
+        """
+        found = np.minimum(np.searchsorted(self.keys, starts), len(self.keys) - 1)
+        if not (exists := self.keys[found] == starts).all():
+            samples = samples.where(exists[samples.node])
+        node, cells, row_starts = found.take(samples.node), bins.ravel(), samples.row * bins.shape[1]
+        moving = np.flatnonzero(self.feature.take(node) != LEAF)
+        while len(moving):
+            here = node.take(moving)
+            values = cells.take(row_starts.take(moving) + self.feature.take(here))
+            node[moving] = here = self.left_child.take(here) + (values > self.cut.take(here))
+            moving = moving[self.feature.take(here) != LEAF]
+        return Samples(samples.row, node, samples.weight)
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Chooses splits by squared error, which for class indicators is Gini impurity.
+
+    Each node considers the features in one row of ``subsets``.
+    """
+
+    target: Target
+    subsets: np.ndarray
+    bins: int
+    depth: int
+    min_leaf: int
+    random_cuts: bool
+    seed: int
+
+    @property
+    def slots_per_node(self) -> int:
+        """A slot is one bin of one candidate feature of one node."""
+        return self.subsets.shape[1] * self.bins
+
+    def leaves(self, keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Unsplit node records from their total weight, ``sums[0]``, and label sums."""
+        fields = [("key", "i8"), ("feature", "i4"), ("cut", "u1"), ("gain", "f4"), ("weight", "f4")]
+        nodes = np.zeros(len(keys), [*fields, ("value", "f4", (self.target.size,))])
+        nodes["key"], nodes["feature"], nodes["weight"] = keys, LEAF, sums[0]
+        nodes["value"] = (sums[1:] / sums[0]).T
+        return nodes
+
+    def may_split(self, nodes: np.ndarray) -> np.ndarray:
+        """Which nodes are shallow, heavy and mixed enough to be worth a tally."""
+        room = ((nodes["key"] & _PATH_MASK) < 2**self.depth) & (nodes["weight"] >= 2 * self.min_leaf)
+        return room & (nodes["value"].max(axis=1) < 1) if self.target.kind == "classes" else room
+
+    def _candidates(self, keys: np.ndarray) -> np.ndarray:
+        return self.subsets[(hashed_uniform(keys, 0, self.seed) * len(self.subsets)).astype(int)]
+
+    def tally(
+        self, bins: np.ndarray, labels: np.ndarray, keys: np.ndarray, samples: Samples
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The occupied slots of the nodes ``keys``, in order, with their weight and label sums."""
+        candidates = np.ascontiguousarray(self._candidates(keys).T)
+        cells = bins.ravel().take(candidates.take(samples.node, 1) + samples.row * bins.shape[1])
+        slots = np.arange(len(candidates))[:, None] * self.bins + samples.node * self.slots_per_node
+        slots += cells
+        used, at = compact(slots, len(keys) * self.slots_per_node)
+        label, weight = labels.take(samples.row), samples.weight.astype(float)
+
+        def total(positions: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+            return np.bincount(positions.ravel(), np.tile(values, len(candidates)), size)
+
+        if self.target.kind == "classes":
+            by_class = at + label.astype(int) * len(used)
+            sums = total(by_class, weight, self.target.size * len(used))
+            sums = sums.reshape(self.target.size, len(used))
+            return used, np.vstack([sums.sum(axis=0), sums])
+        # Single-precision labels add up exactly in doubles, so ties do not depend on batching.
+        at, weighted = at.astype(int), weight * label.astype(np.float32)
+        return used, np.vstack([total(at, weight, len(used)), total(at, weighted, len(used))])
+
+    def split(
+        self, keys: np.ndarray, slots: np.ndarray, sums: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """From complete tallies, the records of the tallied nodes and of their new children."""
+        per_node = self.subsets.shape[1]
+        starts = np.flatnonzero(np.diff(slots // self.bins, prepend=-1))
+        lengths = np.diff(starts, append=len(slots))
+        node_starts = starts[::per_node]
+        node_lengths = np.diff(node_starts, append=len(slots))
+        keys = keys[slots[node_starts] // self.slots_per_node]
+
+        left = sums.cumsum(axis=1)
+        left -= np.repeat(left.take(starts, 1) - sums.take(starts, 1), lengths, axis=1)
+        totals = left.take(node_starts + lengths[::per_node] - 1, 1)
+        weight = np.repeat(totals[0], node_lengths)
+        excess = left[1:] - left[0] * np.repeat(totals[1:] / totals[0], node_lengths, axis=1)
+        right_weight = weight - left[0]
+        allowed = np.minimum(left[0], right_weight) >= self.min_leaf
+        if self.random_cuts:
+            luck = hashed_uniform(keys[:, None], 1 + np.arange(per_node), self.seed).ravel()
+            drawn = np.zeros(len(slots), bool)
+            drawn[starts + (luck * (lengths - 1)).astype(int)] = True
+            allowed &= drawn
+        balance = np.maximum(left[0] * right_weight, 1)
+        gains = np.einsum("ij,ij->j", excess, excess) * weight * allowed / balance
+
+        top = np.maximum.reduceat(gains, node_starts)
+        winners = np.flatnonzero(gains == np.repeat(top, node_lengths))
+        splits = np.flatnonzero(top > _MIN_GAIN)
+        best = winners[np.searchsorted(winners, node_starts[splits])]
+        candidate, cut = np.divmod(slots[best] % self.slots_per_node, self.bins)
+        nodes = self.leaves(keys, totals)
+        nodes["feature"][splits] = self._candidates(keys[splits])[np.arange(len(best)), candidate]
+        nodes["cut"][splits] = (cut + slots[best + 1] % self.bins - 1) // 2
+        nodes["gain"][splits] = top[splits]
+        sides = np.stack([left[:, best], totals[:, splits] - left[:, best]], axis=2)
+        children = (keys + (keys & _PATH_MASK))[splits, None] + np.arange(2)
+        return nodes, self.leaves(children.ravel(), sides.reshape(len(sides), children.size))
+
+    def finish(
+        self, bins: np.ndarray, labels: np.ndarray, keys: np.ndarray, samples: Samples
+    ) -> list[np.ndarray]:
+        """All records below the nodes ``keys``, given every sample that reaches them."""
+        finished = []
+        while len(samples.row):
+            nodes, children = self.split(keys, *self.tally(bins, labels, keys, samples))
+            growing = self.may_split(children)
+            finished += [nodes, children[~growing]]
+            parent = np.searchsorted(nodes["key"], keys).take(samples.node)
+            was_split = nodes["feature"] != LEAF
+            values = bins.ravel().take(samples.row * bins.shape[1] + nodes["feature"].take(parent))
+            next_node = np.full((len(nodes), 2), LEAF)
+            next_node[was_split] = np.where(growing, growing.cumsum() - 1, LEAF).reshape(-1, 2)
+            child = next_node.take(2 * parent + (values > nodes["cut"].take(parent)))
+            samples = samples._replace(node=child).where(np.flatnonzero(child != LEAF))
+            keys = children["key"][growing]
+        return finished

@@ -1,0 +1,205 @@
+"""Nearest-neighbour join by Euclidean distance.
+
+The corpus is divided into cells, each holding the vectors closest to one pivot. A query first
+searches its own cell, which bounds the distance to its k-th neighbour, and then only the cells
+whose border lies within that bound. Crowded cells are cut into tiles of bounded size.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tabwright.functions.vectors import map_vectors, to_numpy
+from tabwright.operators.matrices import Batch, aggregate, sample_vectors, squared_distances
+from tabwright.operators.ordering import top_per_group
+from tabwright.runtime import core_count, materialize
+
+TILE_ROWS = 2_048
+MAX_PIVOT_VALUES = 4_000_000
+PIVOT_REFINEMENTS = 2
+
+_WORKING_VALUES = 4_000_000
+# Distances from a matrix product are off by far less than this share of the squared lengths.
+_ROUNDING = 1e-11
+_TILE = ("_cell", "_shard", "_chunk")
+
+
+def _slices(rows: int, values_per_row: int) -> Iterator[slice]:
+    step = max(1, _WORKING_VALUES // values_per_row)
+    return (slice(start, start + step) for start in range(0, max(rows, 1), step))
+
+
+def _closest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    parts = _slices(len(vectors), len(pivots))
+    return np.concatenate([squared_distances(vectors[p], pivots).argmin(axis=1) for p in parts])
+
+
+def _cell_sums(batch: Batch, pivots: np.ndarray) -> np.ndarray:
+    """Per cell, the sum of its vectors followed by their number."""
+    vectors = batch["features"].astype(float)
+    sums = np.zeros((len(pivots), pivots.shape[1] + 1))
+    np.add.at(sums, _closest(vectors, pivots), np.column_stack([vectors, np.ones(len(vectors))]))
+    return sums
+
+
+def _cell_and_offset(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    cells = _closest(vectors.astype(float), pivots)
+    return np.column_stack([cells, np.linalg.norm(vectors - pivots[cells], axis=1)])
+
+
+def _cells_within(
+    features: pa.Array, distance: pa.Array, pivots: np.ndarray, radii: np.ndarray
+) -> pa.Array:
+    """Per query, the cells that may hold a vector within ``distance``."""
+    vectors, distances = to_numpy(features).astype(float), to_numpy(distance)[:, None]
+    extent = np.linalg.norm(pivots, axis=1) + radii
+    counts, cells = [[0]], []
+    for part in _slices(len(vectors), len(pivots)):
+        squares = squared_distances(vectors[part], pivots)
+        own = squares.argmin(axis=1)
+        slack = _ROUNDING * (squares + extent**2 + extent[own, None] ** 2)
+        gaps = np.sqrt(squared_distances(pivots[own], pivots) + slack)
+        lead = squares - squares.min(axis=1, keepdims=True)
+        with np.errstate(invalid="ignore"):
+            beyond_border = lead > 2 * gaps * distances[part] + slack
+        beyond_radius = squares > (radii + distances[part]) ** 2 + slack
+        wanted = ~(beyond_border | beyond_radius)
+        counts.append(wanted.sum(axis=1))
+        cells.append(np.nonzero(wanted)[1])
+    offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
+
+
+def _search_tile(
+    queries: pa.Table, corpus: pa.Table, k: int, decimals: int | None, schema: pa.Schema
+) -> pa.Table:
+    """Each query's ``k`` nearest rows of the tile that are within its ``_bound``.
+
+    A matrix product shortlists the pairs, whose distances are then computed from differences,
+    so that equal vectors are at exactly 0 and ties are real.
+    """
+    if not queries.num_rows or not corpus.num_rows:
+        return schema.empty_table()
+    left, right = (to_numpy(side["features"]).astype(float) for side in (queries, corpus))
+    squares = squared_distances(left, right)
+    last = min(k, len(right)) - 1
+    kth = np.minimum(np.partition(squares, last, axis=1)[:, last], to_numpy(queries["_bound"]) ** 2)
+    slack = _ROUNDING * ((left**2).sum(axis=1) + kth)
+    tie_width = 0 if decimals is None else 2 * 10.0**-decimals
+    rows, matches = np.nonzero(squares <= ((np.sqrt(kth + slack) + tie_width) ** 2)[:, None])
+    parts = _slices(len(rows), left.shape[1])
+    distances = np.concatenate(
+        [np.linalg.norm(left[rows[p]] - right[matches[p]], axis=1) for p in parts]
+    )
+    if decimals is not None:
+        distances = distances.round(decimals)
+    order = np.lexsort((to_numpy(corpus["neighbor"])[matches], distances, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    columns = {"distance": distances[kept]}
+    for side, positions in ((queries, rows[kept]), (corpus, matches[kept])):
+        columns |= {n: side[n].take(positions) for n in side.column_names if n in schema.names}
+    return pa.table(columns, schema)
+
+
+@dataclass(frozen=True)
+class NeighborIndex:
+    """A corpus laid out in cells, ready for searches of up to ``k`` neighbours."""
+
+    corpus: DataFrame
+    pivots: np.ndarray
+    radii: np.ndarray
+    k: int
+
+    @classmethod
+    def build(cls, corpus: DataFrame, k: int, cell_rows: int = 512) -> NeighborIndex:
+        """Index rows with a unique integer ``neighbor``, ``features`` and any columns to carry.
+
+        Of equal vectors only the ``k`` with the smallest ``neighbor`` can ever be chosen, so
+        a crowd of copies shrinks to those, mostly before it is shuffled.
+        """
+        spark = corpus.sparkSession
+        hashed = corpus.withColumn("_hash", F.xxhash64("features"))
+        eligible = top_per_group(hashed, ["_hash", "features"], ["neighbor"], k)
+        eligible = materialize(eligible.drop("_hash", "place"))
+        rows, length = eligible.agg(F.count("*"), F.max(F.size("features"))).first()
+        if not rows:
+            return cls(eligible.withColumn("_cell", F.lit(0)), np.empty((0, 0)), np.empty(0), k)
+        cells = min(rows / cell_rows, 2 * math.sqrt(rows), MAX_PIVOT_VALUES / length)
+        cells = max(math.ceil(cells), min(core_count(spark), rows // (8 * k)))
+        pivots = sample_vectors(eligible, "features", rows, cells)
+        for _ in range(PIVOT_REFINEMENTS):
+            sums = aggregate(eligible.select("features"), partial(_cell_sums, pivots=pivots))
+            sums = sums[sums[:, -1] > 0]
+            pivots = sums[:, :-1] / sums[:, -1:]
+        place = map_vectors(partial(_cell_and_offset, pivots=pivots), "features")
+        placed = eligible.withColumns({"_cell": place[0].cast("int"), "_offset": place[1]})
+        placed = materialize(placed)
+        radii = np.zeros(len(pivots))
+        extents = placed.groupBy("_cell").agg(F.max("_offset").alias("radius")).toArrow()
+        radii[to_numpy(extents["_cell"])] = to_numpy(extents["radius"])
+        return cls(placed.drop("_offset"), pivots, radii, k)
+
+    def search(
+        self, queries: DataFrame, decimals: int | None = None, reach: float = 1.0
+    ) -> DataFrame:
+        """The ``k`` nearest corpus rows of each query, with ``distance`` and ``place``.
+
+        The columns of ``queries`` other than ``features`` identify a query and are not null.
+        Distances are rounded to ``decimals``, if given; equal ones favour the smaller
+        ``neighbor``. The search is exact with ``reach`` 1. With less, it visits only the cells
+        within that share of the bound, which loses few neighbours in many dimensions.
+        """
+        keys = [name for name in queries.columns if name != "features"]
+        order = ["distance", "neighbor"]
+        if not len(self.pivots):
+            nothing = queries.sparkSession.createDataFrame([], self._result_schema(queries, keys))
+            return top_per_group(nothing, keys, order, self.k)
+        own_cell = map_vectors(partial(_cell_and_offset, pivots=self.pivots), "features")[0]
+        queries = materialize(queries.withColumn("_cell", own_cell.cast("int")))
+        at_home = self._probe(queries.withColumn("_bound", F.lit(math.inf)), keys, decimals)
+        at_home = materialize(top_per_group(at_home, keys, order, self.k))
+
+        bounds = at_home.where(F.col("place") == self.k).select(*keys, "distance")
+        bounded = queries.join(bounds.withColumnRenamed("distance", "_bound"), keys, "left")
+        within = partial(_cells_within, pivots=self.pivots, radii=self.radii)
+        nearby = F.arrow_udf(lambda features, distance: within(features, distance), "array<int>")
+        others = F.array_remove(nearby("features", F.col("_bound") * reach), F.col("_cell"))
+        routed = materialize(bounded.fillna({"_bound": math.inf}).withColumn("_cell", others))
+        abroad = self._probe(routed.withColumn("_cell", F.explode("_cell")), keys, decimals)
+        return top_per_group(at_home.drop("place").unionByName(abroad), keys, order, self.k)
+
+    def _result_schema(self, queries: DataFrame, keys: Sequence[str]) -> StructType:
+        carried = self.corpus.drop("features", "_cell").schema.fields
+        return StructType([*queries.select(*keys).schema.fields, *carried]).add("distance", "double")
+
+    def _probe(self, probes: DataFrame, keys: Sequence[str], decimals: int | None) -> DataFrame:
+        """Search, for each probe, the one cell that it names."""
+
+        def pieces(side: DataFrame, name: str) -> DataFrame:
+            return side.groupBy("_cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+        def every(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+        # One row per cell at most, and the number of cells is bounded by MAX_PIVOT_VALUES.
+        tiling = F.broadcast(pieces(self.corpus, "_shards").join(pieces(probes, "_chunks"), "_cell"))
+        left = probes.join(tiling, "_cell").withColumns(
+            {"_chunk": F.pmod(F.xxhash64(*keys), "_chunks"), "_shard": every("_shards")}
+        )
+        right = self.corpus.join(tiling, "_cell").withColumns(
+            {"_shard": F.pmod(F.xxhash64("neighbor"), "_shards"), "_chunk": every("_chunks")}
+        )
+        left, right = (side.drop("_shards", "_chunks").groupBy(*_TILE) for side in (left, right))
+        schema = self._result_schema(probes, keys)
+        search = partial(_search_tile, k=self.k, decimals=decimals, schema=to_arrow_schema(schema))
+        return left.cogroup(right).applyInArrow(lambda a, b: search(a, b), schema)
