@@ -116,7 +116,10 @@ class _Candidates:
         """For each split, the sum over the rows that it sends right."""
         last_column = np.concatenate([[0], self.offsets[self.feature[1:] + 1]])
         running = histogram.cumsum(axis=-1, dtype=float)
-        return running.take(last_column, axis=-1) - running
+        right = running.take(last_column, axis=-1)
+        right[..., 1:] -= running[..., :-1]
+        right[..., 0] = 0
+        return right
 
 
 def _add_margins(block: Batch, rounds: Sequence[_Round]) -> Batch:

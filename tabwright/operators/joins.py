@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
@@ -36,12 +36,11 @@ def lookup_join(
     ``table`` has at most one row per key, and ``how`` is ``left`` or ``inner``. It is computed
     once and measured. Within ``broadcast_bytes`` it is broadcast; beyond, see ``skewed_join``.
     """
-    size = Observation()
-    row_bytes = sum(map(_field_bytes, table.schema.fields))
-    table = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")))
+    table = materialize(table)
+    (size,) = table.agg(F.sum(sum(map(_field_bytes, table.schema.fields)))).first()
     key = F.struct(F.lit(True).alias("_any"), *on)
     left, right = df.withColumn("_key", key), table.withColumn("_key", key).drop(*on)
-    if (size.get.get("bytes") or 0) <= broadcast_bytes:
+    if (size or 0) <= broadcast_bytes:
         return left.join(F.broadcast(right), "_key", how).drop("_key")
     return skewed_join(left, right, "_key", frequent_keys(left, "_key"), how).drop("_key")
 

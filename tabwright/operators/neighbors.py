@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from tabwright.functions.vectors import map_vectors, to_numpy
 from tabwright.operators.matrices import Batch, aggregate, sample_vectors, squared_distances
 from tabwright.operators.ordering import top_per_group
+from tabwright.operators.tables import tagged_union
 from tabwright.runtime import core_count, materialize
 
 TILE_ROWS = 2_048
@@ -31,7 +33,6 @@ PIVOT_REFINEMENTS = 2
 _WORKING_VALUES = 4_000_000
 # Distances from a matrix product are off by far less than this share of the squared lengths.
 _ROUNDING = 1e-11
-_TILE = ("_cell", "_shard", "_chunk")
 
 
 def _slices(rows: int, values_per_row: int) -> Iterator[slice]:
@@ -80,14 +81,13 @@ def _cells_within(
     return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
 
 
-def _search_tile(
-    queries: pa.Table, corpus: pa.Table, k: int, decimals: int | None, schema: pa.Schema
-) -> pa.Table:
+def _search_tile(tile: pa.Table, k: int, decimals: int | None, schema: pa.Schema) -> pa.Table:
     """Each query's ``k`` nearest rows of the tile that are within its ``_bound``.
 
     A matrix product shortlists the pairs, whose distances are then computed from differences,
     so that equal vectors are at exactly 0 and ties are real.
     """
+    queries, corpus = (tile.filter(pc.equal(tile["_side"], side)) for side in ("query", "corpus"))
     if not queries.num_rows or not corpus.num_rows:
         return schema.empty_table()
     left, right = (to_numpy(side["features"]).astype(float) for side in (queries, corpus))
@@ -105,10 +105,11 @@ def _search_tile(
         distances = distances.round(decimals)
     order = np.lexsort((to_numpy(corpus["neighbor"])[matches], distances, rows))
     kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    columns = {"distance": distances[kept]}
-    for side, positions in ((queries, rows[kept]), (corpus, matches[kept])):
-        columns |= {n: side[n].take(positions) for n in side.column_names if n in schema.names}
-    return pa.table(columns, schema)
+    columns = [
+        pc.coalesce(queries[name].take(rows[kept]), corpus[name].take(matches[kept]))
+        for name in schema.names[:-1]
+    ]
+    return pa.table([*columns, distances[kept]], schema=schema)
 
 
 @dataclass(frozen=True)
@@ -199,7 +200,7 @@ class NeighborIndex:
         right = self.corpus.join(tiling, "_cell").withColumns(
             {"_shard": F.pmod(F.xxhash64("neighbor"), "_shards"), "_chunk": every("_chunks")}
         )
-        left, right = (side.drop("_shards", "_chunks").groupBy(*_TILE) for side in (left, right))
+        tiles = tagged_union({"query": left, "corpus": right}, "_side").drop("_shards", "_chunks")
         schema = self._result_schema(probes, keys)
         search = partial(_search_tile, k=self.k, decimals=decimals, schema=to_arrow_schema(schema))
-        return left.cogroup(right).applyInArrow(lambda a, b: search(a, b), schema)
+        return tiles.groupBy("_cell", "_shard", "_chunk").applyInArrow(lambda t: search(t), schema)

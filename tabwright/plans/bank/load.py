@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.parsing import FIXED_POINT, INTEGER, null_if_missing, parse_number
@@ -28,28 +28,30 @@ def _number(name: str) -> Column:
 def load_snapshots(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
     """Store the export under ``snapshots/`` and return ``summarize_months`` of the stored table.
 
-    Text is trimmed, and blanks and ``NA`` become null. An unreadable number becomes null too and
-    is counted in the ``bad_values`` report. Each month in the export replaces the stored one, and
-    only once all its files are written; other months stay. Rerunning after a stop is safe.
+    Text is trimmed, and blanks and ``NA`` become null. An unreadable number becomes null too; its
+    row names it in ``bad_columns``, and the ``bad_values`` report counts them. Each month in the
+    export replaces the stored one, and only once all files are written; other months stay.
+    Rerunning after a stop is safe.
     """
     output = JobOutput(spark, output_dir)
     text = [name for name, kind in SNAPSHOT_COLUMNS.items() if kind == "string"]
-    bad_values = Observation()
-    bad = [F.count_if(F.col(n).isNotNull() & _number(n).isNull()).alias(n) for n in TEXT_NUMBERS]
+    unreadable = [F.when(F.col(n).isNotNull() & _number(n).isNull(), n) for n in TEXT_NUMBERS]
     typed = (
         read_declared(spark, csv_path, SNAPSHOTS.schema)
         .distinct()
         .withColumns({name: null_if_missing(F.trim(name)) for name in text})
+        .withColumn("bad_columns", F.array_compact(F.array(*unreadable)))
+        .withColumns({name: _number(name) for name in TEXT_NUMBERS})
         # Gathers a month into few files, while adaptive execution splits the large ones.
         .hint("rebalance", PANEL.period)
-        .observe(bad_values, *bad)
-        .withColumns({name: _number(name) for name in TEXT_NUMBERS})
     )
+    table = output.path("snapshots")
     writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(PANEL.period).parquet(output.path("snapshots"))
-    output.report_values("bad_values", **bad_values.get)
+    writer.partitionBy(PANEL.period).parquet(table)
+    counts = [F.count_if(F.array_contains("bad_columns", n)).alias(n) for n in TEXT_NUMBERS]
+    output.report("bad_values", read_months(spark, table, ["bad_columns"]).agg(*counts))
     columns = [PANEL.period, *TEXT_NUMBERS, "nomprov", *PRODUCTS]
-    return summarize_months(read_months(spark, output.path("snapshots"), columns))
+    return summarize_months(read_months(spark, table, columns))
 
 
 def read_months(
