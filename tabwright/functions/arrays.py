@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations_with_replacement
-from operator import add
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +16,15 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def weighted_sum(values: Column, weights: Sequence[float]) -> Column:
-    """The dot product of the leading elements with fixed weights, unrolled for code generation."""
-    return reduce(add, [F.get(values, i) * float(weight) for i, weight in enumerate(weights)])
+def constant(values: np.ndarray) -> Column:
+    """A vector or matrix of finite doubles as a literal array, built in one call to the JVM."""
+    kind = "array<" * values.ndim + "double" + ">" * values.ndim
+    return F.from_json(F.lit(json.dumps(values.tolist())), kind)
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The dot product of two equally long arrays."""
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
 def argmax(values: Column) -> Column:

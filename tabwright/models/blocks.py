@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tabwright.models.base import training_columns
 from tabwright.operators.matrices import Batch, as_batch, pack, tree_reduce, unpack_all
-from tabwright.runtime import core_count, materialize, ship_package
+from tabwright.runtime import core_count, materialize, ship_package, tune_worker
 
 T = TypeVar("T")
 
 VALUES_PER_PARTITION = 16_000_000
-MIN_ROWS_PER_TASK = 256
+MIN_WORK_PER_TASK = 600_000
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -48,18 +48,17 @@ class Blocks:
     """The checkpointed and cached blocks of a training table. Use it as a context manager.
 
     Rows are placed and ordered by ``id``, so the blocks, and with them every fitted model, do not
-    depend on how the input was stored.
+    depend on how the input was stored. ``effort`` says how often a pass touches each value; a
+    small table is spread over only as many tasks as that work is worth.
     """
 
-    def __init__(self, train: DataFrame) -> None:
+    def __init__(self, train: DataFrame, effort: int) -> None:
         spark = train.sparkSession
         ship_package(spark)
         self.rows, self.width = train.agg(F.count("*"), F.max(F.size("features"))).first()
-        self.partitions = max(
-            math.ceil(self.rows * (self.width or 0) / VALUES_PER_PARTITION),
-            min(core_count(spark), self.rows // MIN_ROWS_PER_TASK),
-            1,
-        )
+        values = self.rows * (self.width or 0)
+        worthwhile = min(core_count(spark), math.ceil(values * effort / MIN_WORK_PER_TASK))
+        self.partitions = max(1, worthwhile, math.ceil(values / VALUES_PER_PARTITION))
         placed = training_columns(train).repartition(self.partitions, "id")
         packed = placed.sortWithinPartitions("id").mapInArrow(_pack_batches, "block binary")
         self._frame = materialize(packed).persist()
@@ -74,6 +73,7 @@ class Blocks:
         """The table of the rows that ``rows`` derives from each block."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tune_worker()
             for batch in batches:
                 for block in unpack_all(batch["block"]):
                     yield from rows(block)

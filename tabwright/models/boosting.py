@@ -115,7 +115,7 @@ class _Candidates:
     def right_sums(self, histogram: np.ndarray) -> np.ndarray:
         """For each split, the sum over the rows that it sends right."""
         last_column = np.concatenate([[0], self.offsets[self.feature[1:] + 1]])
-        running = histogram.cumsum(axis=-1, dtype=float)
+        running = histogram.cumsum(axis=-1, dtype=complex)
         right = running.take(last_column, axis=-1)
         right[..., 1:] -= running[..., :-1]
         right[..., 0] = 0
@@ -128,6 +128,10 @@ def _add_margins(block: Batch, rounds: Sequence[_Round]) -> Batch:
     return {**block, "margins": sum(steps, block.get("margins", np.zeros(len(bins), np.float32)))}
 
 
+def _add_histograms(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    return [np.add(a, b, dtype=complex) for a, b in zip(left, right)]
+
+
 @dataclass(frozen=True)
 class GradientBoosting:
     """Newton boosting of squared error, log loss per flag, or log loss over classes.
@@ -160,7 +164,7 @@ class GradientBoosting:
     def fit(self, train: DataFrame, leave_out: Sequence[int] = (NO_FOLD,)) -> BoostedTrees:
         """Fit all variants in ``rounds + depth - 1`` passes. Without rows, every flag scores 0."""
         outputs = 1 if self._link == "binary" else self.target.size
-        with Blocks(train) as blocks:
+        with Blocks(train, effort=len(leave_out) * outputs * self.depth) as blocks:
             if not blocks.rows:
                 start = self._start(np.zeros((len(leave_out), outputs + 1)))
                 rounds = [_Round.roots(i, start.size) for i in range(self.rounds)]
@@ -204,7 +208,7 @@ class GradientBoosting:
                 growing.append(_Round.roots(started, start.size))
             histograms = blocks.aggregate(
                 partial(self._histograms, candidates, start, leave_out, finished[stored:], growing),
-                lambda left, right: list(map(np.add, left, right)),
+                _add_histograms,
             )
             growing = [self._deepen(candidates, *pair) for pair in zip(growing, histograms)]
             if growing[0].leaves.shape[1] == 2**self.depth:
@@ -212,7 +216,10 @@ class GradientBoosting:
         return finished
 
     def _derivatives(self, block: Batch, start: np.ndarray, leave_out: Sequence[int]) -> np.ndarray:
-        """Slope and curvature of the loss, as ``[tree, derivative, row]``."""
+        """Per tree and row, the loss's slope as real and its curvature as imaginary part.
+
+        Pairing them in one number lets a single scatter-add sum both.
+        """
         margins = (block["margins"] + start.reshape(-1, 1)).reshape(*start.shape, -1)
         if self._link == "identity":
             fitted, curvature = margins, np.ones_like(margins)
@@ -223,8 +230,8 @@ class GradientBoosting:
         else:
             fitted = sigmoid(margins)
             curvature = fitted * (1 - fitted)
-        both = np.stack([fitted - self._labels(block).T, curvature], axis=2)
-        return (both * included(block["fold"], leave_out)[:, None, None]).reshape(start.size, 2, -1)
+        both = (fitted - self._labels(block).T + 1j * curvature).astype(np.complex64)
+        return (both * included(block["fold"], leave_out)[:, None]).reshape(start.size, -1)
 
     def _histograms(
         self,
@@ -235,51 +242,52 @@ class GradientBoosting:
         growing: Sequence[_Round],
         block: Batch,
     ) -> list[np.ndarray]:
-        """Per growing round, a block's sums as ``[tree, derivative, node, column]``."""
+        """Per growing round, a block's summed derivatives as ``[tree, node, column]``."""
         bins, width = block["features"], len(candidates.cut)
         derivatives = self._derivatives(_add_margins(block, recent), start, leave_out)
-        columns = np.column_stack([np.zeros(len(bins), int), candidates.offsets[:-1] + bins])
         occupied = np.column_stack([np.ones(len(bins), bool), bins > 0])
-        all_rows, all_columns = np.nonzero(occupied)[0], columns[occupied]
-        histograms = []
+        columns = np.column_stack([np.zeros(len(bins), int), candidates.offsets[:-1] + bins])
+        columns, per_row = columns[occupied], occupied.sum(axis=1)
+        histograms, positions = [], []
         for trees in growing:
-            rows, cells, nodes = all_rows, all_columns, trees.leaves.shape[1]
-            if self.row_share < 1:
-                drawn = hashed_uniform(block["id"], trees.number, self.seed) < self.row_share
-                kept = drawn.take(rows)
-                rows, cells = rows[kept], cells[kept]
-            sums = np.empty((start.size, 2, nodes * width), np.float32)
-            for i, node in enumerate(_descend(bins, trees.feature, trees.cut)):
-                slots = ((node - i * nodes) * width).take(rows) + cells
-                for j, derivative in enumerate(derivatives[i]):
-                    sums[i, j] = np.bincount(slots, derivative.take(rows), nodes * width)
-            histograms.append(sums.reshape(start.size, 2, nodes, width))
-        return histograms
+            # Rows that the round did not draw go to a spare node at the end.
+            drawn = hashed_uniform(block["id"], trees.number, self.seed) < self.row_share
+            nodes = np.where(drawn, _descend(bins, trees.feature, trees.cut), trees.leaves.size)
+            histograms.append(np.zeros((trees.leaves.size + 1) * width, np.complex64))
+            positions.append(nodes * width)
+        for tree, derivative in enumerate(derivatives):
+            amounts = derivative.repeat(per_row)
+            for histogram, position in zip(histograms, positions):
+                np.add.at(histogram, position[tree].repeat(per_row) + columns, amounts)
+        return [histogram[:-width].reshape(start.size, -1, width) for histogram in histograms]
 
     def _deepen(self, candidates: _Candidates, trees: _Round, histogram: np.ndarray) -> _Round:
         """Give every leaf of a round's trees its best split."""
-        total = histogram[..., :1].astype(float)
-        right = candidates.right_sums(histogram)
-        left = total - right
 
         def merit(sums: np.ndarray) -> np.ndarray:
-            return sums[:, 0] ** 2 / (sums[:, 1] + self.l2)
+            return sums.real**2 / (sums.imag + self.l2)
 
+        tree, node = np.nonzero(histogram[..., 0].imag >= 2 * self.min_child_weight)
+        total, right = histogram[tree, node, :1], candidates.right_sums(histogram[tree, node])
+        left = total - right
         features = len(candidates.offsets) - 1
-        random = np.random.default_rng([self.seed, trees.number])
-        places = random.random((len(histogram), 1, features)).argsort()
-        allowed = (places < max(1, round(self.column_share * features)))[..., candidates.feature]
-        allowed = allowed & (np.minimum(left[:, 1], right[:, 1]) >= self.min_child_weight)
-        gains = np.where(allowed, merit(left) + merit(right) - merit(total), 0)
-        gains[..., 0] = max(self.min_gain, _MIN_GAIN)
-        best = gains.argmax(axis=-1)
-        chosen = [np.take_along_axis(side, best[:, None, :, None], -1) for side in (left, right)]
-        children = np.concatenate(chosen, axis=-1).reshape(len(best), 2, -1)
+        places = np.random.default_rng([self.seed, trees.number]).random((len(histogram), features))
+        drawn = places.argsort() < max(1, round(self.column_share * features))
+        allowed = drawn[:, candidates.feature][tree]
+        allowed &= np.minimum(left.imag, right.imag) >= self.min_child_weight
+        gains = (merit(left) + merit(right) - merit(left[:, :1])) * allowed
+        gains[:, 0] = max(self.min_gain, _MIN_GAIN)
+
+        best = np.zeros(histogram.shape[:2], int)
+        sent_right = np.zeros(best.shape, complex)
+        best[tree, node] = gains.argmax(axis=1)
+        sent_right[tree, node] = right[np.arange(len(tree)), best[tree, node]]
+        children = np.dstack([histogram[..., 0] - sent_right, sent_right]).reshape(len(best), -1)
         return _Round(
             trees.number,
             np.hstack([trees.feature, candidates.feature[best]]),
             np.hstack([trees.cut, candidates.cut[best]]),
-            (-self.rate * children[:, 0] / (children[:, 1] + self.l2)).astype(np.float32),
+            (-self.rate * children.real / (children.imag + self.l2)).astype(np.float32),
         )
 
     def _model(

@@ -39,7 +39,7 @@ from tabwright.models.splitting import (
 )
 from tabwright.operators.matrices import Batch, as_batch, pack, tree_reduce, unpack_all
 from tabwright.operators.tables import union_all
-from tabwright.runtime import core_count, materialize, spread
+from tabwright.runtime import core_count, materialize, spread, tune_worker
 
 MAX_TRUNK_NODES = 4_000_000
 MAX_GROVE_SAMPLES = 2_000_000
@@ -298,7 +298,7 @@ class RandomForest:
     def fit(self, train: DataFrame, leave_out: Sequence[int] = (NO_FOLD,)) -> ForestModel:
         """Grow the trees of all variants together, in batches whose trunk is safe to broadcast."""
         bagging = _Bagging(tuple(leave_out), self.trees, self.seed)
-        with Blocks(train) as blocks:
+        with Blocks(train, effort=len(leave_out) * self.trees) as blocks:
             if not blocks.rows:
                 raise ValueError("a forest needs at least one training row")
             cuts = bin_features(blocks, self.bins)
@@ -370,5 +370,6 @@ def _assign(
 
 
 def _grow_partition(splitter: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    tune_worker()
     if parcels := list(batches):
         yield from _grow_grove(splitter, pa.Table.from_batches(parcels)).to_batches()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import integers
-from tabwright.functions.arrays import trailing, weighted_sum
+from tabwright.functions.arrays import array_sum, constant, dot, trailing
 
 EMPTY_HISTORY_GUESS = "1"
 
@@ -53,7 +53,7 @@ def _r2(values: Column, smoother: np.ndarray) -> Column:
     points = smoother.shape[1]
 
     def squared_length(matrix: np.ndarray) -> Column:
-        return sum(F.pow(weighted_sum(values, row), 2) for row in matrix)
+        return array_sum(F.transform(constant(matrix), lambda row: dot(values, row) ** 2))
 
     residual = squared_length(np.eye(points) - smoother[:points])
     return 1 - F.try_divide(residual, squared_length(np.eye(points) - 1 / points))
@@ -75,9 +75,7 @@ def _geometric(window: Column, rules: ForecastRules) -> Column:
     """A line through the logarithms; null unless all terms have the same strict sign."""
     sign = integers.sign(F.get(window, 0))
     weights = ridge_smoother(rules.first_x, rules.window, 1, rules.penalty)[-1]
-    exponent = sum(
-        integers.log2_magnitude(F.get(window, i)) * float(w) for i, w in enumerate(weights)
-    )
+    exponent = dot(F.transform(window, integers.log2_magnitude), constant(weights))
     estimate = sign * F.pow(2.0, exponent)
     one_sign = F.forall(window, lambda term: integers.sign(term) * sign == 1)
     return F.when(one_sign, _answer("geometric", _whole(estimate, rules), estimate))
@@ -87,7 +85,7 @@ def _difference(last: Column, offsets: Column, rules: ForecastRules) -> Column:
     """The last term plus the continuation of a line through the adjacent differences."""
     differencing = np.diff(np.eye(rules.window), axis=0)
     weights = ridge_smoother(0, rules.window - 1, 1, rules.penalty)[-1]
-    step = weighted_sum(offsets, weights @ differencing[:: 1 if rules.chronological else -1])
+    step = dot(offsets, constant(weights @ differencing[:: 1 if rules.chronological else -1]))
     prediction = integers.add_long(last, _whole(step, rules))
     return _answer("difference", prediction, last.cast("double") + step)
 
@@ -120,7 +118,7 @@ def forecast_next(df: DataFrame, history: str, rules: ForecastRules, output: str
         .withColumn("_r2", r2)
     )
 
-    trend = last.cast("double") + weighted_sum(offsets, smoother[-1])
+    trend = last.cast("double") + dot(offsets, constant(smoother[-1]))
     on_trend = F.when(flat, last).otherwise(_whole(trend, rules).cast("string"))
     by_mode = _answer("mode", F.col("mode_term"))
     if rules.fallback == "geometric":

@@ -4,24 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from tabwright.runtime import materialize
 
+BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 2_000
-_FIELD_OVERHEAD_BYTES = 24
-
-
-def _field_bytes(field: StructField) -> Column:
-    value, kind = F.col(field.name), field.dataType
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value) * 8
-    else:
-        content = F.octet_length(value.cast("string"))
-    return F.coalesce(content, F.lit(0)) + _FIELD_OVERHEAD_BYTES
 
 
 def lookup_join(
@@ -29,20 +19,22 @@ def lookup_join(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach to each row of ``df`` the row of ``table`` with the same keys; null matches null.
 
-    ``table`` has at most one row per key, and ``how`` is ``left`` or ``inner``. It is computed
-    once and measured. Within ``broadcast_bytes`` it is broadcast; beyond, see ``skewed_join``.
+    ``table`` has at most one row per key, and ``how`` is ``left`` or ``inner``. It is broadcast
+    only if it proves to be within ``broadcast_rows`` and ``BROADCAST_BYTES``. A larger one is
+    stored and goes through ``skewed_join``.
     """
-    table = materialize(table)
-    (size,) = table.agg(F.sum(sum(map(_field_bytes, table.schema.fields)))).first()
     key = F.struct(F.lit(True).alias("_any"), *on)
     left, right = df.withColumn("_key", key), table.withColumn("_key", key).drop(*on)
-    if (size or 0) <= broadcast_bytes:
-        return left.join(F.broadcast(right), "_key", how).drop("_key")
-    return skewed_join(left, right, "_key", frequent_keys(left, "_key"), how).drop("_key")
+    probe = right.limit(broadcast_rows + 1).toArrow()
+    if probe.num_rows <= broadcast_rows and probe.nbytes <= BROADCAST_BYTES:
+        whole = df.sparkSession.createDataFrame(probe, right.schema)
+        return left.join(F.broadcast(whole), "_key", how).drop("_key")
+    joined = skewed_join(left, materialize(right), "_key", frequent_keys(left, "_key"), how)
+    return joined.drop("_key")
 
 
 def frequent_keys(df: DataFrame, key: str, count: int = HOT_KEYS) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.vectors import to_numpy
-from tabwright.runtime import core_count, ship_package
+from tabwright.runtime import core_count, ship_package, tune_worker
 
 T = TypeVar("T")
 Batch = dict[str, np.ndarray]
@@ -55,6 +55,7 @@ def tree_reduce(
     ship_package(df.sparkSession)
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tune_worker()
         values = (value for batch in batches if batch.num_rows for value in summaries(batch))
         if (first := next(values, None)) is not None:
             total = pack(reduce(combine, values, first))

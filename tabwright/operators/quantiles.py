@@ -9,17 +9,39 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.ordering import running_total
 
+MAX_VALUES_PER_TASK = 100_000
+
 
 def exact_quantiles(
-    df: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str] = ()
+    df: DataFrame,
+    value: str,
+    levels: Mapping[str, float],
+    by: Sequence[str] = (),
+    max_values: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """One column per named level, interpolated at position ``q * (n - 1)``; nulls are ignored.
 
-    Spark's ``percentile`` keeps all distinct values of a group in one task's memory. This counts
-    them instead and finds the wanted positions in a range-partitioned running total. With ``by``,
-    a group without values gives no row.
+    Spark's ``percentile`` keeps all distinct values of a group in one task's memory, so it is
+    used only if a sketch finds no group with more than ``max_values`` of them. Otherwise the
+    wanted positions are looked up in a range-partitioned running count. With ``by``, a group
+    without values gives no row.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_n"))
+    known = df.where(F.col(value).isNotNull())
+    variety = known.groupBy(*by).agg(F.approx_count_distinct(value, 0.15).alias("_values"))
+    if not variety.where(F.col("_values") > max_values).isEmpty():
+        return _ranked_quantiles(known, value, levels, by)
+    found = known.groupBy(*by).agg(F.percentile(value, list(levels.values())).alias("_q"))
+    return found.select(*by, *_by_name(levels))
+
+
+def _by_name(levels: Mapping[str, float]) -> list[Column]:
+    return [F.get("_q", i).alias(name) for i, name in enumerate(levels)]
+
+
+def _ranked_quantiles(
+    known: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    counts = known.groupBy(*by, value).agg(F.count("*").alias("_n"))
     ranked = running_total(counts, [value], F.col("_n"), by)
 
     def value_at(position: Column) -> Column:
@@ -48,5 +70,5 @@ def approximate_quantiles(
     return (
         df.groupBy(*by)
         .agg(F.count(value).alias("known"), sketch.alias("_q"))
-        .select(*by, "known", *[F.get("_q", i).alias(name) for i, name in enumerate(levels)])
+        .select(*by, "known", *_by_name(levels))
     )

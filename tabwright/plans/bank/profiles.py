@@ -51,6 +51,13 @@ def value_counts(spark: SparkSession, input_dir: str, month: date = LATEST_MONTH
     return counts.toDF("field_name", "field_value", "customers")
 
 
+def numeric_summary(spark: SparkSession, input_dir: str, month: date = LATEST_MONTH) -> DataFrame:
+    """Age, seniority and income in ``month`` before cleaning, where sentinels and gaps show."""
+    columns = ["age", "seniority", "income"]
+    customers = materialize(parse_profiles(_month(spark, input_dir, month), columns))
+    return profile.describe_numbers(customers, columns)
+
+
 def approximate_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The approximate number of different values of each customer column in each month."""
     columns = [name for name in CUSTOMER_COLUMNS if name != "fecha_dato"]

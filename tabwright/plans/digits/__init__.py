@@ -1 +1,32 @@
 """Which digit does each handwritten image show?"""
+
+from tabwright.plans.digits.features import minmax_scaled, pca_projection, retained_variance
+from tabwright.plans.digits.labelling import (
+    label_by_deep_network,
+    label_by_neighbors,
+    label_by_network,
+    label_by_pca_boosting,
+    label_by_pca_neighbors,
+    label_by_pca_svm,
+    neighbor_grid_search,
+    network_sweep,
+)
+from tabwright.plans.digits.load import load_images
+from tabwright.plans.digits.search import approximate_neighbors, nearest_neighbors
+
+__all__ = [
+    "approximate_neighbors",
+    "label_by_deep_network",
+    "label_by_neighbors",
+    "label_by_network",
+    "label_by_pca_boosting",
+    "label_by_pca_neighbors",
+    "label_by_pca_svm",
+    "load_images",
+    "minmax_scaled",
+    "nearest_neighbors",
+    "neighbor_grid_search",
+    "network_sweep",
+    "pca_projection",
+    "retained_variance",
+]

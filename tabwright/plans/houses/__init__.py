@@ -1 +1,33 @@
 """What will a house sell for?"""
+
+from tabwright.plans.houses.evaluation import (
+    forest_importances,
+    model_comparison,
+    ridge_cross_validation,
+)
+from tabwright.plans.houses.features import deskewed_numbers, feature_matrix, standard_scaled
+from tabwright.plans.houses.pricing import (
+    blended_prices,
+    deskewed_lasso_prices,
+    ransac_fit,
+    ridge_prices,
+    stacked_prices,
+)
+from tabwright.plans.houses.profiles import correlations, csv_profile, numeric_summary
+
+__all__ = [
+    "blended_prices",
+    "correlations",
+    "csv_profile",
+    "deskewed_lasso_prices",
+    "deskewed_numbers",
+    "feature_matrix",
+    "forest_importances",
+    "model_comparison",
+    "numeric_summary",
+    "ransac_fit",
+    "ridge_cross_validation",
+    "ridge_prices",
+    "stacked_prices",
+    "standard_scaled",
+]

@@ -1 +1,31 @@
 """Which passengers survive?"""
+
+from tabwright.plans.passengers.features import (
+    family_and_deck,
+    missing_values,
+    name_svd,
+    name_tfidf,
+    passenger_features,
+    polynomial_features,
+)
+from tabwright.plans.passengers.survival import (
+    forest_importances,
+    kernel_svm_survival,
+    model_comparison,
+    svm_grid_search,
+    text_svm_survival,
+)
+
+__all__ = [
+    "family_and_deck",
+    "forest_importances",
+    "kernel_svm_survival",
+    "missing_values",
+    "model_comparison",
+    "name_svd",
+    "name_tfidf",
+    "passenger_features",
+    "polynomial_features",
+    "svm_grid_search",
+    "text_svm_survival",
+]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.arrays import without_last
+from tabwright.functions.integers import log2_magnitude
 from tabwright.operators.forecast import ForecastRules, forecast_next, with_mode
-from tabwright.operators.profile import describe_numbers
+from tabwright.operators.profile import describe_numbers, histogram
 from tabwright.plans.sequences.load import SEQUENCES, screened_sequences, valid_sequences
 from tabwright.runtime import materialize
 from tabwright.sources.output import JobOutput
@@ -89,3 +91,11 @@ def backtest_distributions(spark: SparkSession, input_dir: str) -> DataFrame:
     summary = describe_numbers(materialize(measures), measures.columns, TAIL_LEVELS)
     named = summary.withColumnsRenamed({"column_name": "measure", "non_null": "sequences"})
     return named.select("measure", "sequences", "minimum", "q01", "q50", "mean", "q99", "maximum")
+
+
+def last_term_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
+    """The non-zero last terms by magnitude, in bins whose edges are powers of ten."""
+    sequences = valid_sequences(SEQUENCES.read(spark, input_dir))
+    exponent = log2_magnitude(F.element_at("numbers", -1)) * math.log10(2)
+    counts = histogram(materialize(sequences.select(exponent.alias("log10"))), "log10", bins)
+    return counts.toDF("bin_no", "lower_log10", "upper_log10", "sequences")

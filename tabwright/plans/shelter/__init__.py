@@ -1 +1,36 @@
 """How will an animal leave the shelter?"""
+
+from tabwright.plans.shelter.evaluation import model_comparison, prediction_metrics
+from tabwright.plans.shelter.features import (
+    animal_features,
+    column_profile,
+    keyword_counts,
+    outcome_crosstabs,
+    stratified_split,
+    token_counts,
+)
+from tabwright.plans.shelter.load import load_animals
+from tabwright.plans.shelter.outcomes import (
+    boosted_outcomes,
+    forest_outcomes,
+    logistic_outcomes,
+    neighbor_outcomes,
+    stacked_outcomes,
+)
+
+__all__ = [
+    "animal_features",
+    "boosted_outcomes",
+    "column_profile",
+    "forest_outcomes",
+    "keyword_counts",
+    "load_animals",
+    "logistic_outcomes",
+    "model_comparison",
+    "neighbor_outcomes",
+    "outcome_crosstabs",
+    "prediction_metrics",
+    "stacked_outcomes",
+    "stratified_split",
+    "token_counts",
+]

@@ -3,3 +3,13 @@
 Each call works through the files that are there and then returns, so it can run on a schedule.
 Calling it again with the same output folder continues where the last call ended or was stopped.
 """
+
+from tabwright.streaming.additions import track_additions
+from tabwright.streaming.holdings import track_latest_holdings
+from tabwright.streaming.pricing import price_arrivals
+
+__all__ = [
+    "price_arrivals",
+    "track_additions",
+    "track_latest_holdings",
+]
