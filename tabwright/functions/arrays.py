@@ -16,6 +16,11 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def element_sums(column: str, size: int) -> Column:
+    """Aggregate: the element-wise sum of arrays with ``size`` elements."""
+    return F.array(*[F.sum(F.col(column)[i]) for i in range(size)])
+
+
 def constant(values: np.ndarray) -> Column:
     """A vector or matrix of finite doubles as a literal array, built in one call to the JVM."""
     kind = "array<" * values.ndim + "double" + ">" * values.ndim

@@ -57,17 +57,17 @@ def blend_probabilities(
         scored = classifier.fit(train, variants).predict(own)
         return materialize(scored.drop("features", "left_out"))
 
-    def judge(scored: DataFrame) -> Blend:
+    def measure(scored: DataFrame) -> Blend:
         held_out = scored.where(F.col("fold").isNotNull())
         measures = sorted(classification_metrics(held_out, ["fold"]).collect())
         return Blend([m.log_loss for m in measures], [m.accuracy for m in measures], scored)
 
     variants = folds_and_full(folds)
     if max_loss is None and min_accuracy is None:
-        return judge(score(variants))
-    first = judge(score(variants[:1]))
+        return measure(score(variants))
+    first = measure(score(variants[:1]))
     too_lossy = max_loss is not None and first.mean_loss > max_loss
     too_inaccurate = min_accuracy is not None and first.mean_accuracy < min_accuracy
     if too_lossy or too_inaccurate:
         return Blend(first.losses, first.accuracies, None)
-    return judge(union_all([first.predictions, score(variants[1:])]))
+    return measure(union_all([first.predictions, score(variants[1:])]))

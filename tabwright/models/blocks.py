@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import islice
 from operator import add
 from typing import TypeVar
 
@@ -20,6 +21,7 @@ T = TypeVar("T")
 
 VALUES_PER_PARTITION = 16_000_000
 MIN_WORK_PER_TASK = 600_000
+MIN_BLOCK_BYTES = 4 << 20
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -40,7 +42,10 @@ def _block_row(block: Batch) -> pa.RecordBatch:
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in map(as_batch, batches):
+    """Turn Arrow batches into blocks; those of narrow tables are joined into fewer, longer ones."""
+    for first in batches:
+        parts = [first, *islice(batches, MIN_BLOCK_BYTES // first.nbytes)]
+        block = as_batch(pa.concat_batches(parts))
         yield _block_row({**block, "features": block["features"].astype(np.float32)})
 
 

@@ -7,7 +7,9 @@ key, so a node gets the same split whichever task handles it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +17,12 @@ import numpy as np
 from tabwright.models.base import Target
 from tabwright.models.blocks import hashed_uniform
 
-MAX_DEPTH = 30
+MAX_DEPTH = 24
 LEAF = -1
 TREE_SHIFT = 32
 _PATH_MASK = (1 << TREE_SHIFT) - 1
 _MIN_GAIN = 1e-12
+_CELLS_PER_PORTION = 200_000
 
 
 class Samples(NamedTuple):
@@ -72,7 +75,8 @@ class Router:
         found = np.minimum(np.searchsorted(self.keys, starts), len(self.keys) - 1)
         if not (exists := self.keys[found] == starts).all():
             samples = samples.where(exists[samples.node])
-        node, cells, row_starts = found.take(samples.node), bins.ravel(), samples.row * bins.shape[1]
+        node, cells = found.take(samples.node), bins.ravel()
+        row_starts = samples.row * bins.shape[1]
         moving = np.flatnonzero(self.feature.take(node) != LEAF)
         while len(moving):
             here = node.take(moving)
@@ -112,9 +116,24 @@ class Splitter:
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """Which nodes are shallow, heavy and mixed enough to be worth a tally."""
-        room = ((nodes["key"] & _PATH_MASK) < 2**self.depth) & (nodes["weight"] >= 2 * self.min_leaf)
+        shallow = (nodes["key"] & _PATH_MASK) < 2**self.depth
+        room = shallow & (nodes["weight"] >= 2 * self.min_leaf)
         return room & (nodes["value"].max(axis=1) < 1) if self.target.kind == "classes" else room
 
+    def portions(self, samples: Samples) -> Iterator[tuple[np.ndarray, Samples]]:
+        """A few nodes at a time, so that arrays stay in the CPU cache, with their samples.
+
+        Each portion's samples are renumbered to positions among its nodes.
+        """
+        samples = samples.where(samples.node.argsort(kind="stable"))
+        starts = np.flatnonzero(np.diff(samples.node, prepend=-1, append=-1))
+        portion = starts[:-1] * self.subsets.shape[1] // _CELLS_PER_PORTION
+        for begin, end in pairwise(np.flatnonzero(np.diff(portion, prepend=-1, append=-1))):
+            edges = starts[begin : end + 1]
+            part = samples.where(slice(edges[0], edges[-1]))
+            numbers = np.repeat(np.arange(end - begin), np.diff(edges))
+            yield samples.node[edges[:-1]], part._replace(node=numbers)
+
     def _candidates(self, keys: np.ndarray) -> np.ndarray:
         return self.subsets[(hashed_uniform(keys, 0, self.seed) * len(self.subsets)).astype(int)]
 

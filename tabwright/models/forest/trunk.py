@@ -1,0 +1,138 @@
+"""The map side of forest jobs: drawing samples and routing them through the upper nodes."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.models.blocks import hashed_uniform
+from tabwright.models.forest.splitting import Router, Samples, compact, root_keys, sorted_nodes
+from tabwright.operators.matrices import Batch, pack
+
+UNASSIGNED = -1
+PARCELS = "grove int, parcel binary"
+
+_SAMPLES_PER_STEP = 1_000_000
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+
+# Gives, for a block and some trees, the weight of each row in each tree.
+Weights = Callable[[Batch, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Bagging:
+    """Which rows each tree learns from and scores. Trees are numbered variant by variant."""
+
+    leave_out: tuple[int, ...]
+    trees: int
+    seed: int
+
+    def _folds(self, trees: np.ndarray) -> np.ndarray:
+        return np.array(self.leave_out)[trees // self.trees, None]
+
+    def draws(self, block: Batch, trees: np.ndarray) -> np.ndarray:
+        """How often each tree draws each row: a Poisson bootstrap, which needs no coordination."""
+        luck = hashed_uniform(block["id"], trees[:, None], self.seed)
+        counts = np.searchsorted(_POISSON_CDF, luck).astype(np.uint8)
+        return counts * (block["fold"] != self._folds(trees))
+
+    def voters(self, block: Batch, trees: np.ndarray) -> np.ndarray:
+        """All trees of the variant that a row asks for."""
+        return block["left_out"] == self._folds(trees)
+
+    def unseeing_voters(self, block: Batch, trees: np.ndarray) -> np.ndarray:
+        """Those of the ``voters`` that never drew the row."""
+        wanted = self.voters(block, trees)
+        used = wanted.any(axis=1)
+        wanted[used] &= hashed_uniform(block["id"], trees[used, None], self.seed) <= _POISSON_CDF[0]
+        return wanted
+
+
+@dataclass(frozen=True)
+class Parcel:
+    """Samples on their way to a grove. A row travels once per parcel, not once per tree.
+
+    The samples are ordered by node; ``counts`` says how many belong to each of ``keys``.
+    """
+
+    bins: np.ndarray
+    payload: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
+
+    def samples(self, keys: np.ndarray, first_row: int = 0) -> Samples:
+        """The samples, with their nodes as positions in the sorted ``keys``."""
+        node = np.repeat(np.searchsorted(keys, self.keys), self.counts)
+        return Samples(self.row.astype(int) + first_row, node, self.weight)
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """The upper ``nodes`` of some ``trees``. Each unfinished node is assigned to a ``group``."""
+
+    trees: np.ndarray
+    nodes: np.ndarray
+    group: np.ndarray
+
+    @classmethod
+    def of(
+        cls, trees: np.ndarray, parts: list[np.ndarray], keys: np.ndarray, groups: np.ndarray
+    ) -> Trunk:
+        """Join node records, assigning the nodes ``keys`` to ``groups``."""
+        nodes = sorted_nodes(parts)
+        group = np.full(len(nodes), UNASSIGNED)
+        group[np.searchsorted(nodes["key"], keys)] = groups
+        return cls(trees, nodes, group)
+
+    @property
+    def groups(self) -> int:
+        """The number of groups."""
+        return int(self.group.max()) + 1
+
+    @cached_property
+    def router(self) -> Router:
+        """Routes rows through ``nodes``."""
+        return Router(self.nodes)
+
+    def arrivals(self, block: Batch, weights: Weights) -> Iterator[Samples]:
+        """A block's samples at the last trunk node that they reach, a few trees at a time."""
+        step = max(1, _SAMPLES_PER_STEP // len(block["features"]))
+        for trees in np.split(self.trees, range(step, len(self.trees), step)):
+            weight = weights(block, trees)
+            tree, row = np.nonzero(weight)
+            samples = Samples(row, tree, weight[tree, row])
+            yield self.router.descend(block["features"], root_keys(trees), samples)
+
+    def parcels(self, payload: str, weights: Weights, block: Batch) -> Iterator[pa.RecordBatch]:
+        """A block's unfinished samples as ``PARCELS`` rows, each group being a grove."""
+        for samples in self.arrivals(block, weights):
+            unfinished = np.flatnonzero(self.group.take(samples.node) != UNASSIGNED)
+            samples = samples.where(unfinished[samples.node[unfinished].argsort(kind="stable")])
+            groves = self.group.take(samples.node).astype(np.int32)
+            for begin, end in pairwise(np.flatnonzero(np.diff(groves, prepend=-1, append=-1))):
+                part = samples.where(slice(begin, end))
+                rows, row = compact(part.row, len(block["features"]))
+                firsts = np.flatnonzero(np.diff(part.node, prepend=-1))
+                parcel = Parcel(
+                    block["features"][rows],
+                    block[payload][rows],
+                    self.router.keys[part.node[firsts]],
+                    np.diff(firsts, append=len(row)),
+                    row.astype(np.min_scalar_type(len(rows))),
+                    part.weight,
+                )
+                yield pa.record_batch({"grove": groves[[begin]], "parcel": [pack(parcel)]})
+
+    def one_partition_per_grove(self, df: DataFrame) -> DataFrame:
+        """Spark would merge small partitions, but the cost of a grove is not in its bytes."""
+        return df.repartitionById(max(self.groups, 1), F.col("grove"))

@@ -80,7 +80,7 @@ def cross_validate(
 def fit_settings(
     settings: Sequence[Learner], train: DataFrame, leave_out: Sequence[int]
 ) -> list[Model]:
-    """Fit settings of one learner: in shared passes if it has ``fit_together``, else side by side."""
+    """Fit settings of one learner side by side, or in shared passes if it has ``fit_together``."""
     if hasattr(settings[0], "fit_together"):
         return settings[0].fit_together(settings, train, leave_out)
     return in_parallel(train.sparkSession, lambda learner: learner.fit(train, leave_out), settings)

@@ -25,10 +25,12 @@ def replace_negatives_with_max(df: DataFrame, column: str, by: Sequence[str] = (
 def fill_with_median(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Replace nulls by the group's exact median. All columns share one pass and become doubles."""
     medians = group_medians(melt(df, columns, "double", by), "value", [*by, "column_name"])
-    entries = F.collect_list(F.struct("column_name", "median"))
-    per_group = medians.groupBy(*by).agg(F.map_from_entries(entries).alias("_medians"))
-    filled = {name: F.coalesce(name, F.col("_medians")[name]) for name in columns}
-    return lookup_join(df, per_group, by).withColumns(filled).drop("_medians")
+    fills = {name: f"_median_{name}" for name in columns}
+    per_group = medians.groupBy(*by).agg(
+        *[F.max(F.when(F.col("column_name") == n, F.col("median"))).alias(fills[n]) for n in fills]
+    )
+    filled = {name: F.coalesce(name, fill) for name, fill in fills.items()}
+    return lookup_join(df, per_group, by).withColumns(filled).drop(*fills.values())
 
 
 def fill_with_mode(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tabwright.runtime import materialize
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 2_000
+INLINE_ROWS = 4
 
 
 def lookup_join(
@@ -23,20 +25,32 @@ def lookup_join(
 ) -> DataFrame:
     """Attach to each row of ``df`` the row of ``table`` with the same keys; null matches null.
 
-    ``table`` has at most one row per key, and ``how`` is ``left`` or ``inner``. It is broadcast
-    only if it proves to be within ``broadcast_rows`` and ``BROADCAST_BYTES``. A larger one is
-    stored and goes through ``skewed_join``.
+    ``table`` has at most one row per key, and ``how`` is ``left`` or ``inner``. Its size decides
+    the method. A handful of rows become constants. Within ``broadcast_rows`` and
+    ``BROADCAST_BYTES`` it is broadcast. A larger one is stored and goes through ``skewed_join``.
     """
     key = F.struct(F.lit(True).alias("_any"), *on)
     left, right = df.withColumn("_key", key), table.withColumn("_key", key).drop(*on)
     probe = right.limit(broadcast_rows + 1).toArrow()
-    if probe.num_rows <= broadcast_rows and probe.nbytes <= BROADCAST_BYTES:
+    if probe.num_rows > broadcast_rows or probe.nbytes > BROADCAST_BYTES:
+        joined = skewed_join(left, materialize(right), "_key", frequent_keys(left, "_key"), how)
+    elif 0 < probe.num_rows <= INLINE_ROWS:
+        rows = [_literal(row, right.schema) for row in probe.to_pylist()]
+        match = F.coalesce(*[F.when(row["_key"] == key, row) for row in rows])
+        joined = df.withColumns({name: match[name] for name in right.columns})
+        joined = joined.where(F.col("_key").isNotNull()) if how == "inner" else joined
+    else:
         whole = df.sparkSession.createDataFrame(probe, right.schema)
-        return left.join(F.broadcast(whole), "_key", how).drop("_key")
-    joined = skewed_join(left, materialize(right), "_key", frequent_keys(left, "_key"), how)
+        joined = left.join(F.broadcast(whole), "_key", how)
     return joined.drop("_key")
 
 
+def _literal(value: object, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in kind])
+    return F.lit(value).cast(kind)
+
+
 def frequent_keys(df: DataFrame, key: str, count: int = HOT_KEYS) -> DataFrame:
     """The ``count`` most frequent keys. Any other key holds under ``1 / count`` of the rows."""
     ranked = df.groupBy(key).count().orderBy(F.desc("count"), key)

@@ -115,20 +115,22 @@ class Moments:
     cancellation that raw sums of squares suffer from.
     """
 
-    count: int
+    count: float
     mean: np.ndarray
     scatter: np.ndarray
 
     @classmethod
-    def of(cls, vectors: np.ndarray) -> Moments:
-        """The moments of the rows of a matrix, which may be empty."""
-        mean = vectors.sum(axis=0) / max(len(vectors), 1)
+    def of(cls, vectors: np.ndarray, weights: np.ndarray | None = None) -> Moments:
+        """The moments of the optionally weighted rows of a matrix, which may be empty."""
+        weights = np.ones(len(vectors)) if weights is None else weights
+        mean = weights @ vectors / (weights.sum() or 1)
         centred = vectors - mean
-        return cls(len(vectors), mean, centred.T @ centred)
+        centred *= np.sqrt(weights)[:, None]
+        return cls(weights.sum(), mean, centred.T @ centred)
 
     def __add__(self, other: Moments) -> Moments:
         count = self.count + other.count
-        shift, share = other.mean - self.mean, other.count / max(count, 1)
+        shift, share = other.mean - self.mean, other.count / (count or 1)
         between = np.outer(shift, shift) * (self.count * share)
         return Moments(count, self.mean + shift * share, self.scatter + other.scatter + between)
 

@@ -32,17 +32,17 @@ def _hit_measures(hit: Column) -> list[Column]:
 
 def accuracy(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``rows``, ``correct`` and ``accuracy`` of any class scores."""
-    judged = df.select(*by, (predicted_class() == F.col("label")).alias("hit"))
-    return judged.groupBy(*by).agg(*_hit_measures(F.col("hit")))
+    marked = df.select(*by, (predicted_class() == F.col("label")).alias("hit"))
+    return marked.groupBy(*by).agg(*_hit_measures(F.col("hit")))
 
 
 def classification_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``rows``, ``correct``, ``accuracy`` and ``log_loss`` of class probabilities."""
     chance = F.greatest(F.get("prediction", F.col("label").cast("int")), F.lit(PROBABILITY_FLOOR))
-    judged = df.select(
+    marked = df.select(
         *by, (predicted_class() == F.col("label")).alias("hit"), (-F.log(chance)).alias("loss")
     )
-    return judged.groupBy(*by).agg(*_hit_measures(F.col("hit")), F.avg("loss").alias("log_loss"))
+    return marked.groupBy(*by).agg(*_hit_measures(F.col("hit")), F.avg("loss").alias("log_loss"))
 
 
 def regression_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

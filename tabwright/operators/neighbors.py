@@ -181,7 +181,8 @@ class NeighborIndex:
 
     def _result_schema(self, queries: DataFrame, keys: Sequence[str]) -> StructType:
         carried = self.corpus.drop("features", "_cell").schema.fields
-        return StructType([*queries.select(*keys).schema.fields, *carried]).add("distance", "double")
+        identifying = queries.select(*keys).schema.fields
+        return StructType([*identifying, *carried]).add("distance", "double")
 
     def _probe(self, probes: DataFrame, keys: Sequence[str], decimals: int | None) -> DataFrame:
         """Search, for each probe, the one cell that it names."""
@@ -193,7 +194,8 @@ class NeighborIndex:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
         # One row per cell at most, and the number of cells is bounded by MAX_PIVOT_VALUES.
-        tiling = F.broadcast(pieces(self.corpus, "_shards").join(pieces(probes, "_chunks"), "_cell"))
+        shards, chunks = pieces(self.corpus, "_shards"), pieces(probes, "_chunks")
+        tiling = F.broadcast(shards.join(chunks, "_cell"))
         left = probes.join(tiling, "_cell").withColumns(
             {"_chunk": F.pmod(F.xxhash64(*keys), "_chunks"), "_shard": every("_shards")}
         )

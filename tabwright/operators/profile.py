@@ -21,7 +21,9 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: its ``data_type``, the table's ``row_count`` and the ``non_null`` values."""
-    columns = ", ".join(f"struct('{name}', '{kind}', count(*), count(`{name}`))" for name, kind in df.dtypes)
+    columns = ", ".join(
+        f"struct('{name}', '{kind}', count(*), count(`{name}`))" for name, kind in df.dtypes
+    )
     fields = "column_name string, data_type string, row_count bigint, non_null bigint"
     counts = df.selectExpr(f"CAST(array({columns}) AS array<struct<{fields}>>) AS columns")
     return counts.select(F.inline("columns"))

@@ -67,7 +67,7 @@ def target_count_sweep(
     save_model(spark, output.path("models"), model, WIDE_TARGETS, asdict(layout))
     results = (
         model.predict(recommender.validation_rows(customers, layout))
-        .select("added", "prediction", F.posexplode(F.lit(list(WIDE_TARGETS))).alias("i", "product"))
+        .select("*", F.posexplode(F.lit(list(WIDE_TARGETS))).alias("i", "product"))
         .withColumn("target_count", F.col("i") + 1)
         .withColumn("offers", recommender.offers(F.slice("prediction", 1, F.col("target_count"))))
         .groupBy("target_count", "product")
@@ -137,14 +137,16 @@ def boosting_curve(
     validation = recommender.validation_rows(customers, layout)
     model = recommender.learner.fit(train)
 
-    offered = model.predict(validation).withColumn("offers", recommender.offers(F.col("prediction")))
+    offers = recommender.offers(F.col("prediction"))
+    offered = model.predict(validation).withColumn("offers", offers)
     JobOutput(spark, output_dir).report("validation", offered.agg(recommender.mean_precision()))
     (positives,) = train.agg(PANEL.item_counts("added", recommender.targets)).first()
     curves = zip(_staged_losses(model, train), _staged_losses(model, validation))
     rows = []
     for product, count, (fitted, held_out) in zip(recommender.targets, positives, curves):
         kept = 0 if None in held_out else best_round(held_out, patience)
-        rows += [(product, i + 1, count or 0, fitted[i], held_out[i], i == kept) for i in range(rounds)]
+        for i, losses in enumerate(zip(fitted, held_out)):
+            rows.append((product, i + 1, count or 0, *losses, i == kept))
     schema = (
         "product string, round_no int, positives bigint, "
         "train_loss double, validation_loss double, is_kept boolean"

@@ -32,7 +32,8 @@ def lagged_holdings(
 
 def additions_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many customers added each product each month, and where its bar starts when stacked."""
-    counts = PANEL.count_additions(PANEL.additions(SNAPSHOTS.read(spark, input_dir)), ["fecha_dato"])
+    additions = PANEL.additions(SNAPSHOTS.read(spark, input_dir))
+    counts = PANEL.count_additions(additions, ["fecha_dato"])
     so_far = F.sum("additions").over(Window.partitionBy("fecha_dato").orderBy("position"))
     return counts.select(
         "fecha_dato",

@@ -122,7 +122,8 @@ class Recommender:
             model.predict(tagged_union(rows)).select("subset", "ncodpers", "added", offers)
         )
         output.report("validation", subset(ranked, "validation").agg(self.mean_precision()))
-        lists = ranked.select("subset", "ncodpers", F.array_join("offers", " ").alias("added_products"))
+        joined = F.array_join("offers", " ").alias("added_products")
+        lists = ranked.select("subset", "ncodpers", joined)
         headings = {"ncodpers": "ncodpers", "added_products": "added_products"}
         output.predictions(subset(lists, "test"), headings)
         return lists

@@ -158,7 +158,8 @@ counts AS (
     FROM changes WHERE added = 1 GROUP BY ALL
 )
 SELECT province,
-       row_number() OVER (PARTITION BY province ORDER BY additions DESC, position DESC)::int AS place,
+       row_number() OVER (PARTITION BY province ORDER BY additions DESC, position DESC)::int
+           AS place,
        product, additions
 FROM counts QUALIFY place <= 7"""
 

@@ -30,4 +30,5 @@ def approximate_neighbors(
 
     Distances are true. A larger ``reach``, up to 1, finds more of the exact neighbours.
     """
-    return _search(usable(all_images(spark, input_dir)), k, cell_rows=128, reach=reach).drop("label")
+    images = usable(all_images(spark, input_dir))
+    return _search(images, k, cell_rows=128, reach=reach).drop("label")

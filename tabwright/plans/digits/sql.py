@@ -7,7 +7,8 @@ images AS (
     SELECT * REPLACE (pixels::double[] AS pixels) FROM (
         SELECT 'train' AS subset, * FROM digit_train
         UNION ALL BY NAME
-        SELECT 'test' AS subset, *, row_number() OVER (ORDER BY row_pos) AS image_id FROM digit_test)
+        SELECT 'test' AS subset, *, row_number() OVER (ORDER BY row_pos) AS image_id
+        FROM digit_test)
     WHERE len(pixels) = 784 AND list_count(pixels) = 784
 )"""
 
@@ -60,7 +61,8 @@ nearest AS (
            if(matches > 0, 0, sum(1 / distance)) AS weight
     FROM nearest GROUP BY subset, row_pos, image_id, label
 )
-SELECT subset, row_pos, image_id, first(label ORDER BY matches DESC, weight DESC, label) AS predicted
+SELECT subset, row_pos, image_id,
+       first(label ORDER BY matches DESC, weight DESC, label) AS predicted
 FROM votes GROUP BY ALL"""
 
 NEIGHBOR_GRID_SEARCH = f"""

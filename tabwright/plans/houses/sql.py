@@ -27,7 +27,8 @@ def _points(grade: str) -> str:
 
 def _indicators(category: str) -> str:
     return f"""list_transform(
-        {category}_levels, lambda level: (level IS NOT DISTINCT FROM {category}::varchar)::double)"""
+        {category}_levels,
+        lambda level: (level IS NOT DISTINCT FROM {category}::varchar)::double)"""
 
 
 def _levels(category: str) -> str:

@@ -15,7 +15,8 @@ WITH usable AS (
            (count_if(is_set) + 1) / (count(*) + 2) AS chance
     FROM bits JOIN range(-1, 5) variants(left_out) ON fold <> left_out GROUP BY ALL
 ), joint AS (
-    SELECT row_pos, fold, class, ln(max(members)) + sum(ln(if(is_set, chance, 1 - chance))) AS evidence
+    SELECT row_pos, fold, class,
+           ln(max(members)) + sum(ln(if(is_set, chance, 1 - chance))) AS evidence
     FROM bits JOIN models ON models.position = bits.position AND left_out = coalesce(fold, -1)
     GROUP BY ALL
 ), odds AS (

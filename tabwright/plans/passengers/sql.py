@@ -10,8 +10,10 @@ passengers AS (
 
 PASSENGER_FEATURES = f"""
 WITH {_PASSENGERS},
-ports AS (SELECT subset, embarked, count(*) AS n FROM passengers WHERE embarked NOTNULL GROUP BY ALL),
-usual AS (SELECT subset, first(embarked ORDER BY n DESC, embarked) AS port FROM ports GROUP BY subset)
+ports AS (
+    SELECT subset, embarked, count(*) AS n FROM passengers WHERE embarked IS NOT NULL GROUP BY ALL
+),
+usual AS (SELECT subset, first(embarked ORDER BY n DESC, embarked) AS port FROM ports GROUP BY ALL)
 SELECT subset, passengerid, pclass, coalesce(age, median(age) OVER (PARTITION BY subset), 0) AS age,
        sibsp, parch, coalesce(fare, median(fare) OVER (PARTITION BY subset, pclass), 0) AS fare,
        coalesce(list_position(
@@ -47,7 +49,8 @@ names AS (
     SELECT *, regexp_extract_all(lower(name), '[\p{{L}}\p{{N}}_]{{2,}}') AS words FROM passengers
 ), counts AS (
     SELECT subset, passengerid, term, count(*) AS tf
-    FROM names, unnest(words || list_transform(words[2:], lambda w, i: words[i] || ' ' || w)) t(term)
+    FROM names,
+         unnest(words || list_transform(words[2:], lambda word, i: words[i] || ' ' || word)) t(term)
     GROUP BY ALL
 ), vocabulary AS (
     SELECT term, count(*) AS df FROM counts WHERE subset = 'train' GROUP BY term HAVING df >= 2

@@ -115,14 +115,14 @@ WITH examples AS (
 SELECT row_pos, {_OUTCOME_SHARES} FROM votes GROUP BY row_pos"""
 
 PREDICTION_METRICS = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT outcometype, [{", ".join(name.lower() for name in OUTCOMES)}] AS shares,
            list_transform(shares, lambda share: round(share, 9)) AS rounded,
            list_position({list(OUTCOMES)}, outcometype) AS truth,
            list_position(rounded, list_max(rounded)) = truth AS hit
     FROM ({NEIGHBOR_OUTCOMES}) JOIN shelter_train USING (row_pos)
 )
-SELECT coalesce(judged.outcometype, 'all') AS outcometype, count(*) AS animals,
+SELECT coalesce(marked.outcometype, 'all') AS outcometype, count(*) AS animals,
        count_if(hit)::bigint AS correct, avg(hit::int) AS accuracy,
        avg(-ln(greatest(shares[truth], 1e-15))) AS log_loss
-FROM judged GROUP BY ROLLUP (judged.outcometype)"""
+FROM marked GROUP BY ROLLUP (marked.outcometype)"""

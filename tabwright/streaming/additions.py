@@ -65,7 +65,7 @@ class AdditionCounts:
         writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("fecha_dato").parquet(f"{self.folder}/ledger/version={version + 1}")
         corrected = _corrections(changes).unionByName(self._counts.read(version))
-        totals = corrected.groupBy("fecha_dato", "product").agg(F.sum("additions").alias("additions"))
+        totals = corrected.groupBy("fecha_dato", "product").sum().toDF(*corrected.columns)
         self._counts.commit(version + 1, totals)
 
     def _adjacent_rows(self, arrived: DataFrame, version: int) -> DataFrame:
@@ -75,7 +75,8 @@ class AdditionCounts:
         if ledger is None:
             ledger = small_table(self.spark, [], _LEDGER)
         month = month_index(F.col("fecha_dato"))
-        months = collect_bounded(arrived.select(month).distinct(), MAX_MONTHS_PER_DELIVERY, "months")
+        delivered = arrived.select(month).distinct()
+        months = collect_bounded(delivered, MAX_MONTHS_PER_DELIVERY, "months")
         adjacent = sorted({index + step for (index,) in months for step in (-1, 0, 1)})
         nearby = ledger.where((F.col("version") <= version) & month.isin(adjacent))
         return nearby.select(*arrived.columns).join(arrived.select("ncodpers"), "ncodpers", "semi")

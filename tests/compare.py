@@ -82,3 +82,16 @@ def read_predictions(folder: Path) -> tuple[str, list[list[str]]]:
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def ridge(features: np.ndarray, labels: np.ndarray, alpha: float):
+    """Ridge regression as an augmented least-squares problem; returns the fitted function."""
+    center, width = features.mean(axis=0), features.shape[1]
+    design = np.vstack([features - center, np.sqrt(alpha) * np.eye(width)])
+    weights = np.linalg.lstsq(design, np.append(labels - labels.mean(), np.zeros(width)))[0]
+    return lambda rows: (rows - center) @ weights + labels.mean()
+
+
+def read_table(folder: str, name: str) -> pd.DataFrame:
+    """One of the input tables."""
+    return pd.read_parquet(Path(folder, f"{name}.parquet"))

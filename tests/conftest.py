@@ -62,6 +62,11 @@ def medium() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 def _roughen(rows: pa.Table, unique: str | None, filled: list[str]) -> pa.Table:
     random = np.random.default_rng(0)
     if unique is None:
