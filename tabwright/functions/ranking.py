@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_significant(value: Column, digits: int) -> Column:
-    """Round to significant digits, so that last-bit noise cannot decide a ranking."""
-    return F.format_string(f"%.{digits - 1}e", value).cast("double")
+def significance_key(value: Column, digits: int) -> Column:
+    """A whole number that orders non-negative values as if rounded to significant digits.
+
+    Ranking by it keeps last-bit noise from deciding the order.
+    """
+    exponent = F.floor(F.log10(value))
+    leading = F.rint(F.try_divide(value, F.pow(10.0, exponent)) * 10.0 ** (digits - 1))
+    return F.coalesce(exponent * 9 * 10.0 ** (digits - 1) + leading, F.lit(-math.inf))
 
 
 def top_items(scores: Column, items: Sequence[str], k: int) -> Column:
     """The names of the ``k`` best-scored items, best first; the later item wins a tie.
 
-    ``scores`` may be shorter than ``items``; only the leading items then compete.
+    ``scores`` are any orderable values and may be fewer than ``items``; only the leading items
+    then compete.
     """
     names = F.lit(list(items))
     entries = F.transform(scores, lambda score, i: F.struct(score.alias("s"), i.alias("i")))

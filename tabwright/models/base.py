@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass
 from typing import Literal, Protocol
 
 import numpy as np
@@ -60,6 +60,16 @@ NUMBER = Target("number")
 BINARY = Target("classes", 2)
 
 
+def describe(settings: object) -> object:
+    """A learner's kind and settings as plain values that JSON can hold."""
+    if isinstance(settings, type):
+        return settings.__name__
+    if not is_dataclass(settings):
+        return settings
+    described = {name: describe(value) for name, value in vars(settings).items()}
+    return {"type": type(settings).__name__, **described}
+
+
 def training_columns(train: DataFrame) -> DataFrame:
     """Just the columns that learners read. A row without a fold is in every variant."""
     fold = F.col("fold") if "fold" in train.columns else F.lit(None)

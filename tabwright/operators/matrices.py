@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwright.functions.vectors import to_numpy
 from tabwright.runtime import core_count, ship_package, tune_worker
@@ -23,7 +24,8 @@ T = TypeVar("T")
 Batch = dict[str, np.ndarray]
 
 FAN_IN = 32
-_PARTIAL_SCHEMA = "slot long, value binary"
+TASKS_PER_CORE = 4
+_PARTIAL_SCHEMA = StructType().add("slot", "long").add("value", "binary")
 
 
 def pack(value: object) -> bytes:
@@ -43,16 +45,19 @@ def as_batch(batch: pa.RecordBatch) -> Batch:
 
 def tree_reduce(
     df: DataFrame,
-    partitions: int,
+    partitions: int | None,
     summaries: Callable[[pa.RecordBatch], Iterator[T]],
     combine: Callable[[T, T], T],
 ) -> T | None:
-    """Combine the summaries of all batches of a table with at most ``partitions`` partitions.
+    """Combine the summaries of all batches of a table, which has ``partitions`` if that is known.
 
-    Each partition sends one value, and no process receives more than ``FAN_IN`` of them. They
-    are combined in partition order, so equal input gives bit-equal output. No rows give None.
+    A few tasks per core each send one value, and no process receives more than ``FAN_IN`` of
+    them. Values are combined in partition order, not as they arrive. No rows give None.
     """
     ship_package(df.sparkSession)
+    most = TASKS_PER_CORE * core_count(df.sparkSession)
+    if partitions is None or partitions > most:
+        df, partitions = df.coalesce(most), most
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tune_worker()
@@ -81,10 +86,7 @@ def aggregate(
     df: DataFrame, summarize: Callable[[Batch], T], combine: Callable[[T, T], T] = add
 ) -> T | None:
     """Summarise ``df`` in one pass. The summary's size must not depend on the number of rows."""
-    partitions = 4 * core_count(df.sparkSession)
-    return tree_reduce(
-        df.coalesce(partitions), partitions, lambda b: iter([summarize(as_batch(b))]), combine
-    )
+    return tree_reduce(df, None, lambda batch: iter([summarize(as_batch(batch))]), combine)
 
 
 def sample_vectors(df: DataFrame, column: str, rows: int, size: int, seed: int = 0) -> np.ndarray:

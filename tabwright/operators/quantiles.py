@@ -21,17 +21,18 @@ def exact_quantiles(
 ) -> DataFrame:
     """One column per named level, interpolated at position ``q * (n - 1)``; nulls are ignored.
 
-    Spark's ``percentile`` keeps all distinct values of a group in one task's memory, so it is
-    used only if a sketch finds no group with more than ``max_values`` of them. Otherwise the
-    wanted positions are looked up in a range-partitioned running count. With ``by``, a group
-    without values gives no row.
+    Equal values are counted first. Spark's ``percentile`` keeps all distinct values of a group in
+    one task's memory, so it is used only if a sketch finds no group with more than ``max_values``
+    of them. Otherwise the wanted positions are looked up in a range-partitioned running count.
+    With ``by``, a group without values gives no row.
     """
     known = df.where(F.col(value).isNotNull())
+    counts = known.groupBy(*by, value).agg(F.count("*").alias("_n"))
     variety = known.groupBy(*by).agg(F.approx_count_distinct(value, 0.15).alias("_values"))
     if not variety.where(F.col("_values") > max_values).isEmpty():
-        return _ranked_quantiles(known, value, levels, by)
-    found = known.groupBy(*by).agg(F.percentile(value, list(levels.values())).alias("_q"))
-    return found.select(*by, *_by_name(levels))
+        return _ranked_quantiles(counts, value, levels, by)
+    found = F.percentile(value, list(levels.values()), F.col("_n"))
+    return counts.groupBy(*by).agg(found.alias("_q")).select(*by, *_by_name(levels))
 
 
 def _by_name(levels: Mapping[str, float]) -> list[Column]:
@@ -39,9 +40,8 @@ def _by_name(levels: Mapping[str, float]) -> list[Column]:
 
 
 def _ranked_quantiles(
-    known: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str]
+    counts: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
-    counts = known.groupBy(*by, value).agg(F.count("*").alias("_n"))
     ranked = running_total(counts, [value], F.col("_n"), by)
 
     def value_at(position: Column) -> Column:

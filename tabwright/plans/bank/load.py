@@ -9,47 +9,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.parsing import FIXED_POINT, INTEGER, null_if_missing, parse_number
-from tabwright.plans.bank.schema import PANEL, PRODUCTS, SNAPSHOT_COLUMNS, SNAPSHOTS
+from tabwright.plans.bank.schema import PANEL, PRODUCTS, SNAPSHOT_COLUMNS
 from tabwright.sources.csv import read_declared
 from tabwright.sources.output import JobOutput
 
-# Numbers that the export holds as text: their accepted spelling and their type.
+# Numbers that even the raw snapshots hold as text: their accepted spelling and their type.
 TEXT_NUMBERS = {
     "age": (INTEGER, "bigint"),
     "antiguedad": (INTEGER, "bigint"),
     "renta": (FIXED_POINT, "double"),
 }
+TYPED_COLUMNS = [n for n, kind in SNAPSHOT_COLUMNS.items() if kind != "string" or n in TEXT_NUMBERS]
+EXPORT_SCHEMA = ", ".join(f"{name} string" for name in SNAPSHOT_COLUMNS)
 
 
-def _number(name: str) -> Column:
-    return parse_number(F.col(name), *TEXT_NUMBERS[name])
+def _typed(name: str) -> Column:
+    if name in TEXT_NUMBERS:
+        return parse_number(F.col(name), *TEXT_NUMBERS[name])
+    return F.col(name).try_cast(SNAPSHOT_COLUMNS[name])
+
+
+def parse_export(lines: DataFrame) -> DataFrame:
+    """Trim and type the export's text. ``bad_columns`` names a row's unreadable values."""
+    text = lines.select(*[null_if_missing(F.trim(name)).alias(name) for name in lines.columns])
+    both = text.withColumns({f"{name}_text": F.col(name) for name in TYPED_COLUMNS})
+    both = both.withColumns({name: _typed(name) for name in TYPED_COLUMNS})
+    bad = ", ".join(f"IF({n} IS NULL AND {n}_text IS NOT NULL, '{n}', NULL)" for n in TYPED_COLUMNS)
+    return both.selectExpr(*lines.columns, f"concat_ws(',', {bad}) AS bad_columns")
 
 
 def load_snapshots(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
     """Store the export under ``snapshots/`` and return ``summarize_months`` of the stored table.
 
-    Text is trimmed, and blanks and ``NA`` become null. An unreadable number becomes null too; its
+    Text is trimmed, and blanks and ``NA`` become null. An unreadable value becomes null too; its
     row names it in ``bad_columns``, and the ``bad_values`` report counts them. Each month in the
     export replaces the stored one, and only once all files are written; other months stay.
     Rerunning after a stop is safe.
     """
     output = JobOutput(spark, output_dir)
-    text = [name for name, kind in SNAPSHOT_COLUMNS.items() if kind == "string"]
-    unreadable = [F.when(F.col(n).isNotNull() & _number(n).isNull(), n) for n in TEXT_NUMBERS]
-    typed = (
-        read_declared(spark, csv_path, SNAPSHOTS.schema)
-        .distinct()
-        .withColumns({name: null_if_missing(F.trim(name)) for name in text})
-        .withColumn("bad_columns", F.array_compact(F.array(*unreadable)))
-        .withColumns({name: _number(name) for name in TEXT_NUMBERS})
-        # Gathers a month into few files, while adaptive execution splits the large ones.
-        .hint("rebalance", PANEL.period)
-    )
+    typed = parse_export(read_declared(spark, csv_path, EXPORT_SCHEMA)).distinct()
+    # Gathers a month into few files, while adaptive execution splits the large ones.
+    typed = typed.hint("rebalance", PANEL.period)
     table = output.path("snapshots")
     writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(PANEL.period).parquet(table)
-    counts = [F.count_if(F.array_contains("bad_columns", n)).alias(n) for n in TEXT_NUMBERS]
-    output.report("bad_values", read_months(spark, table, ["bad_columns"]).agg(*counts))
+    flawed = read_months(spark, table, ["bad_columns"]).where(F.col("bad_columns") != "")
+    counts = [f"count_if(find_in_set('{n}', bad_columns) > 0) AS {n}" for n in TYPED_COLUMNS]
+    output.report("bad_values", flawed.selectExpr(*counts))
     columns = [PANEL.period, *TEXT_NUMBERS, "nomprov", *PRODUCTS]
     return summarize_months(read_months(spark, table, columns))
 

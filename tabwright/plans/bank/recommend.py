@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.ranking import average_precision, round_significant, top_items
+from tabwright.functions.ranking import average_precision, significance_key, top_items
 from tabwright.models.base import Learner, Model, Target
 from tabwright.models.bayes import BernoulliBayes
 from tabwright.models.boosting import GradientBoosting
@@ -97,10 +97,10 @@ class Recommender:
 
     def offers(self, scores: Column) -> Column:
         """The names of the best-scored targets, best first; the later target wins a tie."""
-        scores = F.transform(scores, lambda score: round_significant(score, RANKING_DIGITS))
+        scores = F.transform(scores, lambda score: significance_key(score, RANKING_DIGITS))
         if self.exclude_held:
             held = PANEL.flags("lag1", self.targets)
-            scores = F.transform(scores, lambda score, i: score - 2 * F.get(held, i))
+            scores = F.transform(scores, lambda score, i: F.struct(-F.get(held, i), score))
         return top_items(scores, self.targets, LIST_LENGTH)
 
     def mean_precision(self) -> Column:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.models.base import BINARY, Learner
+from tabwright.models.base import BINARY, Learner, describe
 from tabwright.models.bayes import BernoulliBayes
 from tabwright.models.blending import Blend, blend_probabilities, stacking_feature
 from tabwright.models.mllib import logistic_regression
-from tabwright.plans.molecules.features import FOLDS, MOLECULES, examples, with_folds
+from tabwright.plans.molecules.features import FOLDS, examples, with_folds
+from tabwright.plans.molecules.schema import MOLECULES
 from tabwright.runtime import small_table
 from tabwright.sources.output import JobOutput
 from tabwright.sources.run_store import Run, RunStore
@@ -34,8 +35,8 @@ def run_and_store(
     upstream: tuple[Run, ...] = (),
 ) -> tuple[Run, Blend]:
     """Blend ``classifier`` over folded rows, and store the run unless it is abandoned."""
-    settings = {"model": repr(classifier), "folds": FOLDS, "seed": FOLD_SEED, "max_loss": max_loss}
-    run = Run(name, settings, upstream)
+    scheme = {"folds": FOLDS, "seed": FOLD_SEED, "max_loss": max_loss}
+    run = Run(name, {"model": describe(classifier), **scheme}, upstream)
     blend = blend_probabilities(classifier, rows, FOLDS, max_loss)
     if blend.predictions is not None:
         store.save(run, blend.predictions, blend.mean_loss)

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.integers import is_integer_list, parse_integer_list
+from tabwright.plans.sequences.schema import SEQUENCES
 from tabwright.sources.csv import read_declared
 from tabwright.sources.output import JobOutput
-from tabwright.sources.tables import Table
-
-SEQUENCES = Table("integer_sequences", "id bigint, terms string")
 
 
 def valid_sequences(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from tabwright.functions.arrays import without_last
 from tabwright.functions.integers import log2_magnitude
 from tabwright.operators.forecast import ForecastRules, forecast_next, with_mode
 from tabwright.operators.profile import describe_numbers, histogram
-from tabwright.plans.sequences.load import SEQUENCES, screened_sequences, valid_sequences
+from tabwright.plans.sequences.load import screened_sequences, valid_sequences
+from tabwright.plans.sequences.schema import SEQUENCES
 from tabwright.runtime import materialize
 from tabwright.sources.output import JobOutput
 

@@ -103,6 +103,12 @@ def test_polynomial_terms_come_by_degree(table):
     assert row.first()[0] == [1, 2, 3, 4, 6, 9, 8, 12, 18, 27]
 
 
+def test_scores_tie_at_the_given_significant_digits(apply):
+    scores = [0.0, 1.234e-200, 1.2344e-200, 1.235e-200, 0.99996, 1.0, 1.0004, 1.001]
+    keys = apply(lambda x: ranking.significance_key(x, 4), scores, "double")
+    assert [sorted(set(keys)).index(key) for key in keys] == [0, 1, 1, 2, 3, 3, 3, 4]
+
+
 def test_ranking_ties_favour_the_later_item(apply):
     scores = [[0.1, 0.5, 0.1], [0.3]]
     top = apply(lambda x: ranking.top_items(x, ["a", "b", "c"], 2), scores, "array<double>")
