@@ -103,6 +103,6 @@ def grid_search(
         .groupBy(F.col("setting").cast("int").alias("setting"))
         .agg(F.avg(score).alias(f"cv_{score}"))
     )
-    results = materialize(mark_best(means, f"cv_{score}", "setting"))
+    results = mark_best(means, f"cv_{score}", "setting")
     best = results.where("is_best").first()["setting"]
     return results, settings[best - 1].fit(train)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -89,18 +89,27 @@ def aggregate(
     return tree_reduce(df, None, lambda batch: iter([summarize(as_batch(batch))]), combine)
 
 
-def sample_vectors(df: DataFrame, column: str, rows: int, size: int, seed: int = 0) -> np.ndarray:
-    """Up to ``size`` different vectors of a table with ``rows`` rows, chosen by their hash."""
-    hashed = df.select(column, F.xxhash64(column, F.lit(seed)).alias("_hash"))
+def sample_rows(df: DataFrame, by: Sequence[str], rows: int, size: int, seed: int = 0) -> pa.Table:
+    """The ``size`` different rows with the smallest hash of ``by``, from a table of ``rows``.
+
+    A threshold on the hash thins the table first, and is raised if copies leave too few.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*by, F.lit(seed)))
     share = 4 * size / max(rows, 1)
     while True:
         thinned = hashed.where(F.col("_hash") / 2.0**64 + 0.5 <= share).distinct()
-        sample = thinned.orderBy("_hash").limit(size).toArrow()[column]
-        if len(sample) == size or share >= 1:
-            return to_numpy(sample).astype(np.float64)
+        sample = thinned.orderBy("_hash").limit(size).drop("_hash").toArrow()
+        if sample.num_rows == size or share >= 1:
+            return sample
         share *= 16
 
 
+def sample_vectors(df: DataFrame, column: str, rows: int, size: int, seed: int = 0) -> np.ndarray:
+    """Up to ``size`` different vectors of a table with ``rows`` rows, as a matrix."""
+    sample = sample_rows(df.select(column), [column], rows, size, seed)
+    return to_numpy(sample[column]).astype(float)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices, from one matrix product."""
     squares = left @ (-2 * right.T)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.arrays import argmax
@@ -75,5 +75,6 @@ def roc_auc(df: DataFrame, score: str, positive: Column, by: Sequence[str] = ())
 
 def mark_best(results: DataFrame, score: str, setting: str) -> DataFrame:
     """Add ``is_best`` to a table with one row per setting; the smallest setting wins a tie."""
-    ranking = Window.orderBy(F.round(score, TIE_DECIMALS).desc(), setting)
-    return results.withColumn("is_best", F.row_number().over(ranking) == 1)
+    results = materialize(results)
+    best = results.orderBy(F.round(score, TIE_DECIMALS).desc(), setting).first()
+    return results.withColumn("is_best", F.col(setting) == (best and best[setting]))

@@ -13,17 +13,19 @@ from tabwright.operators.matrices import Moments, aggregate
 NEGLIGIBLE_SHARE = 1e-12
 
 
-def principal_axes(cross_products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def principal_axes(
+    cross_products: np.ndarray, negligible: float = NEGLIGIBLE_SHARE
+) -> tuple[np.ndarray, np.ndarray]:
     """Falling eigenvalues of a symmetric matrix, and its eigenvectors as columns.
 
-    Each vector's entry of largest magnitude is positive. Negligible eigenvalues, which are
-    rounding noise, are zeroed together with their vectors.
+    Each vector's entry of largest magnitude is positive. Eigenvalues below ``negligible`` times
+    the largest are rounding noise, and are zeroed together with their vectors.
     """
     values, vectors = np.linalg.eigh(cross_products)
     values, vectors = values[::-1], vectors[:, ::-1]
     largest = np.abs(vectors).round(12).argmax(axis=0)
     signs = np.sign(vectors[largest, np.arange(len(values))])
-    real = (values >= NEGLIGIBLE_SHARE * values[0]) & (values > 0)
+    real = (values >= negligible * values[0]) & (values > 0)
     return np.where(real, values, 0.0), np.where(real, vectors * signs, 0.0)
 
 

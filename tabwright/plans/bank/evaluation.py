@@ -73,7 +73,7 @@ def target_count_sweep(
         .groupBy("target_count", "product")
         .agg(recommender.mean_precision())
     )
-    results = materialize(mark_best(results, "map7", "target_count"))
+    results = mark_best(results, "map7", "target_count")
     output.report("best", results.where("is_best"))
     return results
 

@@ -7,26 +7,18 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.ordering import sequential_ids
 from tabwright.operators.tables import tagged_union
-from tabwright.plans.digits.schema import PIXELS, TEST, TRAIN
+from tabwright.plans.digits.schema import TEST, TRAIN
 from tabwright.runtime import in_parallel
-from tabwright.sources.csv import read_matrix
 from tabwright.sources.output import JobOutput
 
-PIXEL_FIELDS = [f"pixel{i}" for i in range(PIXELS)]
-_LEADING_COLUMNS = {TRAIN.name: "row_pos bigint, label int", TEST.name: "row_pos bigint"}
-
 
 def load_images(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The usable images of both CSV exports; lines without exactly 784 pixels are quarantined.
 
     ``image_id`` counts all lines of a table by ``row_pos``, so it matches the source's numbering.
     """
-
-    def read(name: str) -> DataFrame:
-        path = f"{input_dir}/{name}.csv"
-        return read_matrix(spark, path, _LEADING_COLUMNS[name], PIXEL_FIELDS, "int", "pixels")
-
-    lines = tagged_union(dict(zip(("train", "test"), in_parallel(spark, read, _LEADING_COLUMNS))))
+    train, test = in_parallel(spark, lambda table: table.read_csv(spark, input_dir), [TRAIN, TEST])
+    lines = tagged_union({"train": train, "test": test})
     usable = F.col("pixels").isNotNull()
     JobOutput(spark, output_dir).quarantine(lines.where(~usable).drop("pixels"))
     numbers = sequential_ids(lines.select("subset", "row_pos"), ["row_pos"], "image_id", ["subset"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from tabwright.sources.tables import Table
 
 PIXELS = 28 * 28
+PIXEL_FIELDS = tuple(f"pixel{i}" for i in range(PIXELS))
 
-TRAIN = Table("digit_train", "row_pos bigint, label int, pixels array<int>")
-TEST = Table("digit_test", "row_pos bigint, pixels array<int>")
+TRAIN = Table("digit_train", "row_pos bigint, label int, pixels array<int>", PIXEL_FIELDS)
+TEST = Table("digit_test", "row_pos bigint, pixels array<int>", PIXEL_FIELDS)

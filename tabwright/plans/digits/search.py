@@ -10,25 +10,25 @@ from tabwright.operators.tables import subset
 from tabwright.plans.digits.features import all_images, usable
 
 
-def _search(images: DataFrame, k: int, cell_rows: int, reach: float) -> DataFrame:
+def _search(images: DataFrame, k: int, cell_rows: int, recall: float) -> DataFrame:
     corpus = subset(images, "train").select(F.col("row_pos").alias("neighbor"), "label", "features")
     queries = subset(images, "test").select(F.col("row_pos").alias("test_pos"), "features")
-    found = NeighborIndex.build(corpus, k, cell_rows).search(queries, reach=reach)
+    found = NeighborIndex.build(corpus, k, cell_rows).search(queries, recall=recall)
     train_pos = F.col("neighbor").alias("train_pos")
     return found.select("test_pos", "place", train_pos, "label", "distance")
 
 
 def nearest_neighbors(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
     """The exactly nearest ``k`` training images of each test image, over raw pixels."""
-    return _search(usable(all_images(spark, input_dir)), k, cell_rows=1024, reach=1.0)
+    return _search(usable(all_images(spark, input_dir)), k, cell_rows=1024, recall=1.0)
 
 
 def approximate_neighbors(
-    spark: SparkSession, input_dir: str, k: int = 5, reach: float = 0.2
+    spark: SparkSession, input_dir: str, k: int = 5, recall: float = 0.96
 ) -> DataFrame:
     """``k`` near training images of each test image, from a few small cells around it.
 
-    Distances are true. A larger ``reach``, up to 1, finds more of the exact neighbours.
+    Distances are true. The search is calibrated to find about ``recall`` of the exact neighbours.
     """
     images = usable(all_images(spark, input_dir))
-    return _search(images, k, cell_rows=128, reach=reach).drop("label")
+    return _search(images, k, cell_rows=128, recall=recall).drop("label")

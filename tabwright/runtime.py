@@ -29,8 +29,6 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Halves the latency of the short Python tasks that iterative training runs.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 MAX_CONCURRENT_JOBS = 8
 

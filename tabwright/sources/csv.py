@@ -11,6 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tabwright.functions.parsing import INTEGER, SCIENTIFIC, null_if_missing, parse_number
 from tabwright.functions.vectors import is_complete
@@ -97,19 +98,19 @@ def read_text_by_header(
 
 
 def read_matrix(
-    spark: SparkSession, path: str, leading: str, fields: Sequence[str], element: str, vector: str
+    spark: SparkSession, path: str, schema: StructType, fields: Sequence[str]
 ) -> DataFrame:
-    """Read wide numeric files: the ``leading`` columns, given as DDL, and then ``fields``.
+    """Read wide numeric files, in which ``fields`` stand for the array that ends ``schema``.
 
-    The fields become the array ``vector``. A short, long or unreadable line is never padded or
-    cut: its vector is null and ``broken_line`` keeps its text.
+    A short, long or unreadable line is never padded or cut: its array is null, and the added
+    column ``broken_line`` keeps its text.
     """
-    schema = ", ".join([leading, *[f"`{name}` {element}" for name in fields], "broken_line string"])
+    *leading, array = schema.fields
+    vector, elements = array.name, [StructField(n, array.dataType.elementType) for n in fields]
     reader = _reader(spark, multi_line=False).option("columnNameOfCorruptRecord", "broken_line")
-    wide = reader.schema(schema).csv(path)
-    values = ", ".join(f"`{name}`" for name in fields)
-    others = wide.columns[: -len(fields) - 1]
+    wide = reader.schema(StructType(leading + elements).add("broken_line", "string")).csv(path)
+    values = f"array({', '.join(f'`{name}`' for name in fields)}) AS {vector}"
     # Spark only notices a wrong field count while it parses every column, so keep that result.
-    rows = materialize(wide.selectExpr(*others, f"array({values}) AS {vector}", "broken_line"))
+    rows = materialize(wide.selectExpr(*schema.names[:-1], values, "broken_line"))
     sound = F.col("broken_line").isNull() & is_complete(F.col(vector), len(fields))
     return rows.withColumn(vector, F.when(sound, F.col(vector)))

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tabwright.sources.csv import read_declared
+from tabwright.sources.csv import read_declared, read_matrix
 
 
 def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
@@ -23,21 +24,33 @@ def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name in an input folder, and its schema as DDL."""
+    """A table's name in an input folder, and its schema as DDL.
+
+    If the last column is an array, ``csv_fields`` names the CSV fields that hold its elements.
+    """
 
     name: str
     schema: str
+    csv_fields: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read ``<name>.parquet`` or, failing that, ``<name>.csv``; either may be a folder."""
         stem = f"{folder}/{self.name}"
         table = read_if_present(lambda: spark.read.schema(self.schema).parquet(f"{stem}.parquet"))
         if table is None:
-            table = read_if_present(lambda: read_declared(spark, f"{stem}.csv", self.schema))
+            table = read_if_present(lambda: self.read_csv(spark, folder).drop("broken_line"))
         if table is None:
             raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
         return table
 
+    def read_csv(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Read ``<name>.csv``. Numbers may be padded, and unreadable ones are null."""
+        path, schema = f"{folder}/{self.name}.csv", StructType.fromDDL(self.schema)
+        if self.csv_fields:
+            return read_matrix(spark, path, schema, self.csv_fields)
+        text = read_declared(spark, path, ", ".join(f"{name} string" for name in schema.names))
+        return text.select(*[text[field.name].try_cast(field.dataType) for field in schema])
+
     def stream(self, spark: SparkSession, inbox: str, files_per_batch: int | None) -> DataFrame:
         """Read the Parquet files that arrive anywhere under ``inbox``."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
