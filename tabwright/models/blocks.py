@@ -93,13 +93,9 @@ class Blocks:
 
     def aggregate(self, summarize: Callable[[Batch], T], combine: Callable[[T, T], T] = add) -> T:
         """One pass: summarise every block and combine the summaries."""
-        shared = self._frame.sparkSession.sparkContext.broadcast(summarize)
-        try:
-            return tree_reduce(
-                self._frame,
-                self.partitions,
-                lambda batch: map(shared.value, unpack_all(batch["block"])),
-                combine,
-            )
-        finally:
-            shared.destroy()
+        return tree_reduce(
+            self._frame,
+            self.partitions,
+            lambda batch: map(summarize, unpack_all(batch["block"])),
+            combine,
+        )

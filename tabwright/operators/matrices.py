@@ -89,25 +89,17 @@ def aggregate(
     return tree_reduce(df, None, lambda batch: iter([summarize(as_batch(batch))]), combine)
 
 
-def sample_rows(df: DataFrame, by: Sequence[str], rows: int, size: int, seed: int = 0) -> pa.Table:
-    """The ``size`` different rows with the smallest hash of ``by``, from a table of ``rows``.
+def sample_vectors(
+    df: DataFrame, keys: Sequence[str], rows: int, size: int, seed: int = 0
+) -> np.ndarray:
+    """The ``features`` of the ``size`` rows whose ``keys`` hash lowest, in a table of ``rows``.
 
-    A threshold on the hash thins the table first, and is raised if copies leave too few.
+    A threshold on the hash thins the table first, so the sort sees only a few times ``size`` rows.
     """
-    hashed = df.withColumn("_hash", F.xxhash64(*by, F.lit(seed)))
-    share = 4 * size / max(rows, 1)
-    while True:
-        thinned = hashed.where(F.col("_hash") / 2.0**64 + 0.5 <= share).distinct()
-        sample = thinned.orderBy("_hash").limit(size).drop("_hash").toArrow()
-        if sample.num_rows == size or share >= 1:
-            return sample
-        share *= 16
-
-
-def sample_vectors(df: DataFrame, column: str, rows: int, size: int, seed: int = 0) -> np.ndarray:
-    """Up to ``size`` different vectors of a table with ``rows`` rows, as a matrix."""
-    sample = sample_rows(df.select(column), [column], rows, size, seed)
-    return to_numpy(sample[column]).astype(float)
+    luck = F.xxhash64(*keys, F.lit(seed))
+    thinned = df.where(luck / 2.0**64 + 0.5 <= (2 * size + 100) / max(rows, 1))
+    sample = thinned.orderBy(luck).limit(size).select("features").toArrow()
+    return to_numpy(sample["features"]).astype(float)
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.arrays import argmax
 from tabwright.operators.ordering import running_total
+from tabwright.runtime import materialize
 
 PROBABILITY_FLOOR = 1e-15
 TIE_DECIMALS = 9
+SCORE_DECIMALS = 13
 
 
 def predicted_class(scores: Column | str = "prediction") -> Column:
@@ -73,8 +75,14 @@ def roc_auc(df: DataFrame, score: str, positive: Column, by: Sequence[str] = ())
     )
 
 
-def mark_best(results: DataFrame, score: str, setting: str) -> DataFrame:
-    """Add ``is_best`` to a table with one row per setting; the smallest setting wins a tie."""
-    results = materialize(results)
-    best = results.orderBy(F.round(score, TIE_DECIMALS).desc(), setting).first()
-    return results.withColumn("is_best", F.col(setting) == (best and best[setting]))
+def mark_best(
+    results: DataFrame, score: str, setting: str, decimals: int = SCORE_DECIMALS
+) -> DataFrame:
+    """Add ``is_best`` to a table with one row per setting.
+
+    Scores lose their last-bit noise. Those that agree to ``decimals`` tie, and the smallest
+    setting wins.
+    """
+    results = materialize(results.withColumn(score, F.round(score, SCORE_DECIMALS)))
+    best = results.orderBy(F.round(score, decimals).desc(), setting).limit(1).select(setting)
+    return results.withColumn("is_best", F.col(setting) == best.scalar())

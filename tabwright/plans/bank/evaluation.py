@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tabwright.models.base import BINARY, sigmoid
 from tabwright.models.boosting import BoostedTrees, best_round
-from tabwright.models.mllib import PerTarget, shallow_forest
+from tabwright.models.mllib import shallow_forest
+from tabwright.models.per_target import PerTarget
 from tabwright.operators.matrices import Batch, aggregate
 from tabwright.operators.metrics import PROBABILITY_FLOOR, mark_best, roc_auc
 from tabwright.operators.tables import melt

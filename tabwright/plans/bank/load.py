@@ -48,8 +48,6 @@ def load_snapshots(spark: SparkSession, csv_path: str, output_dir: str | None =
     """
     output = JobOutput(spark, output_dir)
     typed = parse_export(read_declared(spark, csv_path, EXPORT_SCHEMA)).distinct()
-    # Gathers a month into few files, while adaptive execution splits the large ones.
-    typed = typed.hint("rebalance", PANEL.period)
     table = output.path("snapshots")
     writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(PANEL.period).parquet(table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.models.base import BINARY, Learner, describe
 from tabwright.models.bayes import BernoulliBayes
 from tabwright.models.blending import Blend, blend_probabilities, stacking_feature
-from tabwright.models.mllib import logistic_regression
+from tabwright.models.logistic import Logistic
 from tabwright.plans.molecules.features import FOLDS, examples, with_folds
 from tabwright.plans.molecules.schema import MOLECULES
 from tabwright.runtime import small_table
@@ -19,7 +19,7 @@ FOLD_SEED = 300373
 STRICT_LOSS_LIMIT = 0.1
 
 BAYES = BernoulliBayes(BINARY)
-STACKER = logistic_regression(cost=1)
+STACKER = Logistic(cost=1)
 
 
 def _folded_examples(spark: SparkSession, input_dir: str) -> DataFrame:
