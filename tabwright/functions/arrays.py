@@ -57,6 +57,12 @@ def without_last(values: Column) -> Column:
     return F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(0)))
 
 
+def differences(values: Column) -> Column:
+    """Each element minus the one before it."""
+    earlier = without_last(values)
+    return F.zip_with(F.slice(values, 2, F.size(earlier)), earlier, lambda a, b: a - b)
+
+
 def longest_run(ordered: Column) -> Column:
     """The first longest run of equal strings, as a struct of ``value`` and ``count``.
 

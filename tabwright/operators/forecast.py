@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import integers
-from tabwright.functions.arrays import array_sum, constant, dot, trailing
+from tabwright.functions.arrays import array_sum, constant, differences, dot, trailing
 
 EMPTY_HISTORY_GUESS = "1"
 
@@ -83,9 +83,8 @@ def _geometric(window: Column, rules: ForecastRules) -> Column:
 
 def _difference(last: Column, offsets: Column, rules: ForecastRules) -> Column:
     """The last term plus the continuation of a line through the adjacent differences."""
-    differencing = np.diff(np.eye(rules.window), axis=0)
-    weights = ridge_smoother(0, rules.window - 1, 1, rules.penalty)[-1]
-    step = dot(offsets, constant(weights @ differencing[:: 1 if rules.chronological else -1]))
+    steps = differences(offsets) if rules.chronological else F.reverse(differences(offsets))
+    step = dot(steps, constant(ridge_smoother(0, rules.window - 1, 1, rules.penalty)[-1]))
     prediction = integers.add_long(last, _whole(step, rules))
     return _answer("difference", prediction, last.cast("double") + step)
 

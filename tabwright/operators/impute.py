@@ -1,6 +1,7 @@
-"""Filling gaps and sentinels with statistics of the same table, optionally per group.
+"""Filling gaps and sentinels with statistics, optionally per group.
 
-A group that has no values to learn from keeps its nulls; follow with ``fillna`` for a constant.
+The statistics come from ``training`` if it is given, otherwise from the table itself. A group
+that has no values to learn from keeps its nulls; follow with ``fillna`` for a constant.
 """
 
 from __future__ import annotations
@@ -15,16 +16,21 @@ from tabwright.operators.quantiles import group_medians
 from tabwright.operators.tables import melt
 
 
-def replace_negatives_with_max(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def replace_negatives_with_max(
+    df: DataFrame, column: str, by: Sequence[str] = (), training: DataFrame | None = None
+) -> DataFrame:
     """Treat a negative value as a sentinel for "very large" and give it the group's maximum."""
-    maxima = df.groupBy(*by).agg(F.max(column).alias("_max"))
+    maxima = (training or df).groupBy(*by).agg(F.max(column).alias("_max"))
     replaced = F.when(F.col(column) < 0, F.col("_max")).otherwise(F.col(column))
     return lookup_join(df, maxima, by).withColumn(column, replaced).drop("_max")
 
 
-def fill_with_median(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def fill_with_median(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), training: DataFrame | None = None
+) -> DataFrame:
     """Replace nulls by the group's exact median. All columns share one pass and become doubles."""
-    medians = group_medians(melt(df, columns, "double", by), "value", [*by, "column_name"])
+    values = melt(training or df, columns, "double", by)
+    medians = group_medians(values, "value", [*by, "column_name"])
     fills = {name: f"_median_{name}" for name in columns}
     per_group = medians.groupBy(*by).agg(
         *[F.max(F.when(F.col("column_name") == n, F.col("median"))).alias(fills[n]) for n in fills]
@@ -33,9 +39,11 @@ def fill_with_median(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return lookup_join(df, per_group, by).withColumns(filled).drop(*fills.values())
 
 
-def fill_with_mode(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def fill_with_mode(
+    df: DataFrame, column: str, by: Sequence[str] = (), training: DataFrame | None = None
+) -> DataFrame:
     """Replace nulls by the group's most frequent value, the smallest on ties."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(*by, column).count()
+    counts = (training or df).where(F.col(column).isNotNull()).groupBy(*by, column).count()
     commonest = F.min_by(column, F.struct(-F.col("count"), F.col(column))).alias("_mode")
     joined = lookup_join(df, counts.groupBy(*by).agg(commonest), by)
     return joined.withColumn(column, F.coalesce(column, "_mode")).drop("_mode")

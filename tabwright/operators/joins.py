@@ -14,6 +14,7 @@ BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 2_000
 INLINE_ROWS = 4
+_INLINE_TYPES = {"boolean", "int", "bigint", "double", "string", "date"}
 
 
 def lookup_join(
@@ -34,7 +35,7 @@ def lookup_join(
     probe = right.limit(broadcast_rows + 1).toArrow()
     if probe.num_rows > broadcast_rows or probe.nbytes > BROADCAST_BYTES:
         joined = skewed_join(left, materialize(right), "_key", frequent_keys(left, "_key"), how)
-    elif 0 < probe.num_rows <= INLINE_ROWS:
+    elif 0 < probe.num_rows <= INLINE_ROWS and {kind for _, kind in table.dtypes} <= _INLINE_TYPES:
         rows = [_literal(row, right.schema) for row in probe.to_pylist()]
         match = F.coalesce(*[F.when(row["_key"] == key, row) for row in rows])
         joined = df.withColumns({name: match[name] for name in right.columns})

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.functions.vectors import map_vectors
+from tabwright.operators.tables import melt
 
 
 def _summary(training: DataFrame, column: str, *metrics: str) -> Row:
@@ -56,12 +57,10 @@ def right_skewed_columns(
 
     A column with a value of -1 or less anywhere in ``df`` has no logarithm and is left out.
     """
-    tests = [
-        f"skewness(IF(_training, `{name}`, NULL)) > {threshold} AND min(`{name}`) > -1"
-        for name in columns
-    ]
-    verdicts = df.withColumn("_training", training).selectExpr(*tests).first()
-    return [name for name, skewed in zip(columns, verdicts) if skewed]
+    values = melt(df.withColumn("_training", training), columns, "double", ["_training"])
+    skew = F.skewness(F.when(F.col("_training"), F.col("value")))
+    verdicts = values.groupBy("column_name").agg((skew > threshold) & (F.min("value") > -1))
+    return list(filter(dict(verdicts.collect()).get, columns))
 
 
 def log_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

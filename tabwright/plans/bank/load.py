@@ -8,7 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.parsing import FIXED_POINT, INTEGER, null_if_missing, parse_number
+from tabwright.functions.parsing import (
+    FIXED_POINT,
+    INTEGER,
+    MISSING_SPELLINGS,
+    null_if_missing,
+    parse_number,
+)
 from tabwright.plans.bank.schema import PANEL, PRODUCTS, SNAPSHOT_COLUMNS
 from tabwright.sources.csv import read_declared
 from tabwright.sources.output import JobOutput
@@ -23,19 +29,22 @@ TYPED_COLUMNS = [n for n, kind in SNAPSHOT_COLUMNS.items() if kind != "string" o
 EXPORT_SCHEMA = ", ".join(f"{name} string" for name in SNAPSHOT_COLUMNS)
 
 
-def _typed(name: str) -> Column:
+def _parsed(name: str) -> Column:
     if name in TEXT_NUMBERS:
         return parse_number(F.col(name), *TEXT_NUMBERS[name])
-    return F.col(name).try_cast(SNAPSHOT_COLUMNS[name])
+    if name in TYPED_COLUMNS:
+        return F.col(name).try_cast(SNAPSHOT_COLUMNS[name])
+    return null_if_missing(F.trim(name))
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
     """Trim and type the export's text. ``bad_columns`` names a row's unreadable values."""
-    text = lines.select(*[null_if_missing(F.trim(name)).alias(name) for name in lines.columns])
-    both = text.withColumns({f"{name}_text": F.col(name) for name in TYPED_COLUMNS})
-    both = both.withColumns({name: _typed(name) for name in TYPED_COLUMNS})
-    bad = ", ".join(f"IF({n} IS NULL AND {n}_text IS NOT NULL, '{n}', NULL)" for n in TYPED_COLUMNS)
-    return both.selectExpr(*lines.columns, f"concat_ws(',', {bad}) AS bad_columns")
+    bad = [
+        F.when(_parsed(name).isNull() & ~F.trim(name).isin(*MISSING_SPELLINGS), name)
+        for name in TYPED_COLUMNS
+    ]
+    columns = [_parsed(name).alias(name) for name in lines.columns]
+    return lines.select(*columns, F.concat_ws(",", *bad).alias("bad_columns"))
 
 
 def load_snapshots(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +56,7 @@ def load_snapshots(spark: SparkSession, csv_path: str, output_dir: str | None =
     Rerunning after a stop is safe.
     """
     output = JobOutput(spark, output_dir)
-    typed = parse_export(read_declared(spark, csv_path, EXPORT_SCHEMA)).distinct()
+    typed = parse_export(read_declared(spark, csv_path, EXPORT_SCHEMA).distinct())
     table = output.path("snapshots")
     writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(PANEL.period).parquet(table)

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot does not compile longer methods, which wide tables would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -96,6 +96,7 @@ def test_windows_of_short_arrays(apply):
     rows = [[1, 2, 3], [1], []]
     assert apply(lambda x: arrays.trailing(x, 2), rows, "array<int>") == [[2, 3], None, None]
     assert apply(arrays.without_last, rows, "array<int>") == [[1, 2], [], []]
+    assert apply(arrays.differences, rows, "array<int>") == [[1, 1], [], []]
 
 
 def test_polynomial_terms_come_by_degree(table):
