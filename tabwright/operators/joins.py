@@ -34,7 +34,7 @@ def lookup_join(
     left, right = df.withColumn("_key", key), table.withColumn("_key", key).drop(*on)
     probe = right.limit(broadcast_rows + 1).toArrow()
     if probe.num_rows > broadcast_rows or probe.nbytes > BROADCAST_BYTES:
-        joined = skewed_join(left, materialize(right), "_key", frequent_keys(left, "_key"), how)
+        joined = skewed_join(left, materialize(right), "_key", how)
     elif 0 < probe.num_rows <= INLINE_ROWS and {kind for _, kind in table.dtypes} <= _INLINE_TYPES:
         rows = [_literal(row, right.schema) for row in probe.to_pylist()]
         match = F.coalesce(*[F.when(row["_key"] == key, row) for row in rows])
@@ -52,20 +52,13 @@ def _literal(value: object, kind: DataType) -> Column:
     return F.lit(value).cast(kind)
 
 
-def frequent_keys(df: DataFrame, key: str, count: int = HOT_KEYS) -> DataFrame:
-    """The ``count`` most frequent keys. Any other key holds under ``1 / count`` of the rows."""
-    ranked = df.groupBy(key).count().orderBy(F.desc("count"), key)
-    return materialize(ranked.limit(count).select(key))
-
-
-def skewed_join(
-    df: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame, how: str = "inner"
-) -> DataFrame:
+def skewed_join(df: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join with a table that has one row per key, without shuffling the rows of hot keys.
 
-    The table rows of ``hot_keys``, which come from ``frequent_keys``, are broadcast. The rest
-    meet in an ordinary join, which no key can dominate.
+    The table rows of the ``HOT_KEYS`` most frequent keys are broadcast. The rest meet in an
+    ordinary join, where no key holds more than one in ``HOT_KEYS`` of the rows.
     """
-    hot = F.broadcast(hot_keys)
+    frequent = df.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    hot = F.broadcast(materialize(frequent.select(key)))
     hot_rows = df.join(hot, key, "semi").join(F.broadcast(table.join(hot, key, "semi")), key, how)
     return hot_rows.unionByName(df.join(hot, key, "anti").join(table, key, how))

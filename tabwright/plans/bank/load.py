@@ -48,7 +48,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
 
 
 def load_snapshots(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
-    """Store the export under ``snapshots/`` and return ``summarize_months`` of the stored table.
+    """Store the CSV export by month under ``snapshots/`` and return each month's control totals.
 
     Text is trimmed, and blanks and ``NA`` become null. An unreadable value becomes null too; its
     row names it in ``bad_columns``, and the ``bad_values`` report counts them. Each month in the
