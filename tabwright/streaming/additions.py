@@ -1,7 +1,7 @@
 """Monthly counts of added products, kept exact under late and repeated rows.
 
 No row is ever too late, so there is no watermark to expire state by. The state is instead a
-Parquet ledger of the customer-months seen so far, partitioned by month. A delivery reads only
+layered ledger of the customer-months seen so far, partitioned by month. A delivery reads only
 the months next to its own, and corrects the counts by the difference that its new rows make.
 """
 
@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.dates import month_index
 from tabwright.plans.bank.schema import PANEL, SNAPSHOTS
-from tabwright.runtime import collect_bounded, materialize, small_table
+from tabwright.runtime import collect_bounded, materialize
 from tabwright.sources.output import JobOutput
-from tabwright.sources.tables import read_if_present
-from tabwright.streaming.state import VersionedTable, process_available
+from tabwright.streaming.state import LayeredTable, VersionedTable, process_available
 
 MAX_MONTHS_PER_DELIVERY = 12_000
-_LEDGER = "ncodpers bigint, held bigint, version bigint, fecha_dato date"
+_LEDGER = "ncodpers bigint, held bigint, fecha_dato date"
 _COUNTS = "fecha_dato date, product string, additions bigint"
 
 
@@ -35,6 +34,13 @@ class AdditionCounts:
     def _counts(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/counts", _COUNTS)
 
+    @property
+    def _ledger(self) -> LayeredTable:
+        def by_month(rows: DataFrame) -> DataFrame:
+            return rows.hint("rebalance", "fecha_dato")
+
+        return LayeredTable(self.spark, f"{self.folder}/ledger", _LEDGER, by_month, ("fecha_dato",))
+
     def read(self) -> DataFrame:
         """The counts of every month but the earliest so far."""
         counts = self._counts.read()
@@ -61,24 +67,18 @@ class AdditionCounts:
         is_new, differs = F.col("known").isNull(), F.col("added_held") != F.col("added_known")
         changes = materialize(PANEL.with_history(rows, added).where(is_new | differs))
 
-        entries = changes.where(is_new).select(*arrived.columns).hint("rebalance", "fecha_dato")
-        writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("fecha_dato").parquet(f"{self.folder}/ledger/version={version + 1}")
+        self._ledger.write(version + 1, changes.where(is_new).select(*arrived.columns))
         corrected = _corrections(changes).unionByName(self._counts.read(version))
         totals = corrected.groupBy("fecha_dato", "product").sum().toDF(*corrected.columns)
         self._counts.commit(version + 1, totals)
 
     def _adjacent_rows(self, arrived: DataFrame, version: int) -> DataFrame:
         """The ledger rows of the delivery's customers, within a month of any month in it."""
-        reader = self.spark.read.schema(_LEDGER)
-        ledger = read_if_present(lambda: reader.parquet(f"{self.folder}/ledger"))
-        if ledger is None:
-            ledger = small_table(self.spark, [], _LEDGER)
         month = month_index(F.col("fecha_dato"))
         delivered = arrived.select(month).distinct()
         months = collect_bounded(delivered, MAX_MONTHS_PER_DELIVERY, "months")
         adjacent = sorted({index + step for (index,) in months for step in (-1, 0, 1)})
-        nearby = ledger.where((F.col("version") <= version) & month.isin(adjacent))
+        nearby = self._ledger.read(version).where(month.isin(adjacent))
         return nearby.select(*arrived.columns).join(arrived.select("ncodpers"), "ncodpers", "semi")
 
 

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.plans.bank.schema import PANEL, SNAPSHOTS
 from tabwright.sources.output import JobOutput
-from tabwright.streaming.state import VersionedTable, process_available
+from tabwright.streaming.state import LayeredTable, process_available
 
-SCHEMA = "ncodpers bigint, fecha_dato date, bits bigint, held array<string>"
+SCHEMA = "ncodpers bigint, fecha_dato date, bits bigint"
 
 
-def upsert_holdings(table: VersionedTable, delivery: DataFrame) -> None:
+def _newest(rows: DataFrame) -> DataFrame:
     """Keep each customer's newest month. Late and repeated rows therefore change nothing."""
-    version = table.latest_version()
-    arrived = delivery.select("ncodpers", "fecha_dato", PANEL.held().alias("bits"))
-    newest = (
-        arrived.unionByName(table.read(version).drop("held"))
-        .groupBy("ncodpers")
-        .agg(F.max("fecha_dato").alias("fecha_dato"), F.max_by("bits", "fecha_dato").alias("bits"))
+    return rows.groupBy("ncodpers").agg(
+        F.max("fecha_dato").alias("fecha_dato"), F.max_by("bits", "fecha_dato").alias("bits")
     )
-    table.commit(version + 1, newest.withColumn("held", PANEL.names("bits")))
+
+
+def holdings_table(spark: SparkSession, folder: str) -> LayeredTable:
+    """The stored holdings. A customer may have a row in several layers; the newest counts."""
+    return LayeredTable(spark, folder, SCHEMA, _newest)
+
+
+def upsert_holdings(table: LayeredTable, delivery: DataFrame) -> None:
+    """Take in snapshot rows. The work follows the size of the delivery, not that of the table."""
+    arrived = delivery.select("ncodpers", "fecha_dato", PANEL.held().alias("bits"))
+    table.commit(table.latest_version() + 1, arrived)
+
+
+def read_holdings(table: LayeredTable) -> DataFrame:
+    """One row per customer, with their latest month and the products ``held`` then."""
+    return _newest(table.read()).withColumn("held", PANEL.names("bits")).drop("bits")
 
 
 def track_latest_holdings(
@@ -34,7 +43,8 @@ def track_latest_holdings(
 ) -> DataFrame:
     """Merge new snapshot files into ``holdings/`` and return that table."""
     output = JobOutput(spark, output_dir)
-    table = VersionedTable(spark, output.path("holdings"), SCHEMA)
+    table = holdings_table(spark, output.path("holdings"))
     snapshots = SNAPSHOTS.stream(spark, inbox, files_per_batch)
-    process_available(snapshots, partial(upsert_holdings, table), output.path("holdings_progress"))
-    return table.read().drop("bits")
+    progress = output.path("holdings_progress")
+    process_available(snapshots, lambda delivery: upsert_holdings(table, delivery), progress)
+    return read_holdings(table)

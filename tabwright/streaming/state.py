@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.tables import union_all
 from tabwright.runtime import small_table
 from tabwright.sources.tables import read_if_present
 
 NO_VERSION = -1
 KEPT_VERSIONS = 3
+MERGED_LAYERS = 4
 
 
 @dataclass(frozen=True)
@@ -26,9 +28,6 @@ class VersionedTable:
     folder: str
     schema: str
 
-    def _slot(self, version: int) -> str:
-        return f"{self.folder}/slot={version % KEPT_VERSIONS}"
-
     def latest_version(self) -> int:
         """The last committed version, or ``NO_VERSION``."""
         reader = self.spark.read.schema("version long")
@@ -39,15 +38,53 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version``, by default the latest. The table starts out empty."""
         version = self.latest_version() if version is None else version
-        if version == NO_VERSION:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._slot(version))
+        nothing = small_table(self.spark, [], self.schema)
+        return union_all([nothing, *map(self._load, self._parts(version))])
+
+    def write(self, version: int, rows: DataFrame) -> None:
+        """Store the version after the latest, replacing any earlier attempt at it."""
+        rows.write.mode("overwrite").parquet(self._parts(version)[0])
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Write the version after the latest and then publish it."""
-        rows.write.mode("overwrite").parquet(self._slot(version))
+        self.write(version, rows)
         marker = small_table(self.spark, [(version,)], "version long")
-        marker.write.mode("append").parquet(f"{self.folder}/commits")
+        marker.write.parquet(f"{self.folder}/commits/slot={version % KEPT_VERSIONS}", "overwrite")
+
+    def _parts(self, version: int) -> list[str]:
+        return [] if version == NO_VERSION else [f"{self.folder}/slot={version % KEPT_VERSIONS}"]
+
+    def _load(self, part: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(part)
+
+
+@dataclass(frozen=True)
+class LayeredTable(VersionedTable):
+    """A versioned table to which each version adds its rows, without rewriting the others.
+
+    A version is a new layer. Every ``MERGED_LAYERS`` layers of one tier are compacted by ``merge``
+    into one of the next, like a carry when counting. A row is thus rewritten, and a reader opens,
+    only a number of layers that is logarithmic in the number of versions.
+    """
+
+    merge: Callable[[DataFrame], DataFrame]
+    partition_by: tuple[str, ...] = ()
+
+    def write(self, version: int, rows: DataFrame) -> None:
+        """Store the rows that the version after the latest adds, compacting what is due."""
+        newest, *kept = self._parts(version)
+        absorbed = [self._load(part) for part in self._parts(version - 1) if part not in kept]
+        writer = self.merge(union_all([rows, *absorbed])).write.partitionBy(list(self.partition_by))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(newest)
+
+    def _parts(self, version: int) -> list[str]:
+        """The layers of a version, newest first. A slot is reused long after it was absorbed."""
+        parts, count, tier = [], version + 1, 0
+        while count:
+            slots = [(count - back) % (2 * MERGED_LAYERS) for back in range(count % MERGED_LAYERS)]
+            parts += [f"{self.folder}/tier{tier}/layer{slot}" for slot in slots]
+            count, tier = count // MERGED_LAYERS, tier + 1
+        return parts
 
 
 def process_available(stream: DataFrame, apply: Callable[[DataFrame], None], progress: str) -> None:
