@@ -25,7 +25,7 @@ class ForecastRules:
 
     ``window`` terms are fitted at x = ``first_x`` onward. By default the differences are fitted
     newest first and forecasts are truncated toward zero; ``chronological`` and ``rounded`` change
-    that.
+    that. With ``exact_repeats``, a window of equal terms predicts that term, however large.
     """
 
     window: int
@@ -37,6 +37,7 @@ class ForecastRules:
     mode_share: float = 0.1
     chronological: bool = False
     rounded: bool = False
+    exact_repeats: bool = False
 
 
 def ridge_smoother(first_x: int, points: int, degree: int, penalty: float) -> np.ndarray:
@@ -118,7 +119,8 @@ def forecast_next(df: DataFrame, history: str, rules: ForecastRules, output: str
     )
 
     trend = last.cast("double") + dot(offsets, constant(smoother[-1]))
-    on_trend = F.when(flat, last).otherwise(_whole(trend, rules).cast("string"))
+    truncated = _whole(trend, rules).cast("string")
+    on_trend = F.when(flat & rules.exact_repeats, last).otherwise(truncated)
     by_mode = _answer("mode", F.col("mode_term"))
     if rules.fallback == "geometric":
         fallback = F.coalesce(_geometric(window, rules), by_mode)

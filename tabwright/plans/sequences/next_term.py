@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,12 +52,15 @@ def next_terms_by_differences(
 
 
 def predict_last_terms(sequences: DataFrame, rule_sets: Mapping[str, ForecastRules]) -> DataFrame:
-    """Keep each last term as ``hidden`` and forecast it from the rest, one column per rule set."""
+    """Keep each last term as ``hidden`` and forecast it from the rest, one column per rule set.
+
+    Hits are judged on exact integers, so a window of equal terms predicts exactly that term.
+    """
     numbers = F.col("numbers")
     split = {"hidden": F.element_at(numbers, -1), "history": without_last(numbers)}
     rows = with_mode(sequences.withColumns(split), "history")
     for name, rules in rule_sets.items():
-        rows = forecast_next(rows, "history", rules, name)
+        rows = forecast_next(rows, "history", replace(rules, exact_repeats=True), name)
     return rows.select("id", "hidden", *rule_sets)
 
 
