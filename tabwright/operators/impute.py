@@ -16,13 +16,25 @@ from tabwright.operators.quantiles import group_medians
 from tabwright.operators.tables import melt
 
 
-def replace_negatives_with_max(
-    df: DataFrame, column: str, by: Sequence[str] = (), training: DataFrame | None = None
+def fill_coarse_numbers(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sentinels: Sequence[str] = ()
 ) -> DataFrame:
-    """Treat a negative value as a sentinel for "very large" and give it the group's maximum."""
-    maxima = (training or df).groupBy(*by).agg(F.max(column).alias("_max"))
-    replaced = F.when(F.col(column) < 0, F.col("_max")).otherwise(F.col(column))
-    return lookup_join(df, maxima, by).withColumn(column, replaced).drop("_max")
+    """``fill_with_median`` in a single aggregation, for columns of few values, such as ages.
+
+    In the ``sentinels`` columns, a negative value stands for "very large". It becomes the group's
+    maximum, and counts as such toward the median.
+    """
+    statistics, filled = {}, {}
+    for name in columns:
+        value, largest = F.col(name).cast("double"), f"_max_{name}"
+        is_sentinel = (value < 0) & (name in sentinels)
+        ranked = f"if(`{name}` < 0 AND {name in sentinels}, double('inf'), `{name}`)"
+        middle = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {ranked} {{}})"
+        low, high = (F.least(F.expr(middle.format(way)), F.max(value)) for way in ("ASC", "DESC"))
+        statistics |= {largest: F.max(value), f"_median_{name}": (low + high) / 2}
+        filled[name] = F.coalesce(F.when(is_sentinel, F.col(largest)), value, f"_median_{name}")
+    per_group = df.groupBy(*by).agg(*[column.alias(name) for name, column in statistics.items()])
+    return lookup_join(df, per_group, by).withColumns(filled).drop(*statistics)
 
 
 def fill_with_median(
@@ -30,11 +42,13 @@ def fill_with_median(
 ) -> DataFrame:
     """Replace nulls by the group's exact median. All columns share one pass and become doubles."""
     values = melt(training or df, columns, "double", by)
-    medians = group_medians(values, "value", [*by, "column_name"])
     fills = {name: f"_median_{name}" for name in columns}
-    per_group = medians.groupBy(*by).agg(
-        *[F.max(F.when(F.col("column_name") == n, F.col("median"))).alias(fills[n]) for n in fills]
-    )
+    if len(columns) == 1:
+        per_group = group_medians(values, "value", by).toDF(*by, *fills.values())
+    else:
+        medians = group_medians(values, "value", [*by, "column_name"]).groupBy(*by)
+        wide = medians.pivot("column_name", list(columns)).max("median")
+        per_group = wide.withColumnsRenamed(fills)
     filled = {name: F.coalesce(name, fill) for name, fill in fills.items()}
     return lookup_join(df, per_group, by).withColumns(filled).drop(*fills.values())
 

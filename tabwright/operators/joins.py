@@ -26,15 +26,15 @@ def lookup_join(
 ) -> DataFrame:
     """Attach to each row of ``df`` the row of ``table`` with the same keys; null matches null.
 
-    ``table`` has at most one row per key, and ``how`` is ``left`` or ``inner``. Its size decides
-    the method. A handful of rows become constants. Within ``broadcast_rows`` and
-    ``BROADCAST_BYTES`` it is broadcast. A larger one is stored and goes through ``skewed_join``.
+    ``table`` has at most one row per key, and ``how`` is ``left`` or ``inner``. It is computed
+    once, and its size decides the method. A handful of rows become constants. Within
+    ``broadcast_rows`` and ``BROADCAST_BYTES`` it is broadcast. A larger one takes ``skewed_join``.
     """
     key = F.struct(F.lit(True).alias("_any"), *on)
-    left, right = df.withColumn("_key", key), table.withColumn("_key", key).drop(*on)
+    left, right = df.withColumn("_key", key), materialize(table.withColumn("_key", key).drop(*on))
     probe = right.limit(broadcast_rows + 1).toArrow()
     if probe.num_rows > broadcast_rows or probe.nbytes > BROADCAST_BYTES:
-        joined = skewed_join(left, materialize(right), "_key", how)
+        joined = skewed_join(left, right, "_key", how)
     elif 0 < probe.num_rows <= INLINE_ROWS and {kind for _, kind in table.dtypes} <= _INLINE_TYPES:
         rows = [_literal(row, right.schema) for row in probe.to_pylist()]
         match = F.coalesce(*[F.when(row["_key"] == key, row) for row in rows])
@@ -56,9 +56,13 @@ def skewed_join(df: DataFrame, table: DataFrame, key: str, how: str = "inner") -
     """Join with a table that has one row per key, without shuffling the rows of hot keys.
 
     The table rows of the ``HOT_KEYS`` most frequent keys are broadcast. The rest meet in an
-    ordinary join, where no key holds more than one in ``HOT_KEYS`` of the rows.
+    ordinary join, where no key holds more than one in ``HOT_KEYS`` of the rows. If even those
+    rows exceed ``BROADCAST_BYTES``, the whole join is left to adaptive execution to split.
     """
     frequent = df.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
     hot = F.broadcast(materialize(frequent.select(key)))
-    hot_rows = df.join(hot, key, "semi").join(F.broadcast(table.join(hot, key, "semi")), key, how)
+    answers = materialize(table.join(hot, key, "semi"))
+    if (answers.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0) > BROADCAST_BYTES:
+        return df.join(table, key, how)
+    hot_rows = df.join(hot, key, "semi").join(F.broadcast(answers), key, how)
     return hot_rows.unionByName(df.join(hot, key, "anti").join(table, key, how))

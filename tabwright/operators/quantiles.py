@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.ordering import running_total
+from tabwright.runtime import materialize
 
-MAX_VALUES_PER_TASK = 100_000
+MAX_VALUES_PER_TASK = 500_000
 
 
 def exact_quantiles(
@@ -21,15 +22,14 @@ def exact_quantiles(
 ) -> DataFrame:
     """One column per named level, interpolated at position ``q * (n - 1)``; nulls are ignored.
 
-    Equal values are counted first. Spark's ``percentile`` keeps all distinct values of a group in
-    one task's memory, so it is used only if a sketch finds no group with more than ``max_values``
-    of them. Otherwise the wanted positions are looked up in a range-partitioned running count.
+    The table is read once, to count equal values. Spark's ``percentile`` keeps all distinct values
+    of a group in one task's memory, so it is used only if there are at most ``max_values`` of them.
+    Otherwise the wanted positions are looked up in a range-partitioned running count.
     With ``by``, a group without values gives no row.
     """
     known = df.where(F.col(value).isNotNull())
-    counts = known.groupBy(*by, value).agg(F.count("*").alias("_n"))
-    variety = known.groupBy(*by).agg(F.approx_count_distinct(value, 0.15).alias("_values"))
-    if not variety.where(F.col("_values") > max_values).isEmpty():
+    counts = materialize(known.groupBy(*by, value).agg(F.count("*").alias("_n")))
+    if not counts.offset(max_values).isEmpty():
         return _ranked_quantiles(counts, value, levels, by)
     found = F.percentile(value, list(levels.values()), F.col("_n"))
     return counts.groupBy(*by).agg(found.alias("_q")).select(*by, *_by_name(levels))

@@ -15,7 +15,7 @@ from tabwright.functions.parsing import INTEGER, parse_number
 from tabwright.functions.text import prefix_code
 from tabwright.functions.vectors import FeatureBlock, assemble, scalar_block
 from tabwright.operators.encode import learn_levels, one_hot
-from tabwright.operators.impute import fill_with_median, replace_negatives_with_max
+from tabwright.operators.impute import fill_coarse_numbers, fill_with_median
 from tabwright.operators.splits import is_held_out, sample_ranks
 from tabwright.operators.tables import subset, tagged_union, union_all
 from tabwright.plans.bank.schema import (
@@ -91,8 +91,7 @@ def clean_profiles(
     The order matters: incomes are filled per age band, which needs the ages filled first.
     """
     profiles = materialize(parse_profiles(rows, [*parsed_profile(), *carry]))
-    profiles = replace_negatives_with_max(profiles, "seniority", by)
-    profiles = with_age_band(fill_with_median(profiles, ["age", "seniority"], by))
+    profiles = with_age_band(fill_coarse_numbers(profiles, ["age", "seniority"], by, ["seniority"]))
     profiles = fill_with_median(profiles, ["income"], [*by, *INCOME_GROUP])
     return profiles.fillna(0, list(PROFILE_NUMBERS))
 

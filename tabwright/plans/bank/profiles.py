@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import profile
-from tabwright.operators.impute import fill_with_median
+from tabwright.operators.impute import fill_coarse_numbers, fill_with_median
 from tabwright.operators.quantiles import approximate_quantiles, group_medians
 from tabwright.operators.tables import melt
 from tabwright.plans.bank.features import INCOME_GROUP, parse_profiles, with_age_band
@@ -35,7 +35,7 @@ def _month(spark: SparkSession, input_dir: str, month: date) -> DataFrame:
 
 def _incomes_by_group(rows: DataFrame) -> DataFrame:
     parsed = materialize(parse_profiles(rows, ["age", "segment", "income"]))
-    return with_age_band(fill_with_median(parsed, ["age"], ["fecha_dato"]))
+    return with_age_band(fill_coarse_numbers(parsed, ["age"], ["fecha_dato"]))
 
 
 def customer_profile(spark: SparkSession, input_dir: str, month: date = LATEST_MONTH) -> DataFrame:
