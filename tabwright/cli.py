@@ -7,16 +7,26 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import streaming
-from tabwright.plans import bank, digits, houses, molecules, passengers, sequences, shelter
+from tabwright.plans import (
+    bank,
+    digits,
+    houses,
+    matrices,
+    molecules,
+    passengers,
+    sequences,
+    shelter,
+)
 from tabwright.runtime import build_session
 from tabwright.sources.output import JobOutput
 
-TASKS = (bank, houses, shelter, passengers, digits, molecules, sequences, streaming)
+TASKS = (bank, houses, shelter, passengers, digits, molecules, sequences, matrices, streaming)
 _READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
@@ -47,21 +57,26 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame
     parser.set_defaults(job=job)
 
 
+def add_jobs(parser: argparse.ArgumentParser, task: ModuleType) -> argparse.ArgumentParser:
+    """Give ``parser`` a subcommand per job of ``task``, with the job's parameters as arguments."""
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+    for job in (getattr(task, name) for name in task.__all__):
+        job_parser = jobs.add_parser(
+            job.__name__.replace("_", "-"),
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            argument_default=argparse.SUPPRESS,
+        )
+        _add_arguments(job_parser, job)
+    return parser
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per task and job, with the job's own parameters as arguments."""
+    """One subcommand per task, and below it one per job."""
     parser = argparse.ArgumentParser(prog="tabwright")
     tasks = parser.add_subparsers(required=True, metavar="TASK")
     for task in TASKS:
-        task_parser = tasks.add_parser(task.__name__.rpartition(".")[2], help=_summary(task))
-        jobs = task_parser.add_subparsers(required=True, metavar="JOB")
-        for job in (getattr(task, name) for name in task.__all__):
-            job_parser = jobs.add_parser(
-                job.__name__.replace("_", "-"),
-                help=_summary(job),
-                description=inspect.getdoc(job),
-                argument_default=argparse.SUPPRESS,
-            )
-            _add_arguments(job_parser, job)
+        add_jobs(tasks.add_parser(task.__name__.rpartition(".")[2], help=_summary(task)), task)
     return parser
 
 
@@ -74,9 +89,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     output.table("result", job(spark, **options))
 
 
-def main() -> None:
+def main(parser: argparse.ArgumentParser | None = None) -> None:
     """The console entry point."""
-    arguments = build_parser().parse_args()
+    arguments = (parser or build_parser()).parse_args()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
     with build_session(f"tabwright {arguments.job.__name__}") as spark:

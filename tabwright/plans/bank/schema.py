@@ -60,6 +60,6 @@ CUSTOMER_COLUMNS = {
 }
 SNAPSHOT_COLUMNS = {**CUSTOMER_COLUMNS, **dict.fromkeys(PRODUCTS, "int")}
 
-SNAPSHOTS = Table("bank_snapshots", ", ".join(map(" ".join, SNAPSHOT_COLUMNS.items())))
-SCORING = Table("bank_scoring", ", ".join(map(" ".join, CUSTOMER_COLUMNS.items())))
+SNAPSHOTS = Table("bank_snapshots", ", ".join(map(" ".join, SNAPSHOT_COLUMNS.items())), keys=2)
+SCORING = Table("bank_scoring", ", ".join(map(" ".join, CUSTOMER_COLUMNS.items())), keys=2)
 PANEL = Panel("ncodpers", "fecha_dato", PRODUCTS)

@@ -23,12 +23,10 @@ def _profile(houses: DataFrame) -> DataFrame:
     )
 
 
-def csv_profile(spark: SparkSession, input_dir: str, multi_line: bool = False) -> DataFrame:
+def csv_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """The inferred kind and the fill of each column of the training and test CSV exports."""
     paths = {"train": f"{input_dir}/{TRAIN.name}.csv", "test": f"{input_dir}/{TEST.name}.csv"}
-    return tagged_union(
-        {name: _profile(read_inferred(spark, path, multi_line)) for name, path in paths.items()}
-    )
+    return tagged_union({name: _profile(read_inferred(spark, at)) for name, at in paths.items()})
 
 
 def numeric_summary(spark: SparkSession, input_dir: str) -> DataFrame:

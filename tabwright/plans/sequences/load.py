@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.integers import is_integer_list, parse_integer_list
-from tabwright.plans.sequences.schema import SEQUENCES
-from tabwright.sources.csv import read_declared
+from tabwright.sources.csv import read_text_by_header
 from tabwright.sources.output import JobOutput
 
 
@@ -23,11 +22,10 @@ def screened_sequences(rows: DataFrame, output: JobOutput) -> DataFrame:
     return valid_sequences(rows)
 
 
-def load_sequences(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, multi_line: bool = False
-) -> DataFrame:
+def load_sequences(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
     """The valid sequences of a CSV export, with their length and last term."""
-    rows = read_declared(spark, csv_path, SEQUENCES.schema, multi_line)
+    text = read_text_by_header(spark, csv_path, ["id", "terms"])
+    rows = text.withColumn("id", F.col("id").cast("long"))
     return screened_sequences(rows, JobOutput(spark, output_dir)).withColumns(
         {"term_count": F.size("numbers"), "last_term": F.element_at("numbers", -1)}
     )

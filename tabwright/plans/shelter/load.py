@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.ordering import sequential_ids
 from tabwright.plans.shelter.schema import TEXT_COLUMNS
-from tabwright.sources.csv import read_text_by_header
+from tabwright.runtime import materialize
+from tabwright.sources.csv import text_columns
+from tabwright.sources.output import JobOutput
+from tabwright.sources.records import Records
 
 
-def load_animals(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
+def load_animals(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
     """The animals with their text untouched, numbered from 1 by ``row_pos`` in ``submission_id``.
 
-    Each file may order its columns differently; one that lacks a column stops the job.
+    Each file may order its columns differently; one that lacks a column stops the job. Records
+    that are malformed or have no ``row_pos`` are quarantined with their line numbers.
     """
-    text = read_text_by_header(spark, csv_path, ["row_pos", *TEXT_COLUMNS], multi_line)
-    animals = text.withColumn("row_pos", F.col("row_pos").cast("long"))
-    numbered = sequential_ids(animals, ["row_pos"], "submission_id")
+    text = text_columns(Records.read(spark, csv_path), ["row_pos", *TEXT_COLUMNS])
+    records = materialize(text.withColumn("row_pos", F.col("row_pos").try_cast("long")))
+    JobOutput(spark, output_dir).quarantine(records.where("row_pos IS NULL"))
+    numbered = sequential_ids(records.where("row_pos IS NOT NULL"), ["row_pos"], "submission_id")
     return numbered.select("row_pos", "submission_id", *TEXT_COLUMNS)

@@ -1,22 +1,16 @@
-"""Headered CSV files in the RFC 4180 dialect, where a quote inside a field is doubled.
-
-``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
-"""
+"""Headered CSV files in the RFC 4180 dialect, where a quote inside a field is doubled."""
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tabwright.functions.parsing import INTEGER, SCIENTIFIC, null_if_missing, parse_number
-from tabwright.functions.vectors import is_complete
-from tabwright.operators.tables import melt, union_all
+from tabwright.operators.tables import melt
 from tabwright.runtime import materialize
+from tabwright.sources.records import Records
 
 DIALECT = {
     "header": True,
@@ -30,9 +24,8 @@ class MissingColumnsError(ValueError):
     """A CSV file's header lacks a column that the job needs."""
 
 
-def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    # Without enforceSchema, Spark checks every file's header instead of trusting positions.
-    return spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False)
+class MalformedRecordsError(ValueError):
+    """A CSV file has records with broken quotes, the wrong number of fields, or no key."""
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options: object) -> None:
@@ -40,20 +33,58 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options:
     df.write.options(**{**DIALECT, **options}).mode(mode).csv(path)
 
 
-def read_declared(
-    spark: SparkSession, path: str, schema: str, multi_line: bool = False
-) -> DataFrame:
-    """Read files whose headers match ``schema``. Selecting fewer columns skips parsing the rest."""
-    return _reader(spark, multi_line).schema(schema).csv(path)
+def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan files of one record per line whose headers match ``schema``, with no copy made.
+
+    Selecting fewer columns skips parsing the rest. A line that cannot be parsed stops the job.
+    """
+    # Without enforceSchema, Spark checks every file's header instead of trusting positions.
+    return spark.read.csv(path, schema, **DIALECT, enforceSchema=False, mode="FAILFAST")
+
+
+def named_fields(records: Records, names: Sequence[str]) -> Column:
+    """The array of each record's fields with these names, in any case and wherever they stand."""
+    positions = []
+    for header in records.headers:
+        places = {name.strip().lower(): i for i, name in reversed(list(enumerate(header)))}
+        if missing := [name for name in names if name.strip().lower() not in places]:
+            raise MissingColumnsError(f"a CSV header lacks the columns {', '.join(missing)}")
+        positions.append(f"array({', '.join(str(places[n.strip().lower()]) for n in names)})")
+    by_header = ", ".join(positions) or "array(0)"
+    return F.expr(f"transform(array({by_header})[header], i -> get(fields, i))")
+
+
+def text_columns(records: Records, names: Sequence[str]) -> DataFrame:
+    """``line_no``, the named fields as untouched text, and a malformed record's ``broken_line``."""
+    chosen = records.rows.withColumn("chosen", named_fields(records, names))
+    columns = [F.col("chosen")[i].alias(name) for i, name in enumerate(names)]
+    broken = F.when(F.col("fields").isNull(), F.col("text")).alias("broken_line")
+    return chosen.select("line_no", *columns, broken)
+
 
+def require_sound(rows: DataFrame, path: str) -> DataFrame:
+    """Stop if any row has a ``broken_line``; otherwise drop that column and ``line_no``."""
+    broken = rows.where(F.col("broken_line").isNotNull()).select("line_no")
+    if first := [str(number) for (number,) in broken.orderBy("line_no").head(5)]:
+        raise MalformedRecordsError(f"{path} is malformed, first in data lines {', '.join(first)}")
+    return rows.drop("line_no", "broken_line")
 
-def read_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+
+def read_text_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read ``columns`` as untouched text; blanks stay empty. A malformed record stops the job."""
+    return require_sound(text_columns(Records.read(spark, path), columns), path)
+
+
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read files without a schema. An empty field and ``NA`` are null.
 
     A column whose values are all numbers, judged over all rows, becomes ``bigint`` or ``double``.
     Spark's own inference knows only one null spelling, and takes codes like ``1D`` for numbers.
     """
-    raw = _reader(spark, multi_line).csv(path)
+    records = Records.read(spark, path)
+    if not records.headers:
+        raise MissingColumnsError(f"no file under {path} has a header")
+    raw = require_sound(materialize(text_columns(records, records.headers[0])), path)
     text = raw.select(*[null_if_missing(raw[i]).alias(name) for i, name in enumerate(raw.columns)])
     value = F.col("value")
     kind = (
@@ -68,49 +99,28 @@ def read_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> D
     )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path``, grouped by their first line."""
-    first_splits = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    lines = first_splits.select(
-        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("line")
-    )
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
-    groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
-    return {header: [unquote(file) for file in files] for header, files in groups}
+def read_matrix(spark: SparkSession, path: str, label_names: Sequence[str]) -> DataFrame:
+    """Read all-numeric files as ``line_no``, ``label``, ``features`` and ``broken_line``.
 
-
-def read_text_by_header(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False
-) -> DataFrame:
-    """Read ``columns`` as untouched text, wherever each file has them; blanks stay empty."""
-    groups = _files_by_header(spark, path)
-    if not groups:
-        raise MissingColumnsError(f"no file under {path} has a header")
-    parts = []
-    for header, files in groups.items():
-        names = next(csv.reader([header]), [])
-        if missing := [name for name in columns if name not in names]:
-            raise MissingColumnsError(f"{files[0]} lacks the columns {', '.join(missing)}")
-        schema = ", ".join(f"`{name}` string" for name in names)
-        reader = _reader(spark, multi_line).schema(schema)
-        parts.append(reader.csv(files if len(groups) > 1 else path).select(*columns))
-    return union_all(parts).fillna("")
-
-
-def read_matrix(
-    spark: SparkSession, path: str, schema: StructType, fields: Sequence[str]
-) -> DataFrame:
-    """Read wide numeric files, in which ``fields`` stand for the array that ends ``schema``.
-
-    A short, long or unreadable line is never padded or cut: its array is null, and the added
-    column ``broken_line`` keeps its text.
+    A first column with one of ``label_names`` is the label. A short, long or unreadable line is
+    never padded or cut: it has no label and no features, and ``broken_line`` keeps its text.
     """
-    *leading, array = schema.fields
-    vector, elements = array.name, [StructField(n, array.dataType.elementType) for n in fields]
-    reader = _reader(spark, multi_line=False).option("columnNameOfCorruptRecord", "broken_line")
-    wide = reader.schema(StructType(leading + elements).add("broken_line", "string")).csv(path)
-    values = f"array({', '.join(f'`{name}`' for name in fields)}) AS {vector}"
-    # Spark only notices a wrong field count while it parses every column, so keep that result.
-    rows = materialize(wide.selectExpr(*schema.names[:-1], values, "broken_line"))
-    sound = F.col("broken_line").isNull() & is_complete(F.col(vector), len(fields))
-    return rows.withColumn(vector, F.when(sound, F.col(vector)))
+    records, wanted = Records.read(spark, path, quoted_breaks=False), [*map(str.lower, label_names)]
+    leading = [int(bool(h) and h[0].strip().lower() in wanted) for h in records.headers]
+    labels, numbers = F.get(F.lit([*leading, 0]), F.col("header")), F.col("numbers")
+    parsed = records.rows.withColumns(
+        {
+            "numbers": F.transform("fields", lambda field: parse_number(field, SCIENTIFIC)),
+            "label": F.when(labels == 1, parse_number(F.col("fields")[0], SCIENTIFIC)),
+        }
+    )
+    label = F.col("label").try_cast("int")
+    sound = F.forall(numbers, lambda n: n.isNotNull()) & label.eqNullSafe(F.col("label"))
+    return materialize(
+        parsed.withColumn("sound", sound).select(
+            "line_no",
+            F.when(F.col("sound"), label).alias("label"),
+            F.when(F.col("sound"), F.slice(numbers, labels + 1, F.size(numbers))).alias("features"),
+            F.when(F.col("sound"), None).otherwise(F.col("text")).alias("broken_line"),
+        )
+    )

@@ -7,9 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.sources.csv import read_declared, read_matrix
+from tabwright.functions.vectors import is_complete
+from tabwright.runtime import materialize
+from tabwright.sources.csv import named_fields, require_sound
+from tabwright.sources.records import Records
+
+# The key of tables whose CSV files need not have one: their lines are then numbered in file order.
+POSITION = "row_pos"
 
 
 def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
@@ -27,11 +34,13 @@ class Table:
     """A table's name in an input folder, and its schema as DDL.
 
     If the last column is an array, ``csv_fields`` names the CSV fields that hold its elements.
+    The first ``keys`` columns are never null.
     """
 
     name: str
     schema: str
     csv_fields: tuple[str, ...] = ()
+    keys: int = 1
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read ``<name>.parquet`` or, failing that, ``<name>.csv``; either may be a folder."""
@@ -44,12 +53,41 @@ class Table:
         return table
 
     def read_csv(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read ``<name>.csv``. Numbers may be padded, and unreadable ones are null."""
+        """Read ``<name>.csv``, finding the columns by header. Blank or unreadable values are null.
+
+        A malformed record or a missing key stops the job. In a table with an array, a record with
+        a key stays instead, with a null array and its text in ``broken_line``, to be quarantined.
+        """
         path, schema = f"{folder}/{self.name}.csv", StructType.fromDDL(self.schema)
+        rows = self._typed(Records.read(spark, path), schema)
+        keyed = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in schema.names[: self.keys]))
+        sound = F.col("_well_formed") & keyed
+        if self.csv_fields:
+            array = schema.names[-1]
+            complete = sound & is_complete(F.col(array), len(self.csv_fields))
+            rows = rows.withColumn(array, F.when(complete, F.col(array)))
+            sound = F.col(array).isNotNull()
+        broken = F.when(~sound, F.col("_line")).alias("broken_line")
+        parsed = materialize(rows.select("line_no", *schema.names, broken))
+        if not self.csv_fields:
+            return require_sound(parsed, path)
+        require_sound(parsed.where(~keyed), path)
+        return parsed.drop("line_no")
+
+    def _typed(self, records: Records, schema: StructType) -> DataFrame:
+        scalars = schema.names[:-1] if self.csv_fields else schema.names
+        headings = {name.strip().lower() for header in records.headers for name in header}
+        names = [name for name in scalars if name != POSITION or POSITION in headings]
+        # Even a line of the wrong length still tells which row it was meant to be.
+        rows = records.rows.withColumn("_well_formed", F.col("fields").isNotNull())
+        rows = rows.withColumn("fields", F.coalesce("fields", F.split("text", ",")))
+        rows = rows.withColumn("fields", named_fields(records, [*names, *self.csv_fields]))
+        text = {POSITION: F.col("line_no")}
+        text |= {name: F.nullif(F.col("fields")[i], F.lit("")) for i, name in enumerate(names)}
         if self.csv_fields:
-            return read_matrix(spark, path, schema, self.csv_fields)
-        text = read_declared(spark, path, ", ".join(f"{name} string" for name in schema.names))
-        return text.select(*[text[field.name].try_cast(field.dataType) for field in schema])
+            text[schema.names[-1]] = F.slice("fields", len(names) + 1, len(self.csv_fields))
+        typed = [text[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
+        return rows.select("line_no", "_well_formed", F.col("text").alias("_line"), *typed)
 
     def stream(self, spark: SparkSession, inbox: str, files_per_batch: int | None) -> DataFrame:
         """Read the Parquet files that arrive anywhere under ``inbox``."""
