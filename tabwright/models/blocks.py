@@ -1,4 +1,8 @@
-"""A training table packed for many passes: each Spark row holds the matrices of many rows."""
+"""A training table packed for many passes: each element holds the matrices of many rows.
+
+As in MLlib, this is an RDD, because planning a query for each of hundreds of passes would cost more
+than many of the passes do.
+"""
 
 from __future__ import annotations
 
@@ -10,18 +14,20 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.models.base import training_columns
-from tabwright.operators.matrices import Batch, as_batch, pack, tree_reduce, unpack_all
-from tabwright.runtime import core_count, materialize, ship_package, tune_worker
+from tabwright.operators.matrices import Batch, as_batch, from_batches, tree_reduce
+from tabwright.runtime import core_count, shared_folder
 
 T = TypeVar("T")
 
 VALUES_PER_PARTITION = 16_000_000
 MIN_WORK_PER_TASK = 600_000
 MIN_BLOCK_BYTES = 4 << 20
+MAX_REPLAYED_CHANGES = 25
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -37,65 +43,60 @@ def hashed_uniform(keys: np.ndarray, stream: np.ndarray | int, seed: int) -> np.
     return (_mix(keys.astype(np.uint64) + _mix(streams)) >> np.uint64(11)) * 2.0**-53
 
 
-def _block_row(block: Batch) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pack(block)]})
-
-
-def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
     """Turn Arrow batches into blocks; those of narrow tables are joined into fewer, longer ones."""
     for first in batches:
         parts = [first, *islice(batches, MIN_BLOCK_BYTES // first.nbytes)]
         block = as_batch(pa.concat_batches(parts))
-        yield _block_row({**block, "features": block["features"].astype(np.float32)})
+        yield {**block, "features": block["features"].astype(np.float32)}
+
+
+def _computed(blocks: RDD, checkpoint: bool) -> RDD:
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    if checkpoint:
+        blocks.checkpoint()
+    blocks.count()
+    return blocks
 
 
 class Blocks:
     """The checkpointed and cached blocks of a training table. Use it as a context manager.
 
     Rows are placed and ordered by ``id``, so the blocks, and with them every fitted model, do not
-    depend on how the input was stored. ``effort`` says how often a pass touches each value; a
-    small table is spread over only as many tasks as that work is worth.
+    depend on how the input was stored. A large table gets a task per ``VALUES_PER_PARTITION``.
+    ``effort`` says how often a pass touches each value; a small table is spread over only as many
+    tasks as that work is worth.
     """
 
     def __init__(self, train: DataFrame, effort: int) -> None:
         spark = train.sparkSession
-        ship_package(spark)
+        shared_folder(spark)
         self.rows, self.width = train.agg(F.count("*"), F.max(F.size("features"))).first()
         values = self.rows * (self.width or 0)
         worthwhile = min(core_count(spark), math.ceil(values * effort / MIN_WORK_PER_TASK))
         self.partitions = max(1, worthwhile, math.ceil(values / VALUES_PER_PARTITION))
         placed = training_columns(train).repartition(self.partitions, "id")
-        packed = placed.sortWithinPartitions("id").mapInArrow(_pack_batches, "block binary")
-        self._frame = materialize(packed).persist()
+        packed = from_batches(placed.sortWithinPartitions("id"), _pack_batches)
+        self.rdd, self._replayed = _computed(packed, checkpoint=True), 0
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._frame.unpersist()
-
-    def expand(self, rows: Callable[[Batch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The table of the rows that ``rows`` derives from each block."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tune_worker()
-            for batch in batches:
-                for block in unpack_all(batch["block"]):
-                    yield from rows(block)
-
-        return self._frame.mapInArrow(run, schema)
-
-    def update(self, change: Callable[[Batch], Batch]) -> None:
-        """Replace every block and cut the lineage."""
-        changed = self.expand(lambda block: iter([_block_row(change(block))]), "block binary")
-        previous, self._frame = self._frame, materialize(changed).persist()
+        self.rdd.unpersist()
+
+    def update(self, change: Callable[[Batch], Batch], checkpoint: bool = True) -> None:
+        """Replace every block.
+
+        Without ``checkpoint`` nothing is written: a lost partition replays the changes since the
+        last checkpoint, of which there are never more than ``MAX_REPLAYED_CHANGES``.
+        """
+        checkpoint = checkpoint or self._replayed == MAX_REPLAYED_CHANGES
+        previous, shared = self.rdd, self.rdd.context.broadcast(change)
+        self.rdd = _computed(previous.map(lambda block: shared.value(block)), checkpoint)
+        self._replayed = 0 if checkpoint else self._replayed + 1
         previous.unpersist()
 
     def aggregate(self, summarize: Callable[[Batch], T], combine: Callable[[T, T], T] = add) -> T:
         """One pass: summarise every block and combine the summaries."""
-        return tree_reduce(
-            self._frame,
-            self.partitions,
-            lambda batch: map(summarize, unpack_all(batch["block"])),
-            combine,
-        )
+        return tree_reduce(self.rdd.map(summarize), combine)

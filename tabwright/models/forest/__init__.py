@@ -1,12 +1,9 @@
-"""Deep random forests that are stored as a table, with out-of-bag scoring.
+"""Random forests for what MLlib's lack: out-of-bag scores and thousands of deep trees.
 
-MLlib's forests, which ``models.mllib`` offers for shallow trees, keep every node in one process
-and do not reveal their bootstrap samples. Here a forest is grown by two kinds of Spark job:
-
-1. While a node holds many samples, its histogram is a grouped sum over the whole table. These few
-   upper nodes form the *trunk*, which is broadcast.
-2. The samples of all lighter nodes are shuffled into *groves* of bounded size, where their
-   subtrees are finished. Groves stay in a table; scoring sends rows to them and sums the votes.
+They grow as MLlib's do, one level per Spark aggregation. Every task tallies its own rows per node
+and bin, the tallies are summed by node, and the best splits come back. Rows never move, neither for
+training nor for scoring. Unlike in MLlib, tallies are sparse, which keeps deep levels cheap, and
+the bootstrap is a hash of the row's id, so it is known which trees never saw a row.
 """
 
 from tabwright.models.forest.learner import RandomForest

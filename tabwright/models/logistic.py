@@ -11,9 +11,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from tabwright.models.base import NO_FOLD, NUMBER, LinearModel, included, sigmoid, training_columns
-from tabwright.models.descent import add_pairs
 from tabwright.models.mllib import SparkLearner
-from tabwright.operators.matrices import Batch, aggregate
+from tabwright.operators.matrices import Batch, add_each, aggregate
 
 NEWTON_STEPS = 2
 _MLLIB_PARAMS = {"standardization": False, "maxIter": 500, "tol": 1e-10}
@@ -49,7 +48,7 @@ class Logistic:
         for _ in range(NEWTON_STEPS if mixed.any() else 0):
             current = coefficients[mixed]
             derive = partial(_gradients_and_hessians, current, np.compress(mixed, leave_out))
-            gradients, hessians = aggregate(training_columns(train), derive, add_pairs)
+            gradients, hessians = aggregate(training_columns(train), derive, add_each)
             steps = np.linalg.solve(hessians + penalty, (gradients + current @ penalty)[..., None])
             coefficients[mixed] -= steps[..., 0]
         weights, intercepts = coefficients[:, None, :-1], coefficients[:, -1:]

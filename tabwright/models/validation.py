@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.models.base import NO_FOLD, Learner, Model
@@ -51,6 +51,23 @@ def summarize_folds(metrics: DataFrame, names: Sequence[str], by: Sequence[str]
     )
 
 
+def in_fold_order(name: str) -> Column:
+    """Aggregate: ``fold_<name>``, a measure of each held-out fold in turn."""
+    held_out = F.when(F.col("left_out") != NO_FOLD, F.struct("left_out", name))
+    return F.sort_array(F.collect_list(held_out))[name].alias(f"fold_{name}")
+
+
+def train_and_validation(metrics: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """From measures per ``subset``: ``validation_rows``, then ``<subset>_<name>`` for both."""
+
+    def of(side: str, name: str) -> Column:
+        return F.max(F.when(F.col("subset") == side, F.col(name)))
+
+    measures = [of(side, n).alias(f"{side}_{n}") for side in ("train", "validation") for n in names]
+    held_out = F.coalesce(of("validation", "rows"), F.lit(0)).alias("validation_rows")
+    return metrics.groupBy(key).agg(held_out, *measures)
+
+
 def fit_and_predict(
     learners: Mapping[str, Learner],
     train: DataFrame,
@@ -86,6 +103,28 @@ def fit_settings(
     return in_parallel(train.sparkSession, lambda learner: learner.fit(train, leave_out), settings)
 
 
+def predict_settings(
+    settings: Sequence[Learner],
+    train: DataFrame,
+    rows: DataFrame,
+    leave_out: Sequence[int] = (NO_FOLD,),
+) -> DataFrame:
+    """Fit settings of one learner; one scan scores ``rows`` with each ``setting`` (from 1)."""
+    scored, names = rows, [str(i + 1) for i in range(len(settings))]
+    for name, model in zip(names, fit_settings(settings, train, leave_out)):
+        scored = model.predict(scored, name)
+    stacked = scored.unpivot(rows.drop("features").columns, names, "setting", "prediction")
+    return stacked.withColumn("setting", F.col("setting").cast("int"))
+
+
+def measure_folds(
+    settings: Sequence[Learner], train: DataFrame, folds: int, measure: Measure
+) -> DataFrame:
+    """``measure`` of each ``setting`` on each ``left_out`` fold."""
+    scored = predict_settings(settings, train, out_of_fold(train), list(range(folds)))
+    return measure(scored, ["setting", "left_out"])
+
+
 def grid_search(
     settings: Sequence[Learner], train: DataFrame, folds: int, measure: Measure, score: str
 ) -> tuple[DataFrame, Model]:
@@ -94,15 +133,8 @@ def grid_search(
     Returns ``setting`` (from 1), ``cv_<score>`` and ``is_best``, and the winner refitted on all
     rows.
     """
-    scored, names = out_of_fold(train), [str(i + 1) for i in range(len(settings))]
-    for name, model in zip(names, fit_settings(settings, train, list(range(folds)))):
-        scored = model.predict(scored, name)
-    stacked = scored.unpivot(["left_out", "label"], names, "setting", "prediction")
-    means = (
-        measure(stacked, ["setting", "left_out"])
-        .groupBy(F.col("setting").cast("int").alias("setting"))
-        .agg(F.avg(score).alias(f"cv_{score}"))
-    )
+    per_fold = measure_folds(settings, train, folds, measure)
+    means = per_fold.groupBy("setting").agg(F.avg(score).alias(f"cv_{score}"))
     results = mark_best(means, f"cv_{score}", "setting")
     best = results.where("is_best").first()["setting"]
     return results, settings[best - 1].fit(train)

@@ -4,89 +4,78 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
-from typing import Any, TypeVar
+from operator import add, itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabwright.functions.vectors import to_numpy
-from tabwright.runtime import core_count, ship_package, tune_worker
+from tabwright.runtime import ship_package
 
 T = TypeVar("T")
 Batch = dict[str, np.ndarray]
 
 FAN_IN = 32
-TASKS_PER_CORE = 4
-_PARTIAL_SCHEMA = StructType().add("slot", "long").add("value", "binary")
 
 
-def pack(value: object) -> bytes:
-    """Serialise arrays for a ``binary`` column that lives only as long as the running job."""
-    return pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+def as_batch(batch: pa.RecordBatch) -> Batch:
+    """The columns of an Arrow batch as NumPy arrays, by name."""
+    return {name: to_numpy(batch[name]) for name in batch.schema.names}
 
 
-def unpack_all(column: pa.Array | pa.ChunkedArray) -> Iterator[Any]:
-    """The values that ``pack`` put into a column."""
-    return (pickle.loads(cell.as_buffer()) for cell in column)
+def from_batches(df: DataFrame, derive: Callable[[Iterator[pa.RecordBatch]], Iterable[T]]) -> RDD:
+    """The values, typically matrices, that ``derive`` makes of each partition's Arrow batches."""
+    ship_package(df.sparkSession)
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value in derive(batch for batch in batches if batch.num_rows):
+            yield pa.record_batch({"value": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 
-def as_batch(batch: pa.RecordBatch) -> Batch:
-    """The columns of an Arrow batch as NumPy arrays, by name."""
-    return {name: to_numpy(batch[name]) for name in batch.schema.names}
+    return df.mapInArrow(encode, "value binary").rdd.map(lambda row: pickle.loads(row.value))
 
 
-def tree_reduce(
-    df: DataFrame,
-    partitions: int | None,
-    summaries: Callable[[pa.RecordBatch], Iterator[T]],
-    combine: Callable[[T, T], T],
-) -> T | None:
-    """Combine the summaries of all batches of a table, which has ``partitions`` if that is known.
+def _reduced(values: Iterator[T], combine: Callable[[T, T], T]) -> list[T]:
+    """The combination of all values as a list of one, or an empty list."""
+    return [reduce(combine, values, first) for first in values]
 
-    A few tasks per core each send one value, and no process receives more than ``FAN_IN`` of
-    them. Values are combined in partition order, not as they arrive. No rows give None.
-    """
-    ship_package(df.sparkSession)
-    most = TASKS_PER_CORE * core_count(df.sparkSession)
-    if partitions is None or partitions > most:
-        df, partitions = df.coalesce(most), most
 
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tune_worker()
-        values = (value for batch in batches if batch.num_rows for value in summaries(batch))
-        if (first := next(values, None)) is not None:
-            total = pack(reduce(combine, values, first))
-            yield pa.record_batch({"slot": [TaskContext.get().partitionId()], "value": [total]})
+def tree_reduce(values: RDD, combine: Callable[[T, T], T]) -> T | None:
+    """Like ``RDD.treeReduce``, but in partition order, so that a fitted model is repeatable.
 
-    def merge(table: pa.Table) -> T:
-        values = dict(zip(table["slot"].to_pylist(), unpack_all(table["value"])))
-        return reduce(combine, [values[slot] for slot in sorted(values)])
+    No process receives more than ``FAN_IN`` values. No values give None.
+    """
+    fan_in = FAN_IN
 
-    def merge_siblings(table: pa.Table) -> pa.Table:
-        return pa.table({"slot": table["parent"][:1], "value": [pack(merge(table))]})
+    def in_order(numbered: Iterable[tuple[int, T]]) -> T:
+        return reduce(combine, [value for _, value in sorted(numbered, key=itemgetter(0))])
 
-    partials = df.mapInArrow(summarize_partition, _PARTIAL_SCHEMA)
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        siblings = partials.withColumn("parent", F.expr(f"slot div {FAN_IN}")).groupBy("parent")
-        partials = siblings.applyInArrow(merge_siblings, _PARTIAL_SCHEMA)
-    collected = partials.toArrow()
-    return merge(collected) if collected.num_rows else None
+    partials = values.mapPartitionsWithIndex(
+        lambda number, own: [(number, total) for total in _reduced(iter(own), combine)]
+    )
+    while (count := partials.getNumPartitions()) > fan_in:
+        siblings = partials.groupBy(lambda pair: pair[0] // fan_in, math.ceil(count / fan_in))
+        partials = siblings.mapValues(in_order)
+    return in_order(collected) if (collected := partials.collect()) else None
 
 
 def aggregate(
     df: DataFrame, summarize: Callable[[Batch], T], combine: Callable[[T, T], T] = add
 ) -> T | None:
-    """Summarise ``df`` in one pass. The summary's size must not depend on the number of rows."""
-    return tree_reduce(df, None, lambda batch: iter([summarize(as_batch(batch))]), combine)
+    """Summarise ``df`` with a task per partition. A summary's size must not grow with the rows."""
+    summaries = from_batches(df, lambda own: _reduced(map(summarize, map(as_batch, own)), combine))
+    return tree_reduce(summaries, combine)
+
+
+def add_each(left: Sequence, right: Sequence) -> list:
+    """Combine summaries that are sequences of sums."""
+    return list(map(add, left, right))
 
 
 def sample_vectors(

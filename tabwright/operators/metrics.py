@@ -76,13 +76,18 @@ def roc_auc(df: DataFrame, score: str, positive: Column, by: Sequence[str] = ())
 
 
 def mark_best(
-    results: DataFrame, score: str, setting: str, decimals: int = SCORE_DECIMALS
+    results: DataFrame,
+    score: str,
+    setting: str,
+    decimals: int = SCORE_DECIMALS,
+    lowest: bool = False,
 ) -> DataFrame:
-    """Add ``is_best`` to a table with one row per setting.
+    """Add ``is_best`` to a table with one row per setting: the highest score, or the ``lowest``.
 
     Scores lose their last-bit noise. Those that agree to ``decimals`` tie, and the smallest
     setting wins.
     """
     results = materialize(results.withColumn(score, F.round(score, SCORE_DECIMALS)))
-    best = results.orderBy(F.round(score, decimals).desc(), setting).limit(1).select(setting)
+    merit = F.round(score, decimals) * (-1 if lowest else 1)
+    best = results.orderBy(merit.desc(), setting).limit(1).select(setting)
     return results.withColumn("is_best", F.col(setting) == best.scalar())

@@ -36,3 +36,9 @@ def melt(df: DataFrame, columns: Sequence[str], to: str, keep: Sequence[str] = (
     casts = [f"CAST(`{name}` AS {to}) AS `{name}`" for name in columns]
     wide = df.selectExpr(*[f"`{name}`" for name in keep], *casts)
     return wide.unpivot(list(keep), [f"`{name}`" for name in columns], "column_name", "value")
+
+
+def checksum(df: DataFrame) -> str:
+    """A digest of the rows that does not depend on their order or on how they are stored."""
+    rows, total = df.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{rows}:{total}"

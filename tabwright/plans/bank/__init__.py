@@ -7,6 +7,7 @@ from tabwright.plans.bank.evaluation import (
     product_auc,
     recommender_comparison,
     target_count_sweep,
+    training_month_backtest,
 )
 from tabwright.plans.bank.features import (
     customer_features,
@@ -33,6 +34,7 @@ from tabwright.plans.bank.profiles import (
     value_counts,
 )
 from tabwright.plans.bank.recommend import (
+    recommend_full_refit,
     recommend_multi_month,
     recommend_naive_bayes,
     recommend_next_products,
@@ -58,6 +60,7 @@ __all__ = [
     "popularity_backtest",
     "product_auc",
     "product_popularity",
+    "recommend_full_refit",
     "recommend_multi_month",
     "recommend_naive_bayes",
     "recommend_next_products",
@@ -68,5 +71,6 @@ __all__ = [
     "scoring_matrix",
     "target_count_sweep",
     "top_products_by_province",
+    "training_month_backtest",
     "value_counts",
 ]

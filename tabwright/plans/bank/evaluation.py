@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, replace
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -24,12 +26,19 @@ from tabwright.plans.bank.recommend import (
     product_boosting,
     product_flags,
 )
-from tabwright.plans.bank.schema import CORE_TARGETS, PANEL, WIDE_TARGETS
+from tabwright.plans.bank.schema import (
+    CORE_TARGETS,
+    LATEST_MONTH,
+    PANEL,
+    SPRING_TRAINING_MONTHS,
+    WIDE_TARGETS,
+)
 from tabwright.runtime import in_parallel, materialize, small_table
 from tabwright.sources.model_store import save_model
 from tabwright.sources.output import JobOutput
 
 AUC_DECIMALS = 10
+CANDIDATE_MONTHS = (*SPRING_TRAINING_MONTHS, date(2016, 4, 28))
 
 
 def naive_bayes_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -109,6 +118,37 @@ def recommender_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     return small_table(spark, in_parallel(spark, evaluate, variants), schema)
 
 
+def training_month_backtest(
+    spark: SparkSession,
+    input_dir: str,
+    months: Sequence[date] = CANDIDATE_MONTHS,
+    test_month: date = LATEST_MONTH,
+) -> DataFrame:
+    """MAP@7 in ``test_month`` of the models, and of the popularity, of each earlier month."""
+    if max(months) >= test_month:
+        raise ValueError(f"every training month must lie before {test_month}")
+    recommender = replace(NEXT_PRODUCTS, months=(*months, test_month), hold_out=False)
+    customers, month = recommender.customers(spark, input_dir), F.col("fecha_dato")
+
+    def evaluate(train_month: date) -> tuple:
+        own = customers.where(month == train_month)
+        layout = recommender.layout(own)
+        train = recommender.training_rows(own, layout)
+        size, added = train.agg(F.count("*"), PANEL.item_counts("added", CORE_TARGETS)).first()
+        tested = recommender.examples(customers.where(month == test_month), layout)
+        scored = recommender.learner.fit(train).predict(tested)
+        rankings = F.col("prediction"), F.lit([float(count or 0) for count in added])
+        offered = [scored.withColumn("offers", recommender.offers(scores)) for scores in rankings]
+        precisions = [offers.agg(recommender.mean_precision()).first()[0] for offers in offered]
+        return train_month, size, tested.count(), *precisions
+
+    schema = (
+        "train_month date, train_rows long, customers long, map7 double, popularity_map7 double"
+    )
+    results = small_table(spark, in_parallel(spark, evaluate, months), schema)
+    return mark_best(results, "map7", "train_month")
+
+
 def _staged_loss_sums(model: BoostedTrees, batch: Batch) -> np.ndarray:
     signs = 2 * batch["label"] - 1
     chances = (sigmoid(signs * margins) for margins in model.staged_margins(batch["features"]))

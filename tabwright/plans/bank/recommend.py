@@ -57,6 +57,7 @@ class Recommender:
     ``adders_only`` trains on just the customers who added a target: only the order of a
     customer's products counts, and they are few. ``exclude_held`` ranks products that were held
     last month below all others. Validation uses the held-out customers of the last of ``months``.
+    Without ``hold_out`` they are trained on too, so their score is no longer a fair one.
     """
 
     targets: tuple[str, ...]
@@ -67,6 +68,7 @@ class Recommender:
     provinces: bool = False
     prospects: bool = True
     exclude_held: bool = False
+    hold_out: bool = True
 
     def customers(self, spark: SparkSession, input_dir: str, scoring: bool = False) -> DataFrame:
         """The ``customer_months`` that this recommender needs."""
@@ -78,22 +80,25 @@ class Recommender:
         """The one feature layout for training, validation and scoring."""
         return FeatureLayout.learn(customers, self.history_months, self.provinces, self.prospects)
 
-    def _examples(self, customers: DataFrame, layout: FeatureLayout) -> DataFrame:
+    def examples(self, customers: DataFrame, layout: FeatureLayout) -> DataFrame:
+        """Features and labels of all the given customers."""
         label = PANEL.flags("added", self.targets).alias("label")
         row_id = F.xxhash64(*KEYS).alias("id")
         return customers.select("ncodpers", "lag1", "added", row_id, layout.vector(), label)
 
     def training_rows(self, customers: DataFrame, layout: FeatureLayout) -> DataFrame:
-        """The training table, which never has a held-out customer."""
-        rows = subset(customers, "train").where(~held_out_customer())
+        """The training table."""
+        rows = subset(customers, "train")
+        if self.hold_out:
+            rows = rows.where(~held_out_customer())
         if self.adders_only:
             rows = rows.where(PANEL.has_any("added", self.targets))
-        return self._examples(rows, layout)
+        return self.examples(rows, layout)
 
     def validation_rows(self, customers: DataFrame, layout: FeatureLayout) -> DataFrame:
         """All held-out customers, whether or not they added anything."""
         latest = subset(customers, "train").where(F.col("fecha_dato") == max(self.months))
-        return self._examples(latest.where(held_out_customer()), layout)
+        return self.examples(latest.where(held_out_customer()), layout)
 
     def offers(self, scores: Column) -> Column:
         """The names of the best-scored targets, best first; the later target wins a tie."""
@@ -113,27 +118,36 @@ class Recommender:
         self, model: Model, customers: DataFrame, layout: FeatureLayout, output: JobOutput
     ) -> DataFrame:
         """List the offers of validation and test customers; report MAP@7 and write the CSV."""
+        known = "validation" if self.hold_out else "seen"
         rows = {
-            "validation": self.validation_rows(customers, layout),
-            "test": self._examples(subset(customers, "test"), layout),
+            known: self.validation_rows(customers, layout),
+            "test": self.examples(subset(customers, "test"), layout),
         }
         offers = self.offers(F.col("prediction")).alias("offers")
         ranked = materialize(
             model.predict(tagged_union(rows)).select("subset", "ncodpers", "added", offers)
         )
-        output.report("validation", subset(ranked, "validation").agg(self.mean_precision()))
+        caveat = [] if self.hold_out else [F.lit(False).alias("held_out")]
+        output.report(known, subset(ranked, known).agg(self.mean_precision(), *caveat))
         joined = F.array_join("offers", " ").alias("added_products")
         lists = ranked.select("subset", "ncodpers", joined)
         headings = {"ncodpers": "ncodpers", "added_products": "added_products"}
         output.predictions(subset(lists, "test"), headings)
         return lists
 
-    def run(self, spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
-        """Train, validate and recommend, from an input folder to an output folder."""
+    def run(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None, overlap: bool = False
+    ) -> DataFrame:
+        """Train, validate and recommend. ``overlap`` is that of ``GradientBoosting``."""
         customers = self.customers(spark, input_dir, scoring=True)
         layout = self.layout(customers)
-        model = self.learner.fit(self.training_rows(customers, layout))
-        return self.deliver(model, customers, layout, JobOutput(spark, output_dir))
+        train = self.training_rows(customers, layout)
+        model = (replace(self.learner, overlap=True) if overlap else self.learner).fit(train)
+        lists = self.deliver(model, customers, layout, JobOutput(spark, output_dir))
+        if self.hold_out:
+            return lists
+        size = F.lit(train.count()).cast("long").alias("train_rows")
+        return lists.select("subset", "ncodpers", size, "added_products")
 
 
 NEXT_PRODUCTS = Recommender(
@@ -154,17 +168,29 @@ NAIVE_BAYES = Recommender(WIDE_TARGETS, BernoulliBayes(product_flags(WIDE_TARGET
 
 
 def recommend_next_products(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, exclude_held: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    exclude_held: bool = False,
+    overlap: bool = False,
 ) -> DataFrame:
     """Recommend from the profile and five months of holdings, learning from adders only."""
-    return replace(NEXT_PRODUCTS, exclude_held=exclude_held).run(spark, input_dir, output_dir)
+    recommender = replace(NEXT_PRODUCTS, exclude_held=exclude_held)
+    return recommender.run(spark, input_dir, output_dir, overlap)
+
+
+def recommend_full_refit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, overlap: bool = False
+) -> DataFrame:
+    """Make the final recommendations from the same models, refitted with nobody held out."""
+    return replace(NEXT_PRODUCTS, hold_out=False).run(spark, input_dir, output_dir, overlap)
 
 
 def recommend_with_provinces(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, overlap: bool = False
 ) -> DataFrame:
     """Recommend from models that know the province and learn from all customers."""
-    return WITH_PROVINCES.run(spark, input_dir, output_dir)
+    return WITH_PROVINCES.run(spark, input_dir, output_dir, overlap)
 
 
 def recommend_multi_month(
@@ -172,9 +198,10 @@ def recommend_multi_month(
     input_dir: str,
     output_dir: str | None = None,
     months: Sequence[date] = SPRING_TRAINING_MONTHS,
+    overlap: bool = False,
 ) -> DataFrame:
     """Recommend among 22 products, learning from the adders of one or several ``months``."""
-    return replace(MULTI_MONTH, months=tuple(months)).run(spark, input_dir, output_dir)
+    return replace(MULTI_MONTH, months=tuple(months)).run(spark, input_dir, output_dir, overlap)
 
 
 def recommend_naive_bayes(

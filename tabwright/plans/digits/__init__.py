@@ -8,11 +8,15 @@ from tabwright.plans.digits.labelling import (
     label_by_pca_boosting,
     label_by_pca_neighbors,
     label_by_pca_svm,
-    neighbor_grid_search,
-    network_sweep,
 )
 from tabwright.plans.digits.load import load_images
 from tabwright.plans.digits.search import approximate_neighbors, nearest_neighbors
+from tabwright.plans.digits.tuning import (
+    neighbor_grid_search,
+    network_sweep,
+    pca_neighbor_sweep,
+    svm_cost_sweep,
+)
 
 __all__ = [
     "approximate_neighbors",
@@ -27,6 +31,8 @@ __all__ = [
     "nearest_neighbors",
     "neighbor_grid_search",
     "network_sweep",
+    "pca_neighbor_sweep",
     "pca_projection",
     "retained_variance",
+    "svm_cost_sweep",
 ]

@@ -1,6 +1,7 @@
 """What will a house sell for?"""
 
 from tabwright.plans.houses.evaluation import (
+    deskewed_comparison,
     forest_importances,
     model_comparison,
     ridge_cross_validation,
@@ -14,11 +15,14 @@ from tabwright.plans.houses.pricing import (
     stacked_prices,
 )
 from tabwright.plans.houses.profiles import correlations, csv_profile, numeric_summary
+from tabwright.plans.houses.tuning import boosting_grid_search
 
 __all__ = [
     "blended_prices",
+    "boosting_grid_search",
     "correlations",
     "csv_profile",
+    "deskewed_comparison",
     "deskewed_lasso_prices",
     "deskewed_numbers",
     "feature_matrix",

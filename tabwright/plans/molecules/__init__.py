@@ -1,12 +1,18 @@
 """Which molecules provoke a biological response?"""
 
 from tabwright.plans.molecules.blends import blend_runs, blended_probabilities
-from tabwright.plans.molecules.response import feature_importances, out_of_bag, response_probability
+from tabwright.plans.molecules.response import (
+    feature_importances,
+    model_comparison,
+    out_of_bag,
+    response_probability,
+)
 
 __all__ = [
     "blend_runs",
     "blended_probabilities",
     "feature_importances",
+    "model_comparison",
     "out_of_bag",
     "response_probability",
 ]

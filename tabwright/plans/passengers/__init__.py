@@ -12,13 +12,18 @@ from tabwright.plans.passengers.survival import (
     forest_importances,
     kernel_svm_survival,
     model_comparison,
-    svm_grid_search,
     text_svm_survival,
 )
+from tabwright.plans.passengers.tuning import (
+    kernel_grid_search,
+    saved_model_survival,
+    svm_grid_search,
+)
 
 __all__ = [
     "family_and_deck",
     "forest_importances",
+    "kernel_grid_search",
     "kernel_svm_survival",
     "missing_values",
     "model_comparison",
@@ -26,6 +31,7 @@ __all__ = [
     "name_tfidf",
     "passenger_features",
     "polynomial_features",
+    "saved_model_survival",
     "svm_grid_search",
     "text_svm_survival",
 ]

@@ -1,6 +1,6 @@
 """How will an animal leave the shelter?"""
 
-from tabwright.plans.shelter.evaluation import model_comparison, prediction_metrics
+from tabwright.plans.shelter.evaluation import boosting_sweep, model_comparison, prediction_metrics
 from tabwright.plans.shelter.features import (
     animal_features,
     column_profile,
@@ -21,6 +21,7 @@ from tabwright.plans.shelter.outcomes import (
 __all__ = [
     "animal_features",
     "boosted_outcomes",
+    "boosting_sweep",
     "column_profile",
     "forest_outcomes",
     "keyword_counts",

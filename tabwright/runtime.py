@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -41,6 +39,10 @@ class TooManyRowsError(ValueError):
     """A result that has to fit in one process is larger than its stated bound."""
 
 
+class NotConvergedError(RuntimeError):
+    """An iterative fit used up its steps while it was still improving."""
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's recommended settings, overridden by ``settings``."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
@@ -118,15 +120,3 @@ def ship_package(spark: SparkSession) -> None:
             for source in package.rglob("*.py"):
                 bundle.write(source, source.relative_to(package.parent))
         spark.sparkContext.addPyFile(str(archive))
-
-
-@cache
-def tune_worker() -> None:
-    """Prepare a reused Python worker for many short NumPy tasks. Later calls do nothing.
-
-    Spark collects garbage after every task; freezing the loaded modules keeps that from walking
-    them each time. Releasing one large buffer makes glibc recycle array-sized allocations
-    instead of faulting in new pages for each.
-    """
-    gc.freeze()
-    bytes(30 << 20)
