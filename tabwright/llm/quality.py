@@ -8,6 +8,7 @@ exactly, one block at a time. Scoring needs no shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ MAX_EXAMPLES = 16_384
 MAX_MODEL_BYTES = 256 << 20
 _WORD_CELLS, _SHAPE_CELLS, _GAP_CELLS = 768, 240, 16
 _CELLS = _WORD_CELLS + _SHAPE_CELLS + _GAP_CELLS
+_EXAMPLES_PER_TASK = 8_192
 _PRODUCTS_PER_BLOCK = 1 << 21
 # A word's shape: runs of capitals, of other letters and of digits each shrink to a mark.
 _SHAPE_RULES = (
@@ -129,7 +131,9 @@ def _labelled_counts(corpus: DataFrame, labels: DataFrame, most: int) -> DataFra
         yield block.drop_columns("text").append_column("counts", counts)
 
     labelled = spread(corpus, "doc_id").join(chosen, "doc_id")
-    return materialize(map_blocks(labelled, count, "doc_id long, label int, counts array<int>"))
+    counted = map_blocks(labelled, count, "doc_id long, label int, counts array<int>")
+    # Every task that reads these rows returns a whole square matrix, so there are only a few.
+    return materialize(counted.repartition(math.ceil(most / _EXAMPLES_PER_TASK)))
 
 
 def fit_quality_model(
@@ -154,8 +158,7 @@ def fit_quality_model(
         F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label")
     )
     sample = _labelled_counts(keyed_texts(docs, id_col, text_col), marks, max_examples)
-    # A few tasks suffice for a bounded sample, and each returns a whole matrix.
-    counts = sample.select("counts").coalesce(max(max_examples // 4096, 1))
+    counts = sample.select("counts")
     holders = aggregate(counts, lambda batch: (batch["counts"] > 0).sum(axis=0))
     if holders is None:
         space = LatentSpace(np.ones(_CELLS), np.zeros((_CELLS, 1)))
