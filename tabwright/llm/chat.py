@@ -33,6 +33,7 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
+_EXAMPLE = ("conv_id", "segment")
 
 
 def escape(text: Column) -> Column:
@@ -120,10 +121,10 @@ class PartVisitor:
 
 def _laid_out_parts(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
     """A row per part, with its ``piece`` of the conversation and where its ``body`` starts."""
-    conversation = Window.partitionBy("conv_id")
+    conversation = Window.partitionBy(*_EXAMPLE)
     turn_order = conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts")
     part_order = conversation.orderBy("place", "index").rowsBetween(Window.unboundedPreceding, 0)
-    of_kind = Window.partitionBy("conv_id", "kind").orderBy("place", "index")
+    of_kind = Window.partitionBy(*_EXAMPLE, "kind").orderBy("place", "index")
     placeholder = F.concat(F.lit("<|"), "kind", F.lit("_"), "number", F.lit("|>"))
     heading = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
 
@@ -135,7 +136,7 @@ def _laid_out_parts(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
         .withColumn("last", F.greatest(F.array_size("parts") - 1, F.lit(0)))
         .select("*", F.posexplode_outer("parts").alias("index", "part"))
         .withColumn("flat", visitor.visit(F.col("part")))
-        .select("conv_id", "place", "role", "last", "index", "flat.*")
+        .select(*_EXAMPLE, "place", "role", "last", "index", "flat.*")
         .fillna(0, "index")
         .withColumn("number", F.row_number().over(of_kind))
         .withColumn("body", F.coalesce("text", placeholder))
@@ -157,24 +158,30 @@ def format_conversations(
     content_col: str = "text",
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
+    segment_turns: int | None = None,
 ) -> DataFrame:
     """Format the rows ``conv_id``, ``turn``, ``role`` and content into one row per conversation.
 
     The content is a string or an array of ``content_part``; parts are joined by line breaks.
-    Returns ``conv_id``, ``formatted``, ``loss_spans``, ``attachments`` and ``content_tokens``.
-    The loss spans cover exactly the text parts of ``trained_role``, in code points and in bytes.
-    Attachments list placeholder, kind, reference, turn, start and expanded tokens, in order.
+    Returns ``conv_id``, ``segment``, ``formatted``, ``loss_spans``, ``attachments`` and
+    ``content_tokens``. The loss spans cover exactly the text parts of ``trained_role``, in code
+    points and in bytes. Attachments list placeholder, kind, address, turn, start and expanded
+    tokens, in order.
+
+    A formatted text is one value, which one task builds. For logs in which a conversation may
+    be endless, set ``segment_turns``: each run of that many turn numbers then becomes a ``segment``
+    with a row, a task and placeholder numbers of its own. Otherwise ``segment`` is 0.
 
     Null roles, texts and parts are empty, and null ids form one conversation. Rows without a turn
     come last, ties are ordered by role and content, and repeated rows are repeated turns. Nothing
-    is truncated; a conversation is one value, so it must stay below Spark's 2 GB for a row. Other
-    columns are ignored, and an empty table gives an empty result.
+    is truncated. Other columns are ignored, and an empty table gives an empty result.
     """
     parts = F.col(content_col)
     if not turns.select(parts).dtypes[0][1].startswith("array"):
         parts = F.array(content_part("text", text=text_or_empty(content_col)))
-    role = text_or_empty("role").alias("role")
-    laid_out = _laid_out_parts(turns.select("conv_id", "turn", role, parts.alias("parts")), visitor)
+    segment = F.expr(f"turn div {segment_turns:d}" if segment_turns else "0L").alias("segment")
+    content = text_or_empty("role").alias("role"), parts.alias("parts")
+    laid_out = _laid_out_parts(turns.select("conv_id", segment, "turn", *content), visitor)
 
     def in_order(value: Column, wanted: Column) -> Column:
         keyed = F.when(wanted, F.struct("place", "index", value.alias("value")))
@@ -189,7 +196,7 @@ def format_conversations(
     )
     placeholder, turn = F.col("body").alias("placeholder"), F.col("place").alias("turn")
     attachment = F.struct(placeholder, "kind", "uri", turn, "start", "tokens")
-    return laid_out.groupBy("conv_id").agg(
+    return laid_out.groupBy(*_EXAMPLE).agg(
         F.concat_ws("", in_order(F.col("piece"), F.lit(True))).alias("formatted"),
         in_order(span, is_text & (F.col("role") == trained_role)).alias("loss_spans"),
         in_order(attachment, ~is_text).alias("attachments"),
