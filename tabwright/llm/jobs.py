@@ -40,26 +40,25 @@ __all__ = [
 END_OF_DOCUMENT = 2
 
 
-def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents that are equal but for the case of A to Z; the largest id stays."""
-    return find_copies(DOCUMENTS.read(spark, data_dir))
+    return find_copies(DOCUMENTS.read(spark, input_dir))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+def near_duplicates(spark: SparkSession, input_dir: str, threshold: float = 0.85) -> DataFrame:
     """Group the documents that share most of their five-word shingles; the least id stays."""
-    return find_near_duplicates(DOCUMENTS.read(spark, data_dir), MinHash(threshold))
+    return find_near_duplicates(DOCUMENTS.read(spark, input_dir), MinHash(threshold))
 
 
-def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Identify the language of every web page and every document.
 
     The text model learns from the documents' ``lang``. A page adds its markup and address as
     evidence, and a document its source. Each row has either a ``page_id`` or a ``doc_id``.
     """
-    documents, html = DOCUMENTS.read(spark, data_dir), F.col("html")
-    pages = PAGES.read(spark, data_dir).select(
-        "page_id", "url", visible_text(html).alias("text"), declared_language(html).alias("declared")
-    )
+    documents, html = DOCUMENTS.read(spark, input_dir), F.col("html")
+    parsed = visible_text(html).alias("text"), declared_language(html).alias("declared")
+    pages = PAGES.read(spark, input_dir).select("page_id", "url", *parsed)
     plain = documents.select("doc_id", F.col("source").alias("url"), "text")
     both = pages.unionByName(plain, allowMissingColumns=True)
     verdicts = identify_languages(
@@ -72,10 +71,10 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("id.*", *verdicts.columns[1:])
 
 
-def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages into a new folder ``archives/`` and list the records read back from it."""
     folder = JobOutput(spark, output_dir).path("archives")
-    write_archives(PAGES.read(spark, data_dir), folder)
+    write_archives(PAGES.read(spark, input_dir), folder)
     return read_archives(spark, folder).select(
         "page_id",
         "payload_bytes",
@@ -85,9 +84,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def repeated_substrings(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
+def repeated_substrings(spark: SparkSession, input_dir: str, min_bytes: int = 100) -> DataFrame:
     """Report what is left of each document once the substrings seen earlier are removed."""
-    return remove_repeated_substrings(DOCUMENTS.read(spark, data_dir), min_bytes).select(
+    return remove_repeated_substrings(DOCUMENTS.read(spark, input_dir), min_bytes).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -96,15 +95,15 @@ def repeated_substrings(spark: SparkSession, data_dir: str, min_bytes: int = 100
     )
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def formatted_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Format every conversation as one training text with a loss mask."""
-    return format_conversations(CONVERSATIONS.read(spark, data_dir))
+    return format_conversations(CONVERSATIONS.read(spark, input_dir))
 
 
-def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+def document_shards(spark: SparkSession, input_dir: str, shards: int = 16) -> DataFrame:
     """Give each document a shard by its id, a slot there, and its shard if one more is added."""
     encoded = text_or_empty("text").cast("binary")
-    manifest = DOCUMENTS.read(spark, data_dir).select(
+    manifest = DOCUMENTS.read(spark, input_dir).select(
         "doc_id",
         (F.length(encoded).cast("long") + 1).alias("size"),
         F.crc32(encoded).alias("text_crc32"),
@@ -113,9 +112,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return assign_shards(manifest, shards).withColumn("grown_shard", shard_of("doc_id", shards + 1))
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 13) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, input_dir: str, window: int = 13) -> DataFrame:
     """Count the words of each document that repeat a benchmark item, and flag it from 5%."""
-    tables = DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir)
+    tables = DOCUMENTS.read(spark, input_dir), BENCHMARK.read(spark, input_dir)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(*tables, window=window).select(
         "doc_id",
@@ -131,10 +130,10 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's quality, holding a third of the labels out for validation."""
-    documents = DOCUMENTS.read(spark, data_dir)
-    model = fit_quality_model(documents, LABELS.read(spark, data_dir).where(~_is_held_out()))
+    documents = DOCUMENTS.read(spark, input_dir)
+    model = fit_quality_model(documents, LABELS.read(spark, input_dir).where(~_is_held_out()))
     return score_quality(documents, model).select(
         "doc_id",
         _is_held_out().alias("held_out"),
@@ -154,9 +153,9 @@ def checksummed_pieces(
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, max_tokens: int = 1024, tokenizer_path: str | None = None
+    spark: SparkSession, input_dir: str, max_tokens: int = 1024, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Tokenise the documents and say where in which training sequence each piece goes."""
     fit = VectorBestFit(max_tokens)
-    pieces = checksummed_pieces(DOCUMENTS.read(spark, data_dir), fit, tokenizer_path)
+    pieces = checksummed_pieces(DOCUMENTS.read(spark, input_dir), fit, tokenizer_path)
     return pack_pieces(pieces.drop("ids"), fit)

@@ -113,7 +113,7 @@ class MinHash:
         return signatures
 
     def sketches(self, corpus: DataFrame) -> DataFrame:
-        """Per document: ``n_shingles``, a 128-bit ``set_digest`` and its ``buckets``, one a band."""
+        """Per document: ``n_shingles``, a 128-bit ``set_digest`` and each band's bucket."""
         bands, rows = self.banding
 
         def sketch(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
