@@ -98,7 +98,8 @@ def fit_text_model(
 
     def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         grams, bounds = _trigrams(block["text"])
-        counts = np.bincount(np.repeat(block["number"].to_numpy(), np.diff(bounds)) * _GRAMS + grams)
+        numbers = np.repeat(block["number"].to_numpy(), np.diff(bounds))
+        counts = np.bincount(numbers * _GRAMS + grams)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     cells = map_blocks(sample, count, "cell long, n long").groupBy("cell").sum("n").toArrow()
@@ -150,33 +151,35 @@ def _score_texts(rows: DataFrame, model: TextModel) -> DataFrame:
 
 
 def _posteriors(scored: DataFrame, languages: tuple[str, ...], fusion: Fusion) -> DataFrame:
-    """Add ``posterior``. Of ``suffix``, ``domain``, ``host`` and ``declared``, any may be absent."""
+    """Add ``posterior``. The parts of the address, and ``declared``, are used if present."""
     names, width = F.lit(list(languages)), len(languages)
     total = F.array(*[F.sum(F.col("vote")[i]) for i in range(width)]).alias("votes")
 
-    def learn(rows: DataFrame, keys: list[str], parent: Column, name: str) -> DataFrame:
-        others = F.zip_with("votes", "vote", lambda group, own: F.greatest(group - own, F.lit(0)))
-        mixed = _normalized(F.zip_with(others, parent, lambda n, p: n + fusion.strength * p))
-        groups = scored.dropna(subset=keys or ["vote"]).groupBy(*keys).agg(total)
-        smoothed = F.when(F.col("votes").isNull(), parent).otherwise(mixed)
-        return lookup_join(rows, groups, keys).withColumn(name, smoothed).drop("votes")
+    def smoothed(votes: Column, parent: Column) -> Column:
+        others = F.zip_with(votes, "vote", lambda group, own: F.greatest(group - own, F.lit(0)))
+        return _normalized(F.zip_with(others, parent, lambda n, p: n + fusion.strength * p))
+
+    def learn(rows: DataFrame, key: str, parent: Column, name: str) -> DataFrame:
+        groups, votes = scored.dropna(subset=key).groupBy(key).agg(total), F.col("votes")
+        belief = F.when(votes.isNull(), parent).otherwise(smoothed(votes, parent))
+        return lookup_join(rows, groups, [key]).withColumn(name, belief).drop("votes")
 
     def leaning(language: Column, trust: float) -> Column:
-        leant = F.zip_with(
-            "overall", names, lambda p, name: (1 - trust) * p + trust * (name == language).cast("int")
-        )
+        named = F.transform(names, lambda name: (name == language).cast("double"))
+        leant = F.zip_with("overall", named, lambda p, is_named: (1 - trust) * p + trust * is_named)
         return F.when(F.array_contains(names, language), leant).otherwise(F.col("overall"))
 
-    rows = learn(scored, [], F.lit([1 / width] * width), "overall")
+    all_votes = F.lit([votes or 0.0 for votes in scored.agg(total).first()[0]])
+    rows = scored.withColumn("overall", smoothed(all_votes, F.lit([1 / width] * width)))
     rows = rows.withColumns({"prior": F.col("overall"), "given_markup": F.col("overall")})
     if "host" in scored.columns:
         of_country = leaning(suffix_language(F.col("suffix")), fusion.suffix_trust)
-        rows = learn(rows, ["suffix"], of_country, "prior")
-        rows = learn(rows, ["domain"], F.col("prior"), "prior")
-        rows = learn(rows, ["host"], F.col("prior"), "prior")
+        rows = learn(rows, "suffix", of_country, "prior")
+        rows = learn(rows, "domain", F.col("prior"), "prior")
+        rows = learn(rows, "host", F.col("prior"), "prior")
     if "declared" in scored.columns:
         as_declared = leaning(F.col("declared"), fusion.markup_trust)
-        rows = learn(rows, ["declared"], as_declared, "given_markup")
+        rows = learn(rows, "declared", as_declared, "given_markup")
 
     def weight(prior: Column, i: Column) -> Column:
         markup = F.get("given_markup", i) / F.get("overall", i)
