@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 from string import ascii_letters
 
@@ -11,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tabwright.llm.blocks import binary_column, bounds_of, raw_bytes, text_blocks
@@ -21,7 +24,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 _BLOCK_BYTES = 8 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 48
 
 
 def _safe_cuts() -> np.ndarray:
@@ -49,6 +52,26 @@ def _cut_flags(data: np.ndarray) -> np.ndarray:
     return flags
 
 
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer is byte-level, loses no byte, and never reads across ``_cut_flags``."""
+    splitter = tokenizer.pre_tokenizer
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not any(
+            added.lstrip
+            or added.rstrip
+            or added.single_word
+            or " " in added.content
+            or _cut_flags(np.frombuffer(added.content.encode(), np.uint8)).any()
+            for added in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
+
+
 class WordwiseEncoder:
     """Gives the ids that ``tokenizer`` gives, but hands it each distinct word only once.
 
@@ -59,54 +82,57 @@ class WordwiseEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.wordwise = tokenizer, _keeps_words_apart(tokenizer)
         self.words = self.ids = pa.array([], pa.binary())
-        splitter = tokenizer.pre_tokenizer
-        self.wordwise = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(
-                added.lstrip
-                or added.rstrip
-                or added.single_word
-                or " " in added.content
-                or _cut_flags(np.frombuffer(added.content.encode(), np.uint8)).any()
-                for added in tokenizer.get_added_tokens_decoder().values()
-            )
-        )
+        self.added = {i: token.content for i, token in tokenizer.get_added_tokens_decoder().items()}
+        sizes = {i: len(token) for token, i in tokenizer.get_vocab().items()}
+        sizes |= {i: len(content.encode()) for i, content in self.added.items()}
+        self.token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(int)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
+        if not self.wordwise:
+            return self._encode_whole(texts)
         data, bounds = raw_bytes(texts)
-        flags = _cut_flags(data) if self.wordwise else np.zeros(len(data) + 1, bool)
-        # An added token ends the text before it, so white space there joins nothing.
-        for added in self.tokenizer.get_added_tokens_decoder().values():
-            for row in pc.indices_nonzero(pc.match_substring(texts, added.content)).to_numpy():
-                flags[bounds[row] : bounds[row + 1]] = False
+        flags = self._cuts(texts)
         flags[bounds] = True
         cuts = np.flatnonzero(flags)
         words = binary_column(data, cuts).dictionary_encode()
         ids, word_bounds = raw_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        lists = [encode([text])[0].ids for text in texts.cast(pa.large_string()).to_pylist()]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of([*map(len, lists)])
+
+    def _cuts(self, texts: pa.Array) -> np.ndarray:
+        """``_cut_flags`` of the texts end to end. None is in or beside one with an added token."""
+        data, bounds = raw_bytes(texts)
+        flags = _cut_flags(data)
+        for content in self.added.values():
+            for row in pc.indices_nonzero(pc.match_substring(texts, content)).to_pylist():
+                flags[bounds[row] : bounds[row + 1] + 1] = False
+        return flags
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
         fresh = words.take(new)
-        calls = [fresh.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL)]
-        ids = pa.concat_arrays([self.ids, *map(self._tokenize, calls)])
-        if self.wordwise and len(ids) <= REMEMBERED_WORDS and ids.nbytes <= 64 * REMEMBERED_WORDS:
+        ids = pa.concat_arrays([self.ids, self._encode_words(fresh)])
+        if len(ids) <= REMEMBERED_WORDS and ids.nbytes <= 64 * REMEMBERED_WORDS:
             self.words, self.ids = pa.concat_arrays([self.words, fresh]), ids
         return ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-        return binary_column(np.array(encoding.ids, ID_TYPE), bounds * ID_TYPE.itemsize)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words in a call where they join safely, and part the ids by their bytes."""
+        data, bounds = raw_bytes(words)
+        apart = ~self._cuts(words)[bounds]
+        apart[::_WORDS_PER_CALL] = apart[-1] = True
+        ids, _ = self._encode_whole(binary_column(data, bounds[apart]))
+        starts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+        return binary_column(ids, starts * ID_TYPE.itemsize)
 
 
 def _cut(doc_ids: np.ndarray, ids: np.ndarray, bounds: np.ndarray, most: int) -> pa.RecordBatch:
@@ -159,5 +185,6 @@ def token_pieces(
             ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield _cut(block["doc_id"].to_numpy(), *ended, max_tokens)
 
-    corpus = spread(keyed_texts(docs, id_col, text_col), "doc_id")
-    return corpus.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    corpus = keyed_texts(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return spread(corpus, "doc_id").mapInArrow(tokenize, schema)
