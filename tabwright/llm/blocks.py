@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tabwright.runtime import ship_package
@@ -111,3 +112,16 @@ class Words(NamedTuple):
     def owners(self) -> np.ndarray:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+
+def map_buckets(
+    df: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the rows of each ``bucket``, an ``int`` below ``buckets``.
+
+    Buckets are dealt to the tasks in turn; a hash would give some tasks several times their share.
+    """
+    ship_package(df.sparkSession)
+    tasks = min(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = df.repartitionById(tasks, F.col("bucket"))
+    return dealt.groupBy("bucket").applyInArrow(lambda rows: work(rows), schema)

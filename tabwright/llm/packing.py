@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.runtime import materialize, ship_package
+from tabwright.llm.blocks import map_buckets
+from tabwright.runtime import materialize
 
 POOL_PIECES = 50_000
 _PLACEMENT = "doc_id long, piece int, sequence_id long, offset long"
@@ -94,7 +95,6 @@ def pack_pieces(
     Other columns pass through, and any named ``sequence_id`` or ``offset`` are replaced. A piece
     that fits no empty sequence raises an error. An empty table gives an empty result.
     """
-    ship_package(pieces.sparkSession)
     stored = materialize(pieces.drop("sequence_id", "offset"))
     pools = max(1, math.ceil(stored.count() / pool_pieces))
 
@@ -103,12 +103,12 @@ def pack_pieces(
         pool = pool.sort_by(order)
         sequence, offset = fit.place(pool["length"].to_numpy())
         keys = {"doc_id": pool["doc_id"], "piece": pool["piece"]}
-        sequence_id = sequence * pools + pool["pool"][0].as_py()
+        sequence_id = sequence * pools + pool["bucket"][0].as_py()
         return pa.table({**keys, "sequence_id": sequence_id, "offset": offset})
 
-    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)).alias("pool")
-    sizes = stored.select("doc_id", "piece", "length", pool)
-    return stored.join(sizes.groupBy("pool").applyInArrow(pack, _PLACEMENT), ["doc_id", "piece"])
+    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)).cast("int").alias("bucket")
+    sizes = stored.select("doc_id", "piece", "length", bucket)
+    return stored.join(map_buckets(sizes, pools, pack, _PLACEMENT), ["doc_id", "piece"])
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
