@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,9 @@ from xxhash import xxh3_64_intdigest
 
 from tabwright.runtime import ship_package
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row weighs apart from its text; this bounds the number of rows in a block.
 _ROW_BYTES = 1024
 
@@ -31,22 +33,56 @@ def text_blocks(
             yield batch.slice(start, end - start)
 
 
-def map_blocks(
+def map_partition_blocks(
     df: DataFrame,
-    work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Apply ``work`` to every block of a table whose ``text`` column has no nulls."""
-    ship_package(df.sparkSession)
+    """Apply ``work`` to the blocks of each partition of a table whose ``text`` has no nulls.
+
+    Spark sizes Arrow batches for narrow rows; with documents they take hundreds of megabytes
+    outside the heap. Unless the session has a limit of its own, it is given ``BATCH_BYTES``.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
-            yield from work(block)
+        yield from work(text_blocks(batches, block_bytes))
+        # Workers outlive their tasks, and would otherwise keep the most that any of them used.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
 
+def map_blocks(
+    df: DataFrame,
+    work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like ``map_partition_blocks``, for work that takes one block at a time."""
+    return map_partition_blocks(
+        df, lambda blocks: chain.from_iterable(map(work, blocks)), schema, block_bytes
+    )
+
+
+def map_buckets(
+    df: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the rows of each ``bucket``, an ``int`` below ``buckets``.
+
+    Buckets are dealt to the tasks in turn; a hash would give some tasks several times their share.
+    """
+    ship_package(df.sparkSession)
+    tasks = min(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = df.repartitionById(tasks, F.col("bucket"))
+    return dealt.groupBy("bucket").applyInArrow(lambda rows: work(rows), schema)
+
+
 def bounds_of(sizes: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where consecutive items of the given sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -112,16 +148,3 @@ class Words(NamedTuple):
     def owners(self) -> np.ndarray:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-
-
-def map_buckets(
-    df: DataFrame, buckets: int, work: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``work`` to the rows of each ``bucket``, an ``int`` below ``buckets``.
-
-    Buckets are dealt to the tasks in turn; a hash would give some tasks several times their share.
-    """
-    ship_package(df.sparkSession)
-    tasks = min(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = df.repartitionById(tasks, F.col("bucket"))
-    return dealt.groupBy("bucket").applyInArrow(lambda rows: work(rows), schema)

@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tabwright.llm.blocks import binary_column, bounds_of, raw_bytes, text_blocks
+from tabwright.llm.blocks import binary_column, bounds_of, map_partition_blocks, raw_bytes
 from tabwright.llm.relations import keyed_texts
-from tabwright.runtime import ship_package, spread
+from tabwright.runtime import spread
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
-_BLOCK_BYTES = 8 << 20
 _WORDS_PER_CALL = 48
 
 
@@ -116,7 +115,10 @@ class WordwiseEncoder:
         return flags
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the block's words, which are fewer than the remembered ones.
+        wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
         fresh = words.take(new)
@@ -174,12 +176,11 @@ def token_pieces(
     if max_tokens < 1:
         raise ValueError(f"a piece holds at least one token, not {max_tokens}")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    ship_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in blocks:
             encoder = encoder or WordwiseEncoder(Tokenizer.from_str(definition.value))
             ids, bounds = encoder.encode(block["text"])
             ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -187,4 +188,4 @@ def token_pieces(
 
     corpus = keyed_texts(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return spread(corpus, "doc_id").mapInArrow(tokenize, schema)
+    return map_partition_blocks(spread(corpus, "doc_id"), tokenize, schema)
