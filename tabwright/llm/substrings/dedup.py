@@ -12,13 +12,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import binary_column, bounds_of, list_column, map_blocks, raw_bytes
+from tabwright.llm.blocks import (
+    binary_column,
+    bounds_of,
+    list_column,
+    map_blocks,
+    map_buckets,
+    raw_bytes,
+)
 from tabwright.llm.relations import keyed_texts
 from tabwright.llm.substrings.anchors import Windows
 from tabwright.llm.substrings.seeds import crowded_seeds, repeated_seeds
@@ -27,7 +35,7 @@ from tabwright.runtime import core_count, materialize, spread
 
 BUCKET_BYTES = 8 << 20
 CROWD = 2048
-_SORT_BLOCK_BYTES = 32 << 20
+_SORT_BLOCK_BYTES = 16 << 20
 _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -41,11 +49,7 @@ def _repeated_spans(corpus: DataFrame, windows: Windows, buckets: int, crowd: in
         RUN_SCHEMA,
         _SORT_BLOCK_BYTES,
     )
-
-    def merge(bucket: pa.Table) -> pa.Table:
-        return repeats_in_bucket(bucket, windows)
-
-    return runs.groupBy("bucket").applyInArrow(merge, SPAN_SCHEMA)
+    return map_buckets(runs, buckets, partial(repeats_in_bucket, windows=windows), SPAN_SCHEMA)
 
 
 def _cut_out(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

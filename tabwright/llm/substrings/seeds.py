@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import list_column, map_blocks, mix, raw_bytes
+from tabwright.llm.blocks import list_column, map_blocks, map_buckets, mix, raw_bytes
 from tabwright.llm.substrings.anchors import STRETCH, Windows, fingerprints
 
 MAX_CROWDED_SEEDS = 1 << 20
@@ -25,7 +25,7 @@ def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order that groups entries by bucket, the buckets in use, and their bounds."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-    return order, buckets[order[starts]], np.append(starts, len(order))
+    return order, buckets[order[starts]].astype(np.int32), np.append(starts, len(order))
 
 
 def flattened(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
@@ -82,8 +82,8 @@ def repeated_seeds(corpus: DataFrame, windows: Windows, buckets: int, crowd: int
         return pa.table(marks).filter((uses == 0) | (totals > 1))
 
     lists = "seeds array<long>, uses array<int>, doc_ids array<long>, stretches array<long>"
-    announced = map_blocks(corpus, announce, f"bucket long, {lists}").groupBy("bucket")
-    return announced.applyInArrow(count, "doc_id long, stretch long, seed long, uses long")
+    announced = map_blocks(corpus, announce, f"bucket int, {lists}")
+    return map_buckets(announced, buckets, count, "doc_id long, stretch long, seed long, uses long")
 
 
 def crowded_seeds(marks: DataFrame) -> np.ndarray:

@@ -30,12 +30,12 @@ from tabwright.llm.substrings.seeds import by_bucket, flattened, unpack_stretche
 # A row is one front-coded run for one bucket. A ``settled`` row has no bytes: it lists stretches
 # that repeat within their own block, and only passes through the bucket.
 RUN_SCHEMA = (
-    "bucket long, settled boolean, doc_ids array<long>, anchors array<int>, leads array<short>, "
+    "bucket int, settled boolean, doc_ids array<long>, anchors array<int>, leads array<short>, "
     "reaches array<short>, shared array<short>, tails binary, contexts binary"
 )
 SPAN_SCHEMA = "doc_id long, start int, end int"
 # The most suffix bytes that are sorted at once.
-_RUN_BYTES = 16 << 20
+_RUN_BYTES = 8 << 20
 
 
 def _parts(stretches: np.ndarray, size: int) -> Iterator[np.ndarray]:
