@@ -59,10 +59,15 @@ class TextModel:
 
     The first language is ``UNKNOWN``, for which all trigrams are equally likely. It wins for texts
     in which about half the trigrams belong to no language that the model has seen.
+
+    The trigrams of a text are far from independent, so even a long one weighs no more than
+    ``max_evidence`` of them. That settles a text in one language, but leaves a mixed one open to
+    the other evidence.
     """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    max_evidence: float = 8.0
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row of log likelihoods per text, and whether the text has any letters."""
@@ -72,7 +77,7 @@ class TextModel:
         for column, table in zip(scores.T, self.log_probabilities):
             column[lettered] = np.add.reduceat(table[grams], bounds[:-1][lettered], dtype=float)
         # Every byte is in three trigrams, but is one piece of evidence.
-        return scores / 3, lettered
+        return scores / (3 + np.diff(bounds) / self.max_evidence)[:, None], lettered
 
 
 def fit_text_model(
@@ -116,13 +121,13 @@ class Fusion:
 
     A group's votes are smoothed with ``strength`` votes from the level above it. Before any votes,
     a declared language is believed at ``markup_trust`` and a country's at ``suffix_trust``. A
-    verdict needs a posterior of ``min_confidence``.
+    language is accepted from a posterior of ``min_confidence``.
     """
 
     strength: float = 10.0
     markup_trust: float = 0.9
     suffix_trust: float = 0.7
-    min_confidence: float = 0.5
+    min_confidence: float = 0.65
 
     def __post_init__(self) -> None:
         if not (self.strength > 0 and 0 <= self.markup_trust < 1 and 0 <= self.suffix_trust < 1):
@@ -202,7 +207,7 @@ def identify_languages(
     """Give each row its ``id``, ``language``, ``confidence``, ``text_language`` and ``accepted``.
 
     ``language`` is the most probable one, and ``text_language`` what the text alone suggests. A
-    row is accepted if it has letters and a known language with enough confidence. Ties go to
+    row is accepted if both are known languages and there is enough confidence. Ties go to
     ``UNKNOWN``, then to the first language in the alphabet.
 
     A missing or unreadable address or declaration is no evidence. A text that is null or has no
@@ -222,11 +227,12 @@ def identify_languages(
         first = F.array_position(weights, F.array_max(weights)).cast("int")
         return F.element_at(F.lit(list(model.languages)), first)
 
-    known = (F.col("language") != UNKNOWN) & (F.col("confidence") >= fusion.min_confidence)
+    known = (F.col("language") != UNKNOWN) & (F.col("text_language") != UNKNOWN)
     return (
         _posteriors(scored, model.languages, fusion)
         .withColumns({"language": likeliest("posterior"), "confidence": F.array_max("posterior")})
-        .withColumns({"text_language": likeliest("vote"), "accepted": F.col("lettered") & known})
+        .withColumn("text_language", likeliest("vote"))
+        .withColumn("accepted", known & (F.col("confidence") >= fusion.min_confidence))
         .select("id", "language", "confidence", "text_language", "accepted")
     )
 
