@@ -22,8 +22,8 @@ from tabwright.sources.output import JobOutput
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like any of the languages that ``lang`` names.
 
-    Sources stand in for hosts. Null texts and texts without letters go. A null ``lang`` or
-    ``source`` is no reason to go, and if no document has a ``lang``, all of them stay.
+    Sources stand in for hosts. Texts go that are null, have no letters, or mix languages evenly.
+    A null ``lang`` or ``source`` is no reason to go; if no document has a ``lang``, all stay.
     """
     return drop_unidentified(docs, fit_text_model(docs), url_col="source")
 
