@@ -39,6 +39,14 @@ _SORT_BLOCK_BYTES = 16 << 20
 _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
 
+def _bucket_count(corpus: DataFrame, bucket_bytes: int) -> int:
+    """Enough buckets to bound their size, and equally many for every task."""
+    spark, size = corpus.sparkSession, corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    needed = max(math.ceil(size / bucket_bytes), core_count(spark))
+    tasks = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return math.ceil(needed / tasks) * tasks
+
+
 def _repeated_spans(corpus: DataFrame, windows: Windows, buckets: int, crowd: int) -> DataFrame:
     marks = materialize(repeated_seeds(spread(corpus, "doc_id"), windows, buckets, crowd))
     crowded = corpus.sparkSession.sparkContext.broadcast(crowded_seeds(marks))
@@ -101,10 +109,8 @@ def remove_repeated_substrings(
     ``one_row_per_id``). Other columns are ignored, and an empty table gives an empty result.
     """
     windows, corpus = Windows(min_bytes), keyed_texts(docs, id_col, text_col)
-    size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / bucket_bytes), 4 * core_count(docs.sparkSession))
     spans = (
-        _repeated_spans(corpus, windows, buckets, crowd)
+        _repeated_spans(corpus, windows, _bucket_count(corpus, bucket_bytes), crowd)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
