@@ -85,8 +85,11 @@ class Windows:
 
 
 def fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes, at least eight, at each of ``starts``."""
+    """A hash of the ``length`` bytes, at least eight, at each of ``starts``.
+
+    It has 48 bits, so that even in 100 TB only one seed in a hundred matches another by chance.
+    """
     grams, hashes = _eight_bytes(data), np.zeros(len(starts), np.uint64)
     for offset in [*range(0, length - 8, 8), length - 8]:
         hashes = mix(hashes ^ grams[starts + offset])
-    return hashes.view(np.int64)
+    return (hashes >> 16).view(np.int64)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.blocks import (
+    BATCH_BYTES,
     binary_column,
     bounds_of,
     list_column,
@@ -35,7 +36,6 @@ from tabwright.runtime import core_count, materialize, spread
 
 BUCKET_BYTES = 8 << 20
 CROWD = 2048
-_SORT_BLOCK_BYTES = 16 << 20
 _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -55,17 +55,17 @@ def _repeated_spans(corpus: DataFrame, windows: Windows, buckets: int, crowd: in
         corpus.join(marked.hint("merge"), "doc_id"),
         lambda block: BlockSorter(block, windows, buckets).runs(crowded.value),
         RUN_SCHEMA,
-        _SORT_BLOCK_BYTES,
+        2 * BATCH_BYTES,
     )
     return map_buckets(runs, buckets, partial(repeats_in_bucket, windows=windows), SPAN_SCHEMA)
 
 
 def _cut_out(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Unite each document's sorted, overlapping ``spans`` and remove them from its ``text``."""
+    """Unite a document's ``spans``, sorted and packed in integers, and cut them from ``text``."""
     data, bounds = raw_bytes(block["text"])
     counts = block["spans"].value_lengths().fill_null(0).to_numpy()
     doc = np.repeat(np.arange(block.num_rows), counts)
-    starts, ends = (side.to_numpy() + bounds[doc] for side in block["spans"].flatten().flatten())
+    starts, ends = np.divmod(block["spans"].flatten().to_numpy(), 1 << 32) + bounds[doc]
     ends = np.maximum.accumulate(ends)
     opens = np.diff(doc, prepend=-1) > 0
     opens[1:] |= starts[1:] > ends[:-1]
@@ -109,10 +109,11 @@ def remove_repeated_substrings(
     ``one_row_per_id``). Other columns are ignored, and an empty table gives an empty result.
     """
     windows, corpus = Windows(min_bytes), keyed_texts(docs, id_col, text_col)
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     spans = (
         _repeated_spans(corpus, windows, _bucket_count(corpus, bucket_bytes), crowd)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(packed)).alias("spans"))
     )
     # This join and the one that feeds the sort share one shuffle of the texts.
     return map_blocks(corpus.join(spans.hint("merge"), "doc_id", "left"), _cut_out, _RESULT_SCHEMA)

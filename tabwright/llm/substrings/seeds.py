@@ -11,26 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import list_column, map_blocks, map_buckets, mix, raw_bytes
+from tabwright.llm.blocks import BATCH_BYTES, map_blocks, map_buckets, mix, raw_bytes
 from tabwright.llm.substrings.anchors import STRETCH, Windows, fingerprints
+from tabwright.llm.substrings.exchange import by_bucket, compressed, decompressed, flattened
 
 MAX_CROWDED_SEEDS = 1 << 20
-
-
-def by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order that groups entries by bucket, the buckets in use, and their bounds."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-    return order, buckets[order[starts]].astype(np.int32), np.append(starts, len(order))
-
-
-def flattened(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    """The elements of all lists of a column."""
-    return pc.list_flatten(table[name]).to_numpy()
+_ENTRY = np.dtype([("seed", "i8"), ("uses", "i4"), ("doc_id", "i8"), ("stretch", "i8")])
 
 
 def _pack(stretches: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -64,25 +53,24 @@ def repeated_seeds(corpus: DataFrame, windows: Windows, buckets: int, crowd: int
         # and travel by any bucket, so that no seed is a hot key.
         anywhere = mix(mix(doc_ids.view(np.uint64)) ^ packed.view(np.uint64)).view(np.int64)
         order, used, cuts = by_bucket(np.where(uses > 0, seeds, anywhere) % buckets)
-        columns = {"seeds": seeds, "uses": uses, "doc_ids": doc_ids, "stretches": packed}
-        lists = {name: list_column(values[order], cuts) for name, values in columns.items()}
-        yield pa.record_batch({"bucket": used, **lists})
+        entries = np.asarray(np.rec.fromarrays([seeds, uses, doc_ids, packed], _ENTRY))
+        yield pa.record_batch({"bucket": used, "entries": compressed(entries.take(order), cuts)})
 
     def count(bucket: pa.Table) -> pa.Table:
-        seeds, uses = flattened(bucket, "seeds"), flattened(bucket, "uses")
+        entries = np.concatenate([*decompressed(bucket["entries"], _ENTRY)])
+        seeds, uses = entries["seed"].copy(), entries["uses"]
         codes = pa.array(seeds).dictionary_encode().indices.to_numpy()
         totals = np.bincount(codes, uses).astype(np.int64)[codes]
         ordinary = (uses == 0) | (totals <= crowd)
         marks = {
-            "doc_id": flattened(bucket, "doc_ids"),
-            "stretch": flattened(bucket, "stretches"),
+            "doc_id": entries["doc_id"].copy(),
+            "stretch": entries["stretch"].copy(),
             "seed": pa.array(seeds, mask=ordinary),
             "uses": pa.array(totals, mask=ordinary),
         }
         return pa.table(marks).filter((uses == 0) | (totals > 1))
 
-    lists = "seeds array<long>, uses array<int>, doc_ids array<long>, stretches array<long>"
-    announced = map_blocks(corpus, announce, f"bucket int, {lists}")
+    announced = map_blocks(corpus, announce, "bucket int, entries binary", BATCH_BYTES)
     return map_buckets(announced, buckets, count, "doc_id long, stretch long, seed long, uses long")
 
 

@@ -9,17 +9,16 @@ as a suffix of its own instead, in the bucket of the whole window.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tabwright.llm.blocks import binary_column, bounds_of, list_column, mix, raw_bytes
 from tabwright.llm.substrings.anchors import Windows, fingerprints
+from tabwright.llm.substrings.exchange import by_bucket, compressed, decompressed, flattened
 from tabwright.llm.substrings.merging import (
     Run,
     common_prefixes,
@@ -27,7 +26,7 @@ from tabwright.llm.substrings.merging import (
     prefix_mask,
     sort_keys,
 )
-from tabwright.llm.substrings.seeds import by_bucket, flattened, unpack_stretches
+from tabwright.llm.substrings.seeds import unpack_stretches
 
 # A row is one front-coded run for one bucket. A ``settled`` row has no bytes: it lists stretches
 # that repeat within their own block, and only passes through the bucket.
@@ -38,22 +37,13 @@ RUN_SCHEMA = (
 SPAN_SCHEMA = "doc_id long, start int, end int"
 # The most suffix bytes that are sorted at once.
 _RUN_BYTES = 8 << 20
+_BYTE = np.dtype(np.uint8)
 
 
 def _parts(stretches: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (stretches[start : start + size] for start in range(0, len(stretches), size))
 
 
-def _compressed(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Entropy-code each run's bytes. Shuffle compression finds little in such short strings."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(data[start:end]) for start, end in pairwise(bounds)], pa.binary())
-
-
-def _decompressed(column: pa.ChunkedArray) -> Iterator[bytes]:
-    return map(zstandard.ZstdDecompressor().decompress, column.to_pylist())
-
-
 class BlockSorter:
     """Turns a block of documents and their marked ``stretches`` into rows of ``RUN_SCHEMA``."""
 
@@ -132,8 +122,8 @@ class BlockSorter:
                 "settled": np.zeros(len(used), bool),
                 **self._places(stretches, cuts),
                 "shared": list_column(shared, cuts),
-                "tails": _compressed(tails, bounds_of(reach - shared)[cuts]),
-                "contexts": _compressed(contexts, bounds_of(lead)[cuts]),
+                "tails": compressed(tails, bounds_of(reach - shared)[cuts]),
+                "contexts": compressed(contexts, bounds_of(lead)[cuts]),
             }
         )
 
@@ -146,7 +136,7 @@ def _spans(rows: pa.Table, before: np.ndarray, after: np.ndarray) -> pa.Table:
 
 def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The rank of each suffix of ``rows`` in their merged order, and that order's LCP array."""
-    columns = zip(rows["shared"], rows["reaches"], _decompressed(rows["tails"]))
+    columns = zip(rows["shared"], rows["reaches"], map(bytes, decompressed(rows["tails"], _BYTE)))
     runs = [Run(lcp.values.to_numpy(), size.values.to_numpy(), rest) for lcp, size, rest in columns]
     merged = np.fromiter(merge_runs(runs), [("run", "i4"), ("shared", "i2")])
     return np.argsort(merged["run"], kind="stable"), merged["shared"].copy()
@@ -155,7 +145,7 @@ def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _by_context(rows: pa.Table, lead: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Like ``_merged``, for the order of the contexts, which read backwards from the anchor."""
     contexts = np.zeros((len(lead), width), np.uint8)
-    joined = b"".join(_decompressed(rows["contexts"]))
+    joined = b"".join(decompressed(rows["contexts"], _BYTE))
     contexts[prefix_mask(lead, width)] = np.frombuffer(joined, np.uint8)
     order = np.argsort(sort_keys(contexts, lead), kind="stable")
     return np.argsort(order), common_prefixes(contexts[order], lead[order])
