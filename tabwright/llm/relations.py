@@ -20,14 +20,27 @@ def one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Make ``id_col`` a key, for operators whose results refer to documents by id.
 
     Rows without an id are left out. Of rows that share an id, the one with the greatest text
-    stays. If the ids are unique already, which is read from that column alone, no text moves.
+    stays. Repeated ids are found from that column alone. While they can be broadcast, only their
+    rows are shuffled; otherwise all rows are, once.
     """
     named = docs.where(F.col(id_col).isNotNull())
-    if named.groupBy(F.col(id_col).alias("id")).count().where("count > 1").isEmpty():
+    repeated = named.groupBy(F.col(id_col).alias("id")).count().where("count > 1")
+    if repeated.isEmpty():
         return named
+    hashes = materialize(repeated.select(F.xxhash64("id").alias("hash")))
+    if not _is_small(hashes):
+        return _greatest_versions(named, id_col, text_col)
+    listed = F.broadcast(hashes), F.xxhash64(named[id_col]) == hashes["hash"]
+    settled = _greatest_versions(named.join(*listed, "semi"), id_col, text_col)
+    return named.join(*listed, "anti").union(settled)
+
+
+def _greatest_versions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Store one row per id. Spark applies this rank filter map-side too, so hot ids are safe."""
     place = f"place_{uuid.uuid4().hex}"
     versions = Window.partitionBy(id_col).orderBy(F.desc(text_col), F.to_json(F.struct("*")))
-    return named.withColumn(place, F.row_number().over(versions)).where(f"{place} = 1").drop(place)
+    ranked = docs.withColumn(place, F.row_number().over(versions))
+    return materialize(ranked.where(f"{place} = 1").drop(place))
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -42,15 +55,19 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return id_and_text(one_row_per_id(docs, id_col, text_col), id_col, text_col)
 
 
+def _is_small(stored: DataFrame, *wide_columns: str) -> bool:
+    widths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in wide_columns]
+    size = stored.agg(F.sum(sum(widths, F.lit(_ROW_BYTES).cast("long")))).first()[0] or 0
+    return size <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, *wide_columns: str) -> DataFrame:
     """Store one side of a join, measure it, and broadcast it only within ``BROADCAST_BYTES``.
 
     ``wide_columns`` names its string and binary columns.
     """
     stored = materialize(table)
-    widths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in wide_columns]
-    size = stored.agg(F.sum(sum(widths, F.lit(_ROW_BYTES).cast("long")))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
+    return F.broadcast(stored) if _is_small(stored, *wide_columns) else stored.hint("merge")
 
 
 def without_documents(docs: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
