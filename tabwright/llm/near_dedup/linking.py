@@ -21,6 +21,7 @@ from tabwright.llm.relations import (
     id_and_text,
     keyed_texts,
     one_row_per_id,
+    only_documents,
     with_group_summary,
     without_documents,
 )
@@ -120,8 +121,8 @@ def _group(corpus: DataFrame, minhash: MinHash) -> DataFrame:
 
     spokes = materialize(_spokes(worded))
     edges = materialize(spokes.select("center", "doc_id").distinct())
-    ends = edges.selectExpr("stack(2, center, doc_id) AS doc_id").distinct()
-    sets = materialize(minhash.full_sets(corpus.join(broadcast_if_small(ends), "doc_id", "semi")))
+    ends = edges.selectExpr("stack(2, center, doc_id) AS doc_id")
+    sets = materialize(minhash.full_sets(only_documents(corpus, "doc_id", ends)))
     links = _confirmed(edges, sets, minhash).union(copies.select("original", "doc_id"))
     components = connected_components(links)
 

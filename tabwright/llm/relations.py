@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabwright.llm.columns import text_or_empty
 from tabwright.runtime import materialize
@@ -70,10 +71,33 @@ def broadcast_if_small(table: DataFrame, *wide_columns: str) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored, *wide_columns) else stored.hint("merge")
 
 
+def _join_ids(docs: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
+    """Join with a set of ids, which spares the texts a shuffle for as long as it can be broadcast.
+
+    Integer ids are therefore packed into a sparse bitmap, up to 64 neighbours to a row.
+    """
+    packed = isinstance(ids.schema["doc_id"].dataType, IntegralType)
+
+    def cell_and_bit(doc_id: Column) -> tuple[Column, Column]:
+        if not packed:
+            return doc_id.cast("string"), F.lit(0)
+        return F.shiftright(doc_id.cast("long"), 6), doc_id.cast("long").bitwiseAND(63).cast("int")
+
+    places = ids.select(*cell_and_bit(F.col("doc_id"))).toDF("cell", "bit")
+    cells = places.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    bitmap = broadcast_if_small(cells) if packed else broadcast_if_small(cells, "cell")
+    cell, bit = cell_and_bit(docs[id_col])
+    return docs.join(bitmap, (cell == bitmap["cell"]) & (F.bit_get(bitmap["bits"], bit) == 1), how)
+
+
+def only_documents(docs: DataFrame, id_col: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is a ``doc_id`` of ``wanted``, with all their columns."""
+    return _join_ids(docs, id_col, wanted, "semi")
+
+
 def without_documents(docs: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is not a ``doc_id`` of ``unwanted``, with all their columns."""
-    ids = broadcast_if_small(unwanted.select(F.col("doc_id").alias("unwanted")))
-    return docs.join(ids, docs[id_col] == ids["unwanted"], "anti")
+    return _join_ids(docs, id_col, unwanted, "anti")
 
 
 def with_group_summary(
