@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tabwright.runtime import materialize
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 2_000
-INLINE_ROWS = 4
+# Constants need no broadcast job, but are searched one by one, so there are only a few.
+INLINE_ROWS = 24
+INLINE_BYTES = 16 << 10
 _INLINE_TYPES = {"boolean", "int", "bigint", "double", "string", "date"}
 
 
@@ -27,7 +31,7 @@ def lookup_join(
     """Attach to each row of ``df`` the row of ``table`` with the same keys; null matches null.
 
     ``table`` has at most one row per key, and ``how`` is ``left`` or ``inner``. It is computed
-    once, and its size decides the method. A handful of rows become constants. Within
+    once, and its size decides the method. Up to ``INLINE_ROWS`` become constants. Within
     ``broadcast_rows`` and ``BROADCAST_BYTES`` it is broadcast. A larger one takes ``skewed_join``.
     """
     key = F.struct(F.lit(True).alias("_any"), *on)
@@ -35,9 +39,9 @@ def lookup_join(
     probe = right.limit(broadcast_rows + 1).toArrow()
     if probe.num_rows > broadcast_rows or probe.nbytes > BROADCAST_BYTES:
         joined = skewed_join(left, right, "_key", how)
-    elif 0 < probe.num_rows <= INLINE_ROWS and {kind for _, kind in table.dtypes} <= _INLINE_TYPES:
-        rows = [_literal(row, right.schema) for row in probe.to_pylist()]
-        match = F.coalesce(*[F.when(row["_key"] == key, row) for row in rows])
+    elif _is_tiny(probe) and {kind for _, kind in table.dtypes} <= _INLINE_TYPES:
+        rows = _constants(probe, right.schema)
+        match = F.try_element_at(F.map_from_arrays(rows["_key"], rows), key)
         joined = df.withColumns({name: match[name] for name in right.columns})
         joined = joined.where(F.col("_key").isNotNull()) if how == "inner" else joined
     else:
@@ -46,10 +50,14 @@ def lookup_join(
     return joined.drop("_key")
 
 
-def _literal(value: object, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in kind])
-    return F.lit(value).cast(kind)
+def _is_tiny(rows: pa.Table) -> bool:
+    return 0 < rows.num_rows <= INLINE_ROWS and rows.nbytes <= INLINE_BYTES
+
+
+def _constants(rows: pa.Table, schema: StructType) -> Column:
+    """The rows as an array of structs, which the optimizer folds into one literal."""
+    text = json.dumps(rows.to_pylist(), default=str)
+    return F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
 
 
 def skewed_join(df: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
