@@ -159,6 +159,7 @@ def token_pieces(
     max_tokens: int,
     end_id: int,
     tokenizer_path: str | None = None,
+    parse_special_tokens: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -169,6 +170,9 @@ def token_pieces(
     tokenizer file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``, is read where the job
     is submitted and sent to the executors.
 
+    A special token that a text spells out, such as ``<|endoftext|>``, becomes that token's id. If
+    ``end_id`` is one of them, turn ``parse_special_tokens`` off, so that no text can forge an end.
+
     A null or empty text is the one token ``end_id``, and no text is truncated. Rows without an id
     are left out, and rows that share one count once (see ``one_row_per_id``). Other columns are
     ignored, and an empty table gives an empty result.
@@ -178,10 +182,15 @@ def token_pieces(
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
+    def new_encoder() -> WordwiseEncoder:
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.encode_special_tokens = not parse_special_tokens
+        return WordwiseEncoder(tokenizer)
+
     def tokenize(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for block in blocks:
-            encoder = encoder or WordwiseEncoder(Tokenizer.from_str(definition.value))
+            encoder = encoder or new_encoder()
             ids, bounds = encoder.encode(block["text"])
             ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield _cut(block["doc_id"].to_numpy(), *ended, max_tokens)

@@ -90,3 +90,13 @@ def test_packing_is_tight_and_does_not_depend_on_partitioning(table, random):
     placed = frame(pack_pieces(pieces, pool_pieces=2000), "doc_id")
     assert placed.sequence_id.nunique() < 1.003 * sum(lengths) / 1024
     assert placed.equals(frame(pack_pieces(pieces.repartition(3), pool_pieces=2000), "doc_id"))
+
+
+@pytest.mark.parametrize(("parsed", "ends"), [(True, 2), (False, 1)])
+def test_a_text_can_be_kept_from_forging_its_end(corpus, parsed, ends):
+    tokenizer, text = load(DEFAULT_TOKENIZER), "Before <|endoftext|> and after."
+    end = tokenizer.token_to_id("<|endoftext|>")
+    pieces = token_pieces(corpus([text]), max_tokens=64, end_id=end, parse_special_tokens=parsed)
+    ids = np.frombuffer(pieces.first().ids, "<u4").tolist()
+    assert ids.count(end) == ends
+    assert tokenizer.decode(ids[:-1], skip_special_tokens=False) == text
