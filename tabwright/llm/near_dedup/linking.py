@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.llm.columns import is_drawn
 from tabwright.llm.near_dedup.components import connected_components
 from tabwright.llm.near_dedup.minhash import MinHash
 from tabwright.llm.relations import (
@@ -27,6 +28,11 @@ from tabwright.llm.relations import (
 )
 from tabwright.runtime import materialize, spread
 
+# These choose how a bucket's centre is found. They have no effect on the result.
+SAMPLED_SHARE = 1 / 64
+CROWDED_FROM = 4
+MAX_CROWDED = 1 << 18
+
 
 def _enough(shared: Column, sizes: Column, minhash: MinHash) -> Column:
     """Whether two sets are linked if they have ``shared`` of their ``sizes`` members in common."""
@@ -34,15 +40,39 @@ def _enough(shared: Column, sizes: Column, minhash: MinHash) -> Column:
     return shared.cast("long") * (part + whole) >= sizes.cast("long") * part
 
 
-def _spokes(sketches: DataFrame) -> DataFrame:
-    """``bucket``, ``center`` and ``doc_id`` for the members of each bucket but its centre."""
-    members = (
-        sketches.groupBy("set_digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
-        .select("doc_id", F.explode("buckets").alias("bucket"))
-    )
-    center = {"center": F.min("doc_id")}
-    stars = with_group_summary(members, "bucket", "doc_id", center, having=F.count("*") > 1)
+def _members(sketches: DataFrame) -> DataFrame:
+    return sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+
+
+def _one_per_set(sketches: DataFrame) -> DataFrame:
+    first = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+    return sketches.groupBy("set_digest").agg(*first)
+
+
+def _crowded_centers(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """The exact ``center`` of each ``bucket`` that a sample shows to be crowded.
+
+    A crowded bucket holds at least one in ``MAX_CROWDED`` of the sampled members, so there are at
+    most that many, and they are safe to broadcast.
+    """
+    sample, (bands, _) = sketches.where(is_drawn("set_digest", SAMPLED_SHARE)), minhash.banding
+    least = max(CROWDED_FROM, sample.count() * bands / MAX_CROWDED)
+    sizes = _members(_one_per_set(sample)).groupBy("bucket").count()
+    crowded = F.broadcast(sizes.where(F.col("count") >= least))
+    members = _members(sketches).join(crowded, "bucket", "semi")
+    return members.groupBy("bucket").agg(F.min("doc_id").alias("center"))
+
+
+def _spokes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """``bucket``, ``center`` and ``doc_id`` for the members of each bucket but its centre.
+
+    Band keys are shuffled once. The members of a crowded bucket know their centre beforehand and
+    are spread over all tasks; the others meet to find it. Either way gives the same star.
+    """
+    known = F.broadcast(_crowded_centers(sketches, minhash))
+    members = _members(_one_per_set(sketches)).join(known, "bucket", "left")
+    meeting = Window.partitionBy("bucket", F.when(F.col("center").isNotNull(), F.col("doc_id")))
+    stars = members.withColumn("center", F.coalesce("center", F.min("doc_id").over(meeting)))
     return stars.where("doc_id != center")
 
 
@@ -119,7 +149,7 @@ def _group(corpus: DataFrame, minhash: MinHash) -> DataFrame:
     digests, original = worded.select("doc_id", "set_digest"), {"original": F.min("doc_id")}
     copies = with_group_summary(digests, "set_digest", "doc_id", original, F.count("*") > 1)
 
-    spokes = materialize(_spokes(worded))
+    spokes = materialize(_spokes(worded, minhash))
     edges = materialize(spokes.select("center", "doc_id").distinct())
     ends = edges.selectExpr("stack(2, center, doc_id) AS doc_id")
     sets = materialize(minhash.full_sets(only_documents(corpus, "doc_id", ends)))
