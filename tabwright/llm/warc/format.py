@@ -15,6 +15,8 @@ from hashlib import sha1
 import zstandard
 
 SUFFIX = ".warc.zst"
+# What Spark calls an archive from its commit until the writer has renamed it.
+COMMITTED_NAME = "part-*.txt"
 # Zstandard reserves sixteen magic numbers for skippable frames; WARC gives one to the dictionary.
 SKIPPABLE_MAGIC = 0x184D2A50
 DICTIONARY_MAGIC = 0x184D2A5D

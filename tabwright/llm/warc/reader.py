@@ -88,5 +88,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     raises an error that names it.
     """
     ship_package(spark)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{warc.SUFFIX}")
+    names = f"{{*{warc.SUFFIX},{warc.COMMITTED_NAME}}}"
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=names)
     return files.select("path", "content").mapInArrow(_unpack, from_arrow_schema(_RECORD))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from fnmatch import fnmatchcase
 from string import punctuation
 from urllib.parse import quote
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tabwright.llm.columns import is_drawn, text_or_empty
 from tabwright.llm.relations import broadcast_if_small, one_row_per_id, with_group_summary
 from tabwright.llm.warc import format as warc
-from tabwright.runtime import materialize, ship_package, spread
+from tabwright.runtime import MAX_CONCURRENT_JOBS, in_parallel, materialize, ship_package, spread
 
 ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 112 << 10
@@ -116,15 +117,20 @@ def _fill(frames: Iterable[bytes], limit: int) -> Iterator[list[bytes]]:
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that were just committed the suffix of an archive."""
+    """Give the files that were just committed the suffix of an archive, several at a time."""
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in files.listStatus(path(folder)):
-        written = status.getPath()
-        stem, _, suffix = written.getName().rpartition(".")
-        if suffix == "txt" and status.getLen():
-            if not files.rename(written, path(written.getParent(), stem + warc.SUFFIX)):
-                raise OSError(f"could not rename {written.toString()}")
+    listing = files.listStatus(path(folder))
+
+    def rename_share(first: int) -> None:
+        for status in (listing[i] for i in range(first, len(listing), MAX_CONCURRENT_JOBS)):
+            written = status.getPath()
+            if fnmatchcase(name := written.getName(), warc.COMMITTED_NAME) and status.getLen():
+                named = path(written.getParent(), name.removesuffix(".txt") + warc.SUFFIX)
+                if not files.rename(written, named):
+                    raise OSError(f"could not rename {written.toString()}")
+
+    in_parallel(spark, rename_share, range(MAX_CONCURRENT_JOBS))
 
 
 def write_archives(
@@ -144,7 +150,8 @@ def write_archives(
     Of equal payloads with at least ``min_revisit_bytes``, the page with the least id is the
     response, and the others are revisits of it. Records are dated ``captured_at``, by default now.
     ``folder`` must be new and may be on any file system that Spark writes to. The files go through
-    Spark's commit protocol, so a lost or repeated task leaves no partial archive.
+    Spark's commit protocol, so a lost or repeated task leaves no partial archive. They get their
+    suffix afterwards; if the job stops in between, ``read_archives`` still finds them all.
 
     Null HTML is an empty payload, and no payload is truncated. A missing address becomes
     ``urn:page:<id>``; spaces, control and non-ASCII characters in one are percent-encoded. Rows
