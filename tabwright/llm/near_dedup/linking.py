@@ -20,6 +20,7 @@ from tabwright.llm.near_dedup.minhash import MinHash
 from tabwright.llm.relations import (
     broadcast_if_small,
     id_and_text,
+    join_wide_rows,
     keyed_texts,
     one_row_per_id,
     only_documents,
@@ -77,11 +78,10 @@ def _spokes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs of ids whose full sets are similar enough."""
+    """The stored pairs of ids whose full sets are similar enough. A large star is split."""
     sizes = F.size("of_a"), F.size("of_b")
     return (
-        pairs.toDF("a", "b")
-        .join(sets.toDF("a", "of_a").hint("merge"), "a")
+        join_wide_rows(pairs.toDF("a", "b"), sets.toDF("a", "of_a"), "a", salt_by="b")
         .join(sets.toDF("b", "of_b").hint("merge"), "b")
         .where(_enough(F.least(*sizes), sizes[0] + sizes[1], minhash))
         .where(_enough(F.size(F.array_intersect("of_a", "of_b")), sizes[0] + sizes[1], minhash))
@@ -158,7 +158,7 @@ def _group(corpus: DataFrame, minhash: MinHash) -> DataFrame:
 
     contested = broadcast_if_small(_contested(spokes, components))
     if not contested.isEmpty():
-        candidates = _possible_bridges(sets.join(contested, "doc_id"), minhash)
+        candidates = materialize(_possible_bridges(sets.join(contested, "doc_id"), minhash))
         bridges = materialize(_confirmed(candidates, sets, minhash))
         if not bridges.isEmpty():
             components = connected_components(components.union(bridges))

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tabwright.llm.columns import text_or_empty
+from tabwright.llm.columns import indices, text_or_empty
 from tabwright.runtime import materialize
 
 BROADCAST_BYTES = 32 << 20
+LANE_ROWS = 512
+MAX_HOT_KEYS = 1 << 18
 _ROW_BYTES = 48
 _SALTS = 64
 
@@ -127,3 +129,27 @@ def with_group_summary(
         .where(F.bit_get("_salts", "_salt") == 1)
     )
     return salted.join(repeated.select(key, "_salt", *summary), [key, "_salt"]).drop("_salt")
+
+
+def join_wide_rows(narrow: DataFrame, wide: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Give each of the stored ``narrow`` rows the one row of ``wide`` with its integer ``key``.
+
+    Adaptive execution judges skew by what enters a join, so it overlooks a hot key whose rows only
+    become large there. A key with more than ``LANE_ROWS`` rows is therefore dealt into lanes by
+    ``salt_by``, each with its own copy of the wide row. Lanes widen with the table so that at most
+    ``MAX_HOT_KEYS`` keys have several, which makes their list safe to broadcast.
+    """
+    lane_rows = max(LANE_ROWS, narrow.count() / MAX_HOT_KEYS)
+    lanes = F.ceil(F.count("*") / lane_rows).alias("_lanes")
+    hot = materialize(narrow.groupBy(key).agg(lanes).where("_lanes > 1"))
+    if not (all_lanes := hot.agg(F.sum("_lanes")).first()[0]):
+        return narrow.join(wide.hint("merge"), key)
+
+    listed, lane = F.broadcast(hot), [key, "_lanes", "_lane"]
+    dealt = narrow.join(listed, key).withColumn("_lane", F.pmod(F.xxhash64(salt_by), "_lanes"))
+    copies = wide.join(listed, key).withColumn("_lane", F.explode(indices(F.col("_lanes"))))
+    # Without a stated number of tasks, the lanes would be coalesced for being small.
+    tasks = min(all_lanes, int(narrow.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt, copies = (side.repartition(tasks, *lane) for side in (dealt, copies))
+    split = dealt.join(copies.hint("merge"), lane).drop("_lanes", "_lane")
+    return narrow.join(listed, key, "anti").join(wide.hint("merge"), key).unionByName(split)
