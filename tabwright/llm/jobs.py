@@ -1,6 +1,7 @@
 """Prepare a text corpus for language-model training.
 
-Each job applies one operator to whole tables of an input folder and reports on every row.
+Most jobs apply one operator to whole tables of an input folder and report on every row. The last
+three deliver the data itself: trimmed texts, restored pages and shards of token sequences.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from tabwright.llm.exact_dedup import find_copies
 from tabwright.llm.language import fit_text_model, identify_languages
 from tabwright.llm.markup import declared_language, visible_text
 from tabwright.llm.near_dedup import MinHash, find_near_duplicates
-from tabwright.llm.packing import VectorBestFit, pack_pieces
+from tabwright.llm.packing import VectorBestFit, assemble_sequences, pack_pieces
 from tabwright.llm.quality import fit_quality_model, score_quality
 from tabwright.llm.schema import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES
-from tabwright.llm.sharding import assign_shards, shard_of
+from tabwright.llm.sharding import assign_shards, shard_of, write_shards
 from tabwright.llm.substrings import remove_repeated_substrings
-from tabwright.llm.tokens import token_pieces
-from tabwright.llm.warc import read_archives, write_archives
+from tabwright.llm.tokens import ID_TYPE, token_pieces
+from tabwright.llm.warc import read_archives, read_pages, write_archives
+from tabwright.runtime import materialize
 from tabwright.sources.output import JobOutput
 
 __all__ = [
@@ -35,6 +37,9 @@ __all__ = [
     "benchmark_contamination",
     "quality_scores",
     "packed_pieces",
+    "trimmed_texts",
+    "restored_pages",
+    "training_shards",
 ]
 
 END_OF_DOCUMENT = 2
@@ -159,3 +164,47 @@ def packed_pieces(
     fit = VectorBestFit(max_tokens)
     pieces = checksummed_pieces(DOCUMENTS.read(spark, input_dir), fit, tokenizer_path)
     return pack_pieces(pieces.drop("ids"), fit)
+
+
+def trimmed_texts(spark: SparkSession, input_dir: str, min_bytes: int = 100) -> DataFrame:
+    """Return each document's text without the substrings seen earlier.
+
+    What is left of a character that a cut runs through becomes U+FFFD.
+    """
+    trimmed = remove_repeated_substrings(DOCUMENTS.read(spark, input_dir), min_bytes)
+    return trimmed.select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+
+
+def restored_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn the output folder of ``archived_pages`` back into a table of pages."""
+    return read_pages(spark, JobOutput(spark, input_dir).path("archives"))
+
+
+def training_shards(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    shards: int = 16,
+    max_tokens: int = 1024,
+    end_id: int = END_OF_DOCUMENT,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Write the documents as packed, shuffled token sequences into a new folder ``shards/``.
+
+    Special tokens that a text spells out stay plain text. Returns the ``sequences`` and ``tokens``
+    of each ``shard`` that has any, counted from the files.
+    """
+    fit, folder = VectorBestFit(max_tokens), JobOutput(spark, output_dir).path("shards")
+    pieces = token_pieces(
+        DOCUMENTS.read(spark, input_dir),
+        max_tokens=fit.longest_piece,
+        end_id=end_id,
+        tokenizer_path=tokenizer_path,
+        parse_special_tokens=False,
+    )
+    sequences = materialize(assemble_sequences(pack_pieces(pieces, fit)))
+    assigned = assign_shards(sequences, shards, key="sequence_id")
+    write_shards(assigned, folder)
+    tokens = F.expr(f"sum(length(ids)) div {ID_TYPE.itemsize}")
+    stored = spark.read.schema(assigned.schema).parquet(folder)
+    return stored.groupBy("shard").agg(F.count("*").alias("sequences"), tokens.alias("tokens"))

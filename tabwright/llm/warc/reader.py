@@ -9,8 +9,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tabwright.llm.relations import join_wide_rows, only_documents
 from tabwright.llm.warc import format as warc
-from tabwright.runtime import ship_package
+from tabwright.runtime import materialize, ship_package
 
 _BATCH_BYTES = 4 << 20
 _RECORD = pa.schema(
@@ -91,3 +92,23 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     names = f"{{*{warc.SUFFIX},{warc.COMMITTED_NAME}}}"
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=names)
     return files.select("path", "content").mapInArrow(_unpack, from_arrow_schema(_RECORD))
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of every page that ``write_archives`` stored.
+
+    A revisit gets the payload of its response. One that many pages share is copied by many tasks.
+    If a response is missing, an error names it. A folder without archives gives no rows.
+    """
+    records = read_archives(spark, folder)
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'")
+    revisits = materialize(revisits.select("page_id", "url", "refers_to"))
+    wanted = revisits.select("refers_to")
+    originals = only_documents(responses, "page_id", wanted.toDF("doc_id"))
+    originals = materialize(originals.selectExpr("page_id AS refers_to", "payload"))
+    if missing := wanted.distinct().subtract(originals.select("refers_to")).first():
+        raise ValueError(f"{folder} lacks the response of page {missing.refers_to}")
+    restored = join_wide_rows(revisits, originals, "refers_to", salt_by="page_id")
+    columns = "page_id", "url", "string(payload) AS html"
+    return responses.selectExpr(*columns).union(restored.selectExpr(*columns))
