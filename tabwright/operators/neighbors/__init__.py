@@ -2,9 +2,9 @@
 
 Every vector gets a short sketch, and the distance of two sketches is a lower bound of the true
 one. The corpus is divided into cells of similar sketches. A query first searches its own cell,
-which bounds the distance to its k-th neighbour. Only its sketch then visits the other cells within
-that bound. The whole vector follows just where a sketch survives, and only surviving pairs are
-measured in full. Crowded cells are cut into tiles of bounded size.
+which bounds the distance to its k-th neighbour. Stored slabs of queries then meet stored slabs of
+the corpus, so no query is copied per cell. There, cells beyond the bound are skipped, and only
+pairs whose sketches survive are measured in full. Crowded cells are cut into tiles of bounded size.
 """
 
 from tabwright.operators.neighbors.index import NeighborIndex
