@@ -3,8 +3,9 @@
 Large nodes grow as MLlib's do, one level per Spark aggregation. Every task tallies its own rows per
 node and bin, the tallies are summed by node, and the best splits come back. Below a small node each
 level's tallies would be as large as its samples, so those are shuffled once instead, and the task
-that gets them finishes the subtree. Rows never move for scoring. The bootstrap is a hash of the
-row's id, so it is known which trees never saw a row.
+that gets them finishes the subtree. A fitted model scores rows where they are. If only the scores of
+a large forest are needed, the rows go to its subtrees instead, and no model is assembled. The
+bootstrap is a hash of the row's id, so it is known which trees never saw a row.
 """
 
 from tabwright.models.forest.learner import RandomForest
